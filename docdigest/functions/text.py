@@ -105,9 +105,7 @@ def sentence_array(clean: Column | str) -> Column:
 def token_array(sentence: Column | str) -> Column:
     """Whitespace tokens of a clean sentence; empty array for empty text."""
     c = _col(sentence)
-    return F.when(c.isNull() | (c == ""), F.array().cast("array<string>")).otherwise(
-        F.split(c, " ")
-    )
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, " "))
 
 
 def normalize_token(token: Column | str) -> Column:
@@ -122,13 +120,11 @@ def normalized_token_array(clean: Column | str) -> Column:
     whole text at once and splitting afterwards gives, position by position,
     the same tokens as normalizing each token alone.  Tokens left empty show
     up as ``''`` and are dropped by the caller, which keeps the gaps in
-    ``token_pos`` that per-token normalization would leave.
+    ``token_pos`` that per-token normalization would leave.  Empty text
+    gives ``['']`` and null gives null; both yield no tokens.
     """
-    c = _col(clean)
-    kept = F.lower(F.regexp_replace(c, f"[^{TOKEN_CHARACTERS} ]", ""))
-    return F.when(c.isNull() | (c == ""), F.array().cast("array<string>")).otherwise(
-        F.split(kept, " ")
-    )
+    kept = F.lower(F.regexp_replace(_col(clean), f"[^{TOKEN_CHARACTERS} ]", ""))
+    return F.split(kept, " ")
 
 
 def is_stop_word(token: Column | str, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:

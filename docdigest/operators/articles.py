@@ -24,11 +24,12 @@ def latest_revisions(articles: DataFrame) -> DataFrame:
 
     Arrival order plays no part, so a late lower revision never replaces a
     higher one.  ``max_by`` keeps one candidate per article in each map task
-    before the shuffle.
+    before the shuffle.  The grouping key itself is returned (not a copy
+    from the struct), so later steps see the data as partitioned by it.
     """
-    cols = [c for c in ARTICLE_COLUMNS if c in articles.columns]
+    cols = [c for c in ARTICLE_COLUMNS if c in articles.columns and c != "article_id"]
     best = articles.groupBy("article_id").agg(F.max_by(F.struct(*cols), "revision").alias("_row"))
-    return best.select(*[F.col("_row")[c].alias(c) for c in cols])
+    return best.select("article_id", *[F.col("_row")[c].alias(c) for c in cols])
 
 
 def distinct_revisions(articles: DataFrame) -> DataFrame:

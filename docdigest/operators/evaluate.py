@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from docdigest.functions import text as T
 from docdigest.functions.stats import hypergeometric_tail
+from docdigest.operators.util import materialize
 
 PICK_KEYS = ["article_id", "revision", "summarizer", "sentence_pos"]
 REVISION = ["article_id", "revision"]
@@ -86,6 +87,8 @@ def holm_bonferroni(tests: DataFrame, p_col: str = "p_value", tie_keys: Sequence
     """
     spark = tests.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One row per test: small, and read by several branches below.
+    tests = materialize(tests)
     fam = F.col(family) if family else F.lit(0)
     order = [F.col("_family").asc(), F.col(p_col).asc(), *[F.col(k).asc() for k in tie_keys]]
     ranged = (

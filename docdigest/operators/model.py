@@ -125,19 +125,18 @@ def prepare_corpus(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     Keeps top-level files with extension ``txt`` in any case, counts a
     repeated ``(file_path, line_no)`` once and drops zero-length lines;
-    lines of only whitespace stay.  ``doc_id`` is unique: rows are sorted
-    within their partition before numbering, so a recomputed partition gets
-    the same ids.  ``carry`` names further columns to keep, such as the
-    collection; copies agree on them.
+    lines of only whitespace stay.  Repeated rows are identical in every
+    column, so whole-row ``distinct`` removes them with a hash aggregate.
+    ``doc_id`` is unique by construction: its upper bits hold the partition
+    index and its lower bits the row's place in that partition.  ``carry``
+    names further columns to keep, such as the collection.
     """
     kept = (
         lines.where(T.is_training_file("file_path") & (F.length("line") > 0))
         .select("file_path", "line_no", F.col("line").alias("text"), *carry)
-        .dropDuplicates(["file_path", "line_no"])
-    )
-    return kept.sortWithinPartitions("file_path", "line_no").select(
-        F.monotonically_increasing_id().alias("doc_id"), "file_path", "line_no", "text", *carry
+        .distinct()
     )
+    return kept.select(F.monotonically_increasing_id().alias("doc_id"), "file_path", "line_no", "text", *carry)
 
 
 def unit_lemma_counts(units: DataFrame, keys: Sequence[str], dictionary: DataFrame | None,
@@ -218,7 +217,7 @@ def train_on_corpus(lines: DataFrame, forms: DataFrame | None = None,
     """
     if unit == "line":
         prepared = prepare_corpus(lines)
-        return train_model(prepared, ["file_path", "line_no"], forms, vocab_size, stop_words, unit="line")
+        return train_model(prepared, ["doc_id"], forms, vocab_size, stop_words, unit="line")
     if unit == "file":
         from docdigest.operators.file_units import file_unit_texts
 

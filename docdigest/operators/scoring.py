@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from docdigest.functions import text as T
 from docdigest.operators.model import SummaryModel
+from docdigest.operators.text import explode_positions
 
 DEFAULT_REDUCTION_RATIO = 0.666667
 PENALTIES = ("own", "positional")
@@ -92,14 +93,10 @@ class DocumentScorer:
     def known_tokens(self) -> DataFrame:
         """``keys, sentence_pos, lemma, vocab_id, idf``: one row per known token."""
         stop = [w.lower() for w in self.model.stop_words]
-        sentences = self.documents.select(
-            *self.keys, F.posexplode("sentences").alias("sentence_pos", "sentence")
-        )
-        tokens = sentences.select(
-            *self.keys,
-            F.col("sentence_pos").cast("bigint").alias("sentence_pos"),
-            F.explode(T.normalized_token_array("sentence")).alias("token"),
-        ).where((F.col("token") != "") & ~F.col("token").isin(*stop))
+        sentences = explode_positions(self.documents, self.keys, F.col("sentences"), "sentence_pos", "sentence")
+        tokens = explode_positions(
+            sentences, [*self.keys, "sentence_pos"], T.normalized_token_array("sentence"), "_token_pos", "token"
+        ).where((F.col("token") != "") & ~F.col("token").isin(*stop)).drop("_token_pos")
         return tokens.join(self.model.lookup(), "token").drop("token")
 
     # --------------------------------------------------------------- cells
@@ -146,38 +143,55 @@ class DocumentScorer:
 
         Columns: ``keys, sentence_pos, sentence_id, n, n_kept, raw_score,
         lemma_count, score_own, rank_own, score_positional, rank_positional``.
+
+        Everything is computed by windows over the document on one stream of
+        rows, so the cells are produced once and never joined back.
         """
         doc = Window.partitionBy(*self.keys)
         sent = self.cells.groupBy(*self.keys, "sentence_pos", "sentence_id").agg(
             F.count(F.lit(1)).alias("lemma_count"),
             F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("raw_score"),
         )
-        sent = sent.withColumn("n", F.count(F.lit(1)).over(doc)).withColumn(
-            "n_kept", summary_budget("n", self.reduction_ratio)
-        )
-        # Coded penalty: the i-th lowest raw score is divided by the lemma count
-        # of sentence i.  The counts in sentence order form one array per
-        # document, joined back on the document keys only (co-partitioned).
-        counts = sent.groupBy(*self.keys).agg(
-            F.array_sort(F.collect_list(F.struct("sentence_id", "lemma_count"))).alias("_counts")
-        )
         ascending = F.row_number().over(
             doc.orderBy(F.round("raw_score", RANK_DECIMALS).asc(), F.col("sentence_id").asc())
         ) - 1
-        sent = sent.withColumn("_asc", ascending).join(counts, self.keys)
-        sent = sent.withColumn("_pen_own", F.col("raw_score") / F.col("lemma_count")).withColumn(
-            "_pen_positional",
-            F.col("raw_score") / F.get("_counts", F.col("_asc").cast("int"))["lemma_count"],
-        ).drop("_counts", "_asc")
+        sent = sent.select("*", F.count(F.lit(1)).over(doc).cast("bigint").alias("n"), ascending.alias("_asc"))
+        sent = self._with_positional(sent)
         for rule in PENALTIES:
             pen = F.col(f"_pen_{rule}")
             score = F.coalesce(F.try_divide(pen, F.max(pen).over(doc)), F.lit(0.0))
-            sent = sent.withColumn(f"score_{rule}", score)
+            sent = sent.select("*", score.alias(f"score_{rule}"))
             rank = F.row_number().over(
                 doc.orderBy(F.round(f"score_{rule}", RANK_DECIMALS).desc(), F.col("sentence_id").asc())
             )
-            sent = sent.withColumn(f"rank_{rule}", rank.cast("bigint"))
-        return sent.drop("_pen_own", "_pen_positional").withColumn("n", F.col("n").cast("bigint"))
+            sent = sent.select("*", rank.cast("bigint").alias(f"rank_{rule}"))
+        return sent.drop("_pen_own", "_pen_positional")
+
+    def _with_positional(self, sent: DataFrame) -> DataFrame:
+        """Add ``n_kept`` and both penalized scores (before normalization).
+
+        Coded penalty: the sentence at 0-based position ``i`` of the ascending
+        raw order is divided by the lemma count of the sentence whose id is
+        ``i``.  Each sentence emits two rows: one in slot ``sentence_id``
+        carrying its lemma count, one in slot ``_asc`` carrying itself.  A
+        window over (document, slot) pairs them, in one pass and with no
+        join, so even a document with many thousands of sentences costs
+        linear work.
+        """
+        cols = [*self.keys, "sentence_pos", "sentence_id", "lemma_count", "raw_score", "n"]
+        slots = F.array(
+            F.struct(F.col("sentence_id").alias("_slot"), F.lit(False).alias("_self")),
+            F.struct(F.col("_asc").alias("_slot"), F.lit(True).alias("_self")),
+        )
+        rows = sent.select(*cols, F.explode(slots).alias("_s")).select(*cols, "_s._slot", "_s._self")
+        slot = Window.partitionBy(*self.keys, "_slot")
+        divisor = F.max(F.when(~F.col("_self"), F.col("lemma_count"))).over(slot)
+        paired = rows.select("*", divisor.alias("_divisor")).where(F.col("_self"))
+        return paired.select(
+            *cols, summary_budget("n", self.reduction_ratio).alias("n_kept"),
+            (F.col("raw_score") / F.col("lemma_count")).alias("_pen_own"),
+            (F.col("raw_score") / F.col("_divisor")).alias("_pen_positional"),
+        )
 
     def ranked_sentences(self, penalty: str = "own") -> DataFrame:
         """Every scorable sentence with text, raw score, lemma count, score and rank."""
@@ -227,23 +241,34 @@ class DocumentScorer:
             raise ValueError(f"selection must be None or 'lead', got {selection!r}")
         return s.select(*self.keys, "sentence_id", "sentence_pos", "n", "n_kept", chosen.alias("kept"))
 
+    def _cells_with_budget(self) -> DataFrame:
+        """Cells with ``n`` (scorable sentences of the document) and ``n_kept``."""
+        n = (F.max("sentence_id").over(Window.partitionBy(*self.keys)) + 1).cast("bigint")
+        with_n = self.cells.select("*", n.alias("n"))
+        return with_n.select("*", summary_budget("n", self.reduction_ratio).alias("n_kept"))
+
     def budget(self) -> DataFrame:
         """``keys, n_sentences, n_kept`` for every input document."""
-        per_doc = self.sentence_scores.groupBy(*self.keys).agg(F.max("n").alias("n"))
-        docs = self.documents.select(*self.keys, *self.carry).join(per_doc, self.keys, "left")
+        per_doc = self.cells.groupBy(*self.keys).agg((F.max("sentence_id") + 1).alias("n"))
+        docs = self._docs.select(*self.keys, *self.carry).join(per_doc, self.keys, "left")
         n = F.coalesce("n", F.lit(0)).cast("bigint")
-        return docs.select(*self.keys, *self.carry, n.alias("n_sentences"), summary_budget(n, self.reduction_ratio).alias("n_kept"))
+        return docs.select(*self.keys, *self.carry, n.alias("n_sentences"),
+                           summary_budget(n, self.reduction_ratio).alias("n_kept"))
 
     def keywords(self) -> DataFrame:
-        """The ``n_kept`` lemmas of highest TF-IDF per document, ties by lemma."""
-        budget = self.sentence_scores.groupBy(*self.keys).agg(F.max("n_kept").alias("n_kept"))
+        """The ``n_kept`` lemmas of highest TF-IDF per document, ties by lemma.
+
+        Taken from the cells, which already carry each lemma's document-level
+        TF-IDF and, through a window, the document's ``n_kept``.
+        """
+        cells = self._cells_with_budget()
+        first = F.row_number().over(Window.partitionBy(*self.keys, "lemma").orderBy("sentence_id"))
+        per_lemma = cells.select("*", first.alias("_first")).where(F.col("_first") == 1)
         rank = F.row_number().over(
             Window.partitionBy(*self.keys).orderBy(F.round("tfidf", RANK_DECIMALS).desc(), F.col("lemma").asc())
         )
-        ranked = self.term_weights.withColumn("rank", rank.cast("bigint"))
-        return ranked.join(budget, self.keys).where(F.col("rank") <= F.col("n_kept")).select(
-            *self.keys, "rank", "lemma", "tfidf"
-        )
+        ranked = per_lemma.select(*self.keys, "lemma", "tfidf", "n_kept", rank.cast("bigint").alias("rank"))
+        return ranked.where(F.col("rank") <= F.col("n_kept")).select(*self.keys, "rank", "lemma", "tfidf")
 
 
 def _check_penalty(penalty: str) -> None:

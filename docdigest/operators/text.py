@@ -30,18 +30,26 @@ def strip_markup(docs: DataFrame, keys: Sequence[str], text: str = "text", out:
     return docs.select(*keys, T.strip_markup(text, extra_patterns).alias(out))
 
 
+def explode_positions(df: DataFrame, keep: Sequence[str], array, pos: str, value: str) -> DataFrame:
+    """``keep`` plus one row per element of ``array`` with its 0-based position.
+
+    An outer generator followed by a null filter gives the same rows as
+    ``posexplode`` but stops Spark from inferring a ``size(array) > 0``
+    filter, which it would push below shuffles and evaluate twice; for text
+    arrays built by regular expressions that doubles the costliest work.
+    """
+    out = df.select(*keep, F.posexplode_outer(array).alias(pos, value))
+    return out.where(F.col(pos).isNotNull()).withColumn(pos, F.col(pos).cast("bigint"))
+
+
 def split_sentences(clean_docs: DataFrame, keys: Sequence[str], clean: str = "clean") -> DataFrame:
     """One row per sentence: ``keys, sentence_pos, sentence`` in text order."""
-    return clean_docs.select(
-        *keys, F.posexplode(T.sentence_array(clean)).alias("sentence_pos", "sentence")
-    ).withColumn("sentence_pos", F.col("sentence_pos").cast("bigint"))
+    return explode_positions(clean_docs, keys, T.sentence_array(clean), "sentence_pos", "sentence")
 
 
 def tokenize(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per whitespace token, with ``sentence_pos`` and ``token_pos``."""
-    return sentences.select(
-        *keys, "sentence_pos", F.posexplode(T.token_array("sentence")).alias("token_pos", "token")
-    ).withColumn("token_pos", F.col("token_pos").cast("bigint"))
+    return explode_positions(sentences, [*keys, "sentence_pos"], T.token_array("sentence"), "token_pos", "token")
 
 
 def normalize_tokens(tokens: DataFrame) -> DataFrame:
@@ -102,12 +110,10 @@ def prepared_tokens(docs: DataFrame, keys: Sequence[str], text: str = "text",
     training skips sentence splitting and normalizes each text at once.
     ``token_pos`` counts all whitespace tokens of the clean text.
     """
-    clean = T.strip_markup(text, extra_patterns)
-    return (
-        docs.select(*keys, F.posexplode(T.normalized_token_array(clean)).alias("token_pos", "token"))
-        .where((F.col("token") != "") & ~F.col("token").isin(*[w.lower() for w in stop_words]))
-        .withColumn("token_pos", F.col("token_pos").cast("bigint"))
-    )
+    # Clean once in its own projection so the generator does not repeat it.
+    clean = docs.select(*keys, T.strip_markup(text, extra_patterns).alias("_clean"))
+    tokens = explode_positions(clean, keys, T.normalized_token_array("_clean"), "token_pos", "token")
+    return tokens.where((F.col("token") != "") & ~F.col("token").isin(*[w.lower() for w in stop_words]))
 
 
 def lemma_arrays(docs: DataFrame, keys: Sequence[str], dictionary: DataFrame | None,
@@ -119,9 +125,9 @@ def lemma_arrays(docs: DataFrame, keys: Sequence[str], dictionary: DataFrame | N
     keeps one row and ends with an empty array, never null.  Grouping is on
     the document keys, which the exploded rows share with their source row.
     """
-    clean = T.strip_markup(text)
-    kept = T.content_tokens(clean, stop_words)
-    rows = docs.select(*keys, F.posexplode_outer(kept).alias("token_pos", "token"))
+    clean = docs.select(*keys, T.strip_markup(text).alias("_clean"))
+    kept = T.content_tokens("_clean", stop_words)
+    rows = clean.select(*keys, F.posexplode_outer(kept).alias("token_pos", "token"))
     rows = lemmatize(rows, dictionary, dictionary_rows)
     ordered = F.array_sort(
         F.collect_list(F.when(F.col("token_pos").isNotNull(), F.struct("token_pos", "lemma")))

@@ -38,6 +38,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for small results read many times.
+
+    With a checkpoint folder on the session (``spark.checkpoint.dir``, a
+    folder shared by the cluster) the rows are checkpointed there; without
+    one they are persisted in memory and on local disk, which still survives
+    the loss of an executor by recomputation.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """Number all rows of ``df`` 1…N by ``order`` without a single-task sort.

@@ -18,6 +18,7 @@ from docdigest.operators.model import (
     prepare_corpus as prepare_corpus_rows,
     prepare_dictionary,
     train_on_corpus,
+    unit_lemma_counts,
 )
 from docdigest.operators.util import global_row_number
 from docdigest.plans.context import corpus_model
@@ -60,7 +61,8 @@ def fit_vocabulary(spark: SparkSession, data_dir: str, vocab_size: int = 5_000)
 def corpus_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each vocabulary lemma in each training line."""
     model = corpus_model(spark, data_dir)
-    counts = model.extra["counts"]
+    units = prepare_corpus_rows(_lines(spark, data_dir))
+    counts = unit_lemma_counts(units, LINE_KEYS, model.dictionary, model.dictionary_rows, model.stop_words)
     vocab = F.broadcast(model.terms.select("lemma", "vocab_id"))
     return counts.join(vocab, "lemma").select(*LINE_KEYS, "lemma", "vocab_id", F.col("tf").cast("bigint"))
 
@@ -93,9 +95,9 @@ def train_idf_model_per_corpus(spark: SparkSession, data_dir: str,
     lines = _lines(spark, data_dir)
     units = prepare_corpus_rows(lines, carry=["corpus"])
     dictionary, rows = prepare_dictionary(_forms(spark, data_dir))
-    tokens = P.prepared_tokens(units, [*LINE_KEYS, "corpus"], "text")
+    tokens = P.prepared_tokens(units, ["doc_id", "corpus"], "text")
     tokens = P.lemmatize(tokens, dictionary, rows)
-    counts = tokens.groupBy("corpus", *LINE_KEYS, "lemma").agg(F.count(F.lit(1)).alias("tf"))
+    counts = tokens.groupBy("corpus", "doc_id", "lemma").agg(F.count(F.lit(1)).alias("tf"))
     stats = counts.groupBy("corpus", "lemma").agg(
         F.sum("tf").cast("bigint").alias("term_count"), F.count(F.lit(1)).alias("doc_freq")
     )
@@ -151,12 +153,12 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     units = prepare_corpus_rows(lines, carry=["corpus"])
     dictionary, rows = prepare_dictionary(_forms(spark, data_dir))
-    return sketches.distinct_lemmas_by_group(units, LINE_KEYS, "corpus", dictionary, rows)
+    return sketches.distinct_lemmas_by_group(units, ["doc_id"], "corpus", dictionary, rows)
 
 
 def approx_top_lemmas(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent lemmas of the corpus with bounded-error counts."""
     units = prepare_corpus_rows(_lines(spark, data_dir))
     dictionary, rows = prepare_dictionary(_forms(spark, data_dir))
-    tokens = P.lemmatize(P.prepared_tokens(units, LINE_KEYS, "text"), dictionary, rows)
+    tokens = P.lemmatize(P.prepared_tokens(units, ["doc_id"], "text"), dictionary, rows)
     return sketches.approx_top_k(tokens.select("lemma"), "lemma", k)

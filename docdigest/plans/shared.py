@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docdigest.functions import text as T
 from docdigest.operators.model import SummaryModel, train_model
 from docdigest.operators.scoring import DocumentScorer
+from docdigest.operators.text import explode_positions
 from docdigest.plans.context import corpus_model
 from docdigest.sources.tables import read_table
 
@@ -32,9 +33,9 @@ def documents_model(documents: DataFrame) -> SummaryModel:
     Lines are the pieces of each text split at ``\\n``; zero-length pieces are
     dropped, and a text repeated in several rows contributes each time.
     """
-    lines = documents.select(
-        "doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_pos", "text")
-    ).where(F.length("text") > 0)
+    lines = explode_positions(documents, ["doc_id"], F.split("text", "\n"), "line_pos", "text").where(
+        F.length("text") > 0
+    )
     return train_model(lines, ["doc_id", "line_pos"], forms=None, unit="line")
 
 

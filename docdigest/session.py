@@ -8,6 +8,7 @@ coalesce and skewed joins split at run time.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,10 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Text shuffles are small next to the work done after them (one body
+        # becomes thousands of token rows), so keep small shuffle partitions
+        # apart instead of coalescing them into a few large tasks.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -36,4 +41,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        # Local runs only: a folder on this machine stands in for shared storage.
+        spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="docdigest-checkpoint-"))
     return spark
