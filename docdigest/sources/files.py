@@ -46,7 +46,18 @@ def read_article_files(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(pattern)
     raw = F.decode("content", "UTF-8")
     no_final_break = F.regexp_replace(raw, f"(?:{_LINE_BREAK})\\z", "")
-    return files.select(
-        F.regexp_extract("path", "([^/]+/[^/]+)$", 1).alias("file_name"),
-        F.regexp_replace(no_final_break, _LINE_BREAK, " ").alias("text"),
-    )
+    name = F.regexp_extract("path", "([^/]+/[^/]+)$", 1).alias("file_name")
+    read = files.select(name, F.regexp_replace(no_final_break, _LINE_BREAK, " ").alias("text"))
+    # File sources skip zero-length files; their names come from the listing.
+    empty = [(p,) for p in _empty_files(spark, pattern)]
+    if not empty:
+        return read
+    return read.unionByName(spark.createDataFrame(empty, "path string").select(name, F.lit("").alias("text")))
+
+
+def _empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(path) or []
+    return [str(s.getPath()) for s in statuses if s.isFile() and s.getLen() == 0]

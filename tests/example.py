@@ -38,10 +38,15 @@ def forms_frame(spark):
     return spark.createDataFrame(FORMS, "form string, lemma string")
 
 
+_MODELS = {}
+
+
 def model(spark):
     from docdigest.operators.model import train_on_corpus
 
-    return train_on_corpus(corpus_frame(spark), forms_frame(spark))
+    if id(spark) not in _MODELS:
+        _MODELS[id(spark)] = train_on_corpus(corpus_frame(spark), forms_frame(spark)).persisted()
+    return _MODELS[id(spark)]
 
 
 def documents(spark, texts):
