@@ -81,14 +81,12 @@ def holm_bonferroni(tests: DataFrame, p_col: str = "p_value", tie_keys: Sequence
     ``min(1, max over j <= i of (M - j + 1)·p_j)``, with M the family size.
     ``rejected`` is ``p_adjusted <= alpha``.
 
-    The order is cut into range slices.  Each slice numbers its rows and
+    The order is cut into range slices, materialized once.  Each slice numbers its rows and
     keeps a running maximum; per-slice counts and maxima (one row per slice
     and family) are carried forward with small windows and broadcast back.
     """
     spark = tests.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # One row per test: small, and read by several branches below.
-    tests = materialize(tests)
     fam = F.col(family) if family else F.lit(0)
     order = [F.col("_family").asc(), F.col(p_col).asc(), *[F.col(k).asc() for k in tie_keys]]
     ranged = (
@@ -97,6 +95,9 @@ def holm_bonferroni(tests: DataFrame, p_col: str = "p_value", tie_keys: Sequence
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), 33))
     )
+    # Range bounds are sampled per reading plan; the branches below must see
+    # the same slices, so the sliced rows (one per test) are materialized.
+    ranged = materialize(ranged)
     in_slice = Window.partitionBy("_slice", "_family").orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(in_slice))
     sizes = ranged.groupBy("_slice", "_family").agg(F.count(F.lit(1)).alias("_size"))

@@ -68,7 +68,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_nu
     ``monotonically_increasing_id`` carries the slice in its upper bits and
     the position inside the slice in its lower 33 bits.  Slice sizes (one row
     per slice) give the offsets, added back through a broadcast join.  Both
-    branches read the same range shuffle.  ``order`` must be a total order.
+    branches must see the same slices, and Spark seeds the sample behind
+    range bounds with the id of the plan that reads it, so the sliced rows
+    are materialized once and both branches read them.  ``order`` must be a
+    total order.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -80,6 +83,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_nu
         .withColumn("_slice", F.shiftright("_mid", 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
     )
+    ranged = materialize(ranged)
     sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
