@@ -264,3 +264,43 @@ def reduced_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsa_top_concept_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lemmas that drive each of an article's three strongest concepts."""
     return L.top_concept_lemmas(_cells(spark, data_dir), "article_id", concepts_k=3, lemmas_k=5)
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ASCII whitespace class shared by the statements below.
+_WS_SQL = "'[ \\t\\n\\x0B\\f\\r]+'"
+
+LATEST_ARTICLE_REVISIONS_SQL = """
+SELECT article_id, revision, source, file_name, lang, title, body, published_at, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY revision DESC) AS rn FROM articles)
+WHERE rn = 1
+"""
+
+VALIDATE_ARTICLE_ROWS_SQL = f"""
+WITH r AS (
+  SELECT article_id, revision, count(*) AS n_deliveries, any_value(body) AS body, min(received_at) AS received_at
+  FROM articles GROUP BY article_id, revision
+)
+SELECT article_id, revision, n_deliveries,
+  CASE WHEN body IS NULL THEN 'null' WHEN body = '' THEN 'empty'
+       WHEN regexp_full_match(body, {_WS_SQL}) THEN 'blank' ELSE 'text' END AS body_state,
+  revision = max(revision) OVER (PARTITION BY article_id) AS is_latest,
+  EXISTS (SELECT 1 FROM r AS h WHERE h.article_id = r.article_id AND h.revision > r.revision
+          AND h.received_at < r.received_at) AS arrived_late
+FROM r
+"""
+
+SHRINK_WHITESPACE_SQL = f"""
+SELECT DISTINCT article_id, revision, trim(regexp_replace(body, {_WS_SQL}, ' ', 'g'), ' ') AS text FROM articles
+"""
+
+STRIP_MARKUP_SQL = f"""
+SELECT DISTINCT article_id, revision,
+  trim(regexp_replace(regexp_replace(trim(regexp_replace(body, {_WS_SQL}, ' ', 'g'), ' '),
+       '<[^>]*>', ' ', 'g'), {_WS_SQL}, ' ', 'g'), ' ') AS clean
+FROM articles
+"""
+
+CLEAN_LEMMA_DICTIONARY_SQL = """
+SELECT form, min(lemma) AS lemma, count(DISTINCT lemma) AS n_lemmas FROM lemma_forms GROUP BY form
+"""

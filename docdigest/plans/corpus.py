@@ -162,3 +162,19 @@ def approx_top_lemmas(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
     dictionary, rows = prepare_dictionary(_forms(spark, data_dir))
     tokens = P.lemmatize(P.prepared_tokens(units, ["doc_id"], "text"), dictionary, rows)
     return sketches.approx_top_k(tokens.select("lemma"), "lemma", k)
+
+
+# Reference SQL (DuckDB dialect) for the corpus folder inventory.
+CORPUS_FILE_INVENTORY_SQL = """
+WITH l AS (
+  SELECT file_path, line_no, count(*) AS n, min(corpus) AS corpus,
+         bool_or(length(line) = 0) AS is_empty,
+         bool_or(length(line) > 0 AND regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]+')) AS is_blank
+  FROM corpus_lines GROUP BY file_path, line_no
+)
+SELECT file_path, min(corpus) AS corpus, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_lines,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_repeated,
+       count(*) FILTER (WHERE is_empty) AS n_empty, count(*) FILTER (WHERE is_blank) AS n_blank,
+       (strpos(file_path, '/') = 0 AND lower(file_path) LIKE '%.txt') AS is_training
+FROM l GROUP BY file_path
+"""

@@ -83,3 +83,40 @@ def evaluate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         tests = t if tests is None else tests.unionByName(t)
     corrected = E.holm_bonferroni(tests, family="method")
     return corrected.select(*REVISION, "method", "n_selected", "overlap", "p_value", "p_adjusted", "rejected")
+
+
+# Reference SQL (DuckDB dialect).  Sentence counts come from a token-by-token
+# reading of the boundary rule: every token but the last that ends in a
+# terminator run (plus closing characters) and is not a listed abbreviation
+# or a dotted initialism ends a sentence.
+_CLEAN_BODY_SQL = (
+    "trim(regexp_replace(regexp_replace(trim(regexp_replace(body, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' '), "
+    "'<[^>]*>', ' ', 'g'), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' ')"
+)
+
+VALID_SUMMARY_PICKS_SQL = f"""
+WITH rev AS (
+  SELECT article_id, revision, any_value({_CLEAN_BODY_SQL}) AS clean FROM articles GROUP BY article_id, revision
+), counted AS (
+  SELECT article_id, revision,
+    CASE WHEN clean IS NULL OR clean = '' THEN 0 ELSE 1 + len(list_filter(
+      list_slice(string_split(clean, ' '), 1, len(string_split(clean, ' ')) - 1),
+      lambda t: regexp_matches(t, '[.!?;]["'')\\]]*$')
+           AND lower(t) NOT IN ('mr.', 'mrs.', 'ms.', 'dr.', 'prof.', 'sr.', 'jr.', 'st.', 'no.', 'vs.',
+                                'etc.', 'inc.', 'ltd.', 'co.')
+           AND NOT regexp_full_match(t, '(?:\\pL\\.){{2,}}'))) END AS n_all
+  FROM rev
+)
+SELECT DISTINCT p.article_id, p.revision, p.summarizer, p.sentence_pos
+FROM summary_picks AS p JOIN counted AS c USING (article_id, revision)
+WHERE p.sentence_pos IS NOT NULL AND p.sentence_pos >= 0 AND p.sentence_pos < c.n_all
+"""
+
+CONSENSUS_SENTENCES_SQL = f"""
+WITH v AS ({VALID_SUMMARY_PICKS_SQL}),
+n AS (SELECT article_id, revision, count(DISTINCT summarizer) AS n_systems FROM v GROUP BY article_id, revision)
+SELECT v.article_id, v.revision, v.sentence_pos, n.n_systems
+FROM v JOIN n USING (article_id, revision)
+GROUP BY v.article_id, v.revision, v.sentence_pos, n.n_systems
+HAVING count(*) = n.n_systems
+"""

@@ -86,3 +86,12 @@ def benchmark_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     items = _partitioned(read_table(spark, data_dir, "benchmark").select("item_id", "text"), "item_id")
     weights = DocumentScorer(items, ["item_id"], corpus_model(spark, data_dir)).term_weights
     return weights.select("item_id", "lemma", "vocab_id", "tf", "tfidf")
+
+
+# Reference SQL (DuckDB dialect): tags replaced by spaces between two whitespace shrinks.
+STRIP_PAGE_MARKUP_SQL = """
+SELECT page_id,
+  trim(regexp_replace(regexp_replace(trim(regexp_replace(html, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' '),
+       '<[^>]*>', ' ', 'g'), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' ') AS text
+FROM pages
+"""
