@@ -48,22 +48,31 @@ def _judged(spark: SparkSession, data_dir: str):
     return scorer, E.consensus(valid), counts
 
 
-def _method_tests(scorer: DocumentScorer, consensus: DataFrame, counts: DataFrame, method: str) -> DataFrame:
-    if method == "lead":
-        kept = scorer.kept_sentences(selection="lead")
-    else:
-        kept = scorer.kept_sentences(method)
-    selected = kept.where(F.col("kept")).select(*REVISION, "sentence_pos")
+def _selections(scorer: DocumentScorer, methods) -> DataFrame:
+    """``article_id, revision, method, sentence_pos`` of every kept sentence, one pass for all methods."""
+    rules = {
+        "own": F.col("rank_own") <= F.col("n_kept"),
+        "positional": F.col("rank_positional") <= F.col("n_kept"),
+        "lead": F.col("sentence_id") < F.col("n_kept"),
+    }
+    flags = F.array(*[F.struct(F.lit(m).alias("method"), rules[m].alias("kept")) for m in methods])
+    rows = scorer.sentence_scores.select(*REVISION, "sentence_pos", F.explode(flags).alias("_m"))
+    return rows.where(F.col("_m.kept")).select(*REVISION, F.col("_m.method").alias("method"), "sentence_pos")
+
+
+def _tests(scorer: DocumentScorer, consensus: DataFrame, counts: DataFrame, methods) -> DataFrame:
+    selected = _selections(scorer, methods)
     judged = counts.join(scorer.budget(), REVISION).select(
         *REVISION, F.col("n_all").alias("n_sentences"), F.col("n_kept").alias("n_selected")
     )
-    return E.overlap_test(selected, judged, consensus)
+    per_method = judged.select("*", F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"))
+    return E.overlap_test(selected, per_method, consensus, keys=[*REVISION, "method"])
 
 
 def overlap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per judged revision: overlap of the summary with the consensus and its p-value."""
     scorer, consensus, counts = _judged(spark, data_dir)
-    return _method_tests(scorer, consensus, counts, "own").select(
+    return _tests(scorer, consensus, counts, ["own"]).select(
         *REVISION, "n_sentences", "n_selected", "n_consensus", "overlap", "p_value"
     )
 
@@ -77,10 +86,7 @@ def holm_bonferroni(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own, positional and lead selections tested against the consensus, one family each."""
     scorer, consensus, counts = _judged(spark, data_dir)
-    tests = None
-    for method in METHODS:
-        t = _method_tests(scorer, consensus, counts, method).withColumn("method", F.lit(method))
-        tests = t if tests is None else tests.unionByName(t)
+    tests = _tests(scorer, consensus, counts, list(METHODS))
     corrected = E.holm_bonferroni(tests, family="method")
     return corrected.select(*REVISION, "method", "n_selected", "overlap", "p_value", "p_adjusted", "rejected")
 

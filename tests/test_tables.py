@@ -12,6 +12,7 @@ import pytest
 
 from docdigest.plans import articles as J
 from docdigest.plans import corpus as C
+from docdigest.plans import evaluation as V
 from tests import brute
 
 ABBREV = {"mr.", "mrs.", "ms.", "dr.", "prof.", "sr.", "jr.", "st.", "no.", "vs.", "etc.", "inc.", "ltd.", "co."}
@@ -81,6 +82,7 @@ def reference(sf):
             "summary": "\n".join(sents[scored[i][0]] for i in chosen),
             "ranks": {i: order.index(i) + 1 for i in range(n)}, "scores": score,
             "raw": [s[1] for s in scored], "pos": [s[0] for s in scored],
+            "kept_pos": {scored[i][0] for i in chosen}, "n_all": len(sents),
         }
     return {"model": model, "articles": out}
 
@@ -117,3 +119,37 @@ def test_ranked_sentences_match(spark, sf, reference):
             assert r["raw_score"] == pytest.approx(ref["raw"][i], rel=1e-9)
             assert r["score"] == pytest.approx(ref["scores"][i], abs=1e-9)
             assert r["rank"] == ref["ranks"][i]
+
+
+def test_overlap_tests_match(spark, sf, reference):
+    arts = reference["articles"]
+    picks = defaultdict(lambda: defaultdict(set))
+    for r in table(sf, "summary_picks"):
+        a = arts.get(r["article_id"])
+        if a and r["revision"] == a["revision"] and r["sentence_pos"] is not None \
+                and 0 <= r["sentence_pos"] < a["n_all"]:
+            picks[r["article_id"]][r["summarizer"]].add(r["sentence_pos"])
+    got = {(r["article_id"], r["revision"]): r for r in V.overlap_significance(spark, sf).collect()}
+    checked = 0
+    for aid, systems in picks.items():
+        a = arts[aid]
+        consensus = set.intersection(*systems.values())
+        r = got[(aid, a["revision"])]
+        overlap = len(a["kept_pos"] & consensus)
+        assert (r["n_sentences"], r["n_selected"], r["n_consensus"], r["overlap"]) == (
+            a["n_all"], a["kept"], len(consensus), overlap)
+        assert r["p_value"] == pytest.approx(
+            brute.hypergeometric_tail(overlap, a["n_all"], len(consensus), a["kept"]), abs=1e-9)
+        checked += 1
+    assert checked > 0
+
+
+def test_own_method_equals_single_tests(spark, sf):
+    single = {(r["article_id"], r["revision"]): r for r in V.holm_bonferroni(spark, sf).collect()}
+    own = {(r["article_id"], r["revision"]): r
+           for r in V.evaluate_summaries(spark, sf).collect() if r["method"] == "own"}
+    assert set(single) == set(own)
+    for k, r in single.items():
+        assert own[k]["p_value"] == pytest.approx(r["p_value"], abs=1e-12)
+        assert own[k]["p_adjusted"] == pytest.approx(r["p_adjusted"], abs=1e-12)
+        assert own[k]["rejected"] == r["rejected"]
