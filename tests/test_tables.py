@@ -153,3 +153,38 @@ def test_own_method_equals_single_tests(spark, sf):
         assert own[k]["p_value"] == pytest.approx(r["p_value"], abs=1e-12)
         assert own[k]["p_adjusted"] == pytest.approx(r["p_adjusted"], abs=1e-12)
         assert own[k]["rejected"] == r["rejected"]
+
+
+def summarize_reference(texts_by_key, units):
+    model = brute.model(units)
+    out = {}
+    for key, text in texts_by_key.items():
+        sents = sentences(brute.clean(text))
+        per_sentence = [[l for l in brute.lemmas(s) if l in model] for s in sents]
+        tf = Counter(l for ls in per_sentence for l in ls)
+        scored = [(pos, math.sqrt(sum((tf[l] * model[l][3]) ** 2 for l in set(ls))), len(set(ls)))
+                  for pos, ls in enumerate(per_sentence) if ls]
+        own = [raw / cnt for _, raw, cnt in scored]
+        top = max(own, default=0.0)
+        score = [(o / top if top > 0 else 0.0) for o in own]
+        order = sorted(range(len(scored)), key=lambda i: (-round(score[i], 9), i))
+        kept = math.floor(len(scored) * (1 - 0.666667) + 0.5)
+        out[key] = (len(scored), kept, "\n".join(sents[scored[i][0]] for i in sorted(order[:kept])))
+    return out
+
+
+def test_documents_summaries_match(spark, sf):
+    from docdigest.plans import shared
+
+    docs = table(sf, "documents")
+    units = [line for d in docs if d["text"] is not None for line in d["text"].split("\n") if len(line) > 0]
+    expected = summarize_reference({d["doc_id"]: d["text"] for d in docs}, units)
+    got = {r["doc_id"]: (r["n_sentences"], r["n_kept"], r["summary"]) for r in shared.summarize_documents(spark, sf).collect()}
+    assert got == expected
+
+
+def test_vocabulary_size_estimates_within_bound(spark, sf, reference):
+    rows = {r["corpus"]: r for r in C.approx_vocabulary_size(spark, sf).collect()}
+    exact = len(reference["model"])
+    assert abs(rows[None]["n_lemmas_est"] - exact) <= 0.05 * exact
+    assert sum(r["n_lines"] for k, r in rows.items() if k is not None) == rows[None]["n_lines"]
