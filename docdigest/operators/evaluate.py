@@ -107,6 +107,8 @@ def holm_bonferroni(tests: DataFrame, p_col: str = "p_value", tie_keys: Sequence
         F.coalesce(F.sum("_size").over(by_family.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.sum("_size").over(Window.partitionBy("_family")).alias("_m"),
     )
+    # ``offsets`` and ``carry`` hold one row per (slice, family): bounded by
+    # the number of slices times the number of families.
     positioned = local.join(F.broadcast(offsets), ["_slice", "_family"]).withColumn(
         "_term", (F.col("_m") - (F.col("_before") + F.col("_local")) + 1) * F.col(p_col)
     )

@@ -5,7 +5,8 @@ joined by single spaces.  Tokens never cross a line break, so the unit's
 token multiset is the union of its lines' tokens; the one exception is a
 tag whose ``<`` and ``>`` lie on different lines, which removes everything
 between them.  Those spans are found with window functions over each file's
-lines, and each line is reduced to the text that survives in the joined
+lines (cut into line-number buckets, so a huge file spreads over many
+tasks), and each line is reduced to the text that survives in the joined
 file.  Counts per line then add up to counts per file.
 
 State of a line, in the joined text: it starts *inside* a tag when some
@@ -23,6 +24,9 @@ from docdigest.functions import text as T
 # A '<' that no '>' follows on the rest of its line.
 _DANGLING = "<[^>]*$"
 
+# Width of the line-number buckets that cut each file for the windowed scan.
+LINES_PER_BUCKET = 4096
+
 
 def file_unit_texts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Surviving text per training line, and the one-row count of training files.
@@ -37,19 +41,44 @@ def file_unit_texts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = (
         training.where(F.length("line") > 0)
         .select("file_path", "line_no", F.col("line").alias("text"))
-        .dropDuplicates(["file_path", "line_no"])
+        .distinct()
+    )
+    flagged = kept.select(
+        "file_path", "line_no", "text",
+        F.col("text").contains(">").alias("_gt"),
+        F.col("text").rlike(_DANGLING).alias("_open"),
+        F.floor(F.col("line_no") / F.lit(LINES_PER_BUCKET)).alias("_bucket"),
+    )
+    # Two-level scan: windows inside each (file, bucket) of consecutive line
+    # numbers, and state carried between a file's buckets through a small
+    # table with one row per (file, bucket).  A huge file is thereby cut into
+    # many window partitions instead of one.
+    in_bucket = Window.partitionBy("file_path", "_bucket").orderBy("line_no")
+    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_bucket.rowsBetween(1, Window.unboundedFollowing)
+    local = flagged.select(
+        "file_path", "line_no", "text", "_gt", "_bucket",
+        F.max(F.when(F.col("_gt"), F.col("line_no"))).over(before).alias("_gt_in"),
+        F.max(F.when(F.col("_open"), F.col("line_no"))).over(before).alias("_open_in"),
+        F.max(F.col("_gt").cast("int")).over(after).alias("_gt_after_in"),
+    )
+    per_bucket = flagged.groupBy("file_path", "_bucket").agg(
+        F.max(F.when(F.col("_gt"), F.col("line_no"))).alias("_b_gt"),
+        F.max(F.when(F.col("_open"), F.col("line_no"))).alias("_b_open"),
+        F.max(F.col("_gt").cast("int")).alias("_b_any_gt"),
     )
-    flagged = kept.withColumn("_gt", F.col("text").contains(">")).withColumn(
-        "_open", F.col("text").rlike(_DANGLING)
+    by_file = Window.partitionBy("file_path").orderBy("_bucket")
+    carry = per_bucket.select(
+        "file_path", "_bucket",
+        F.max("_b_gt").over(by_file.rowsBetween(Window.unboundedPreceding, -1)).alias("_gt_prev"),
+        F.max("_b_open").over(by_file.rowsBetween(Window.unboundedPreceding, -1)).alias("_open_prev"),
+        F.max("_b_any_gt").over(by_file.rowsBetween(1, Window.unboundedFollowing)).alias("_gt_next"),
     )
-    in_file = Window.partitionBy("file_path").orderBy("line_no")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    after = in_file.rowsBetween(1, Window.unboundedFollowing)
-    with_state = flagged.select(
-        "file_path", "line_no", "text", "_gt", "_open",
-        F.max(F.when(F.col("_gt"), F.col("line_no"))).over(before).alias("_last_gt"),
-        F.max(F.when(F.col("_open"), F.col("line_no"))).over(before).alias("_last_open"),
-        F.coalesce(F.max(F.col("_gt").cast("int")).over(after), F.lit(0)).alias("_gt_after"),
+    with_state = local.join(carry, ["file_path", "_bucket"]).select(
+        "file_path", "line_no", "text", "_gt",
+        F.coalesce("_gt_in", "_gt_prev").alias("_last_gt"),
+        F.coalesce("_open_in", "_open_prev").alias("_last_open"),
+        F.greatest(F.coalesce("_gt_after_in", F.lit(0)), F.coalesce("_gt_next", F.lit(0))).alias("_gt_after"),
     )
     gt_later = F.col("_gt_after") == 1
     inside = (

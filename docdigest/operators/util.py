@@ -87,6 +87,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_nu
     sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # One row per slice: at most the number of range partitions.
     return (
         ranged.join(F.broadcast(offsets), "_slice")
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))

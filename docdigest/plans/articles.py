@@ -13,6 +13,7 @@ from docdigest.operators import articles as A
 from docdigest.operators import lsa as L
 from docdigest.operators import text as P
 from docdigest.operators.model import prepare_dictionary
+from docdigest.operators.util import bounded_broadcast
 from docdigest.plans.context import article_scorer, corpus_model, latest_articles, revision_scorer
 from docdigest.sources.tables import read_table
 
@@ -194,7 +195,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = P.prepared_tokens(latest, ["article_id"], "body", model.stop_words)
     lemmas = P.lemmatize(tokens, model.dictionary, model.dictionary_rows)
     known = lemmas.join(
-        F.broadcast(model.terms.select("lemma", F.lit(True).alias("_known"))), "lemma", "left"
+        bounded_broadcast(model.terms.select("lemma", F.lit(True).alias("_known")), model.vocab_size), "lemma", "left"
     ).withColumn("_known", F.coalesce("_known", F.lit(False)))
     per_lemma = known.groupBy("article_id", "lemma", "_known").agg(F.count(F.lit(1)).alias("_occ"))
     per_doc = per_lemma.groupBy("article_id").agg(

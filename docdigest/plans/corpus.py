@@ -20,7 +20,7 @@ from docdigest.operators.model import (
     train_on_corpus,
     unit_lemma_counts,
 )
-from docdigest.operators.util import global_row_number
+from docdigest.operators.util import bounded_broadcast, global_row_number
 from docdigest.plans.context import corpus_model
 from docdigest.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def corpus_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = corpus_model(spark, data_dir)
     units = prepare_corpus_rows(_lines(spark, data_dir))
     counts = unit_lemma_counts(units, LINE_KEYS, model.dictionary, model.dictionary_rows, model.stop_words)
-    vocab = F.broadcast(model.terms.select("lemma", "vocab_id"))
+    vocab = bounded_broadcast(model.terms.select("lemma", "vocab_id"), model.vocab_size)
     return counts.join(vocab, "lemma").select(*LINE_KEYS, "lemma", "vocab_id", F.col("tf").cast("bigint"))
 
 
@@ -103,7 +103,7 @@ def train_idf_model_per_corpus(spark: SparkSession, data_dir: str,
     )
     vocab = fit_vocabulary_per_group(stats, "corpus", vocab_size)
     m = units.groupBy("corpus").agg(F.count(F.lit(1)).alias("m"))
-    return vocab.join(F.broadcast(m), "corpus").select(
+    return vocab.join(bounded_broadcast(m, None), "corpus").select(
         "corpus", "lemma", "vocab_id", "term_count", "doc_freq",
         F.log((F.col("m") + 1).cast("double") / (F.col("doc_freq") + 1).cast("double")).alias("idf"),
     )
@@ -122,7 +122,7 @@ def fit_vocabulary_per_group(stats: DataFrame, group: str, vocab_size: int) -> D
         F.coalesce(F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_start"),
     )
-    within = numbered.join(F.broadcast(starts), group).withColumn("vocab_id", F.col("_rn") - F.col("_start") - 1)
+    within = numbered.join(bounded_broadcast(starts, None), group).withColumn("vocab_id", F.col("_rn") - F.col("_start") - 1)
     return within.where(F.col("vocab_id") < vocab_size).drop("_rn", "_start")
 
 

@@ -66,7 +66,11 @@ FILE_LINES = [
 ]
 
 
-def test_file_units_match_joined_files(spark):
+@pytest.mark.parametrize("bucket", [4096, 2, 1])
+def test_file_units_match_joined_files(spark, monkeypatch, bucket):
+    from docdigest.operators import file_units
+
+    monkeypatch.setattr(file_units, "LINES_PER_BUCKET", bucket)
     lines = spark.createDataFrame(FILE_LINES, "file_path string, line_no long, line string")
     files = {}
     for path, no, line in sorted(FILE_LINES):
