@@ -34,6 +34,18 @@ def sentences(clean):
     return out
 
 
+def positional_summary(sents, scored, kept):
+    n = len(scored)
+    asc = sorted(range(n), key=lambda i: (round(scored[i][1], 9), i))
+    pen = [0.0] * n
+    for position, i in enumerate(asc):
+        pen[i] = scored[i][1] / scored[position][2]
+    top = max(pen, default=0.0)
+    score = [(p / top if top > 0 else 0.0) for p in pen]
+    order = sorted(range(n), key=lambda i: (-round(score[i], 9), i))
+    return "\n".join(sents[scored[i][0]] for i in sorted(order[:kept]))
+
+
 def table(data_dir, name):
     return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
 
@@ -83,6 +95,8 @@ def reference(sf):
             "ranks": {i: order.index(i) + 1 for i in range(n)}, "scores": score,
             "raw": [s[1] for s in scored], "pos": [s[0] for s in scored],
             "kept_pos": {scored[i][0] for i in chosen}, "n_all": len(sents),
+            "keywords": [l for l in sorted(tf, key=lambda l: (-round(tf[l] * model[l][3], 9), l.encode("utf-8")))][:kept],
+            "positional": positional_summary(sents, scored, kept),
         }
     return {"model": model, "articles": out}
 
@@ -188,3 +202,15 @@ def test_vocabulary_size_estimates_within_bound(spark, sf, reference):
     exact = len(reference["model"])
     assert abs(rows[None]["n_lemmas_est"] - exact) <= 0.05 * exact
     assert sum(r["n_lines"] for k, r in rows.items() if k is not None) == rows[None]["n_lines"]
+
+
+def test_keywords_and_positional_match(spark, sf, reference):
+    arts = reference["articles"]
+    words = defaultdict(list)
+    for r in sorted(J.article_keywords(spark, sf).collect(), key=lambda r: r["rank"]):
+        words[r["article_id"]].append(r["lemma"])
+    for aid, a in arts.items():
+        assert words.get(aid, []) == a["keywords"]
+    positional = {r["article_id"]: r["summary"] for r in J.summarize_articles_positional(spark, sf).collect()}
+    for aid, a in arts.items():
+        assert positional[aid] == a["positional"]
