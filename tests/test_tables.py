@@ -97,6 +97,10 @@ def reference(sf):
             "kept_pos": {scored[i][0] for i in chosen}, "n_all": len(sents),
             "keywords": [l for l in sorted(tf, key=lambda l: (-round(tf[l] * model[l][3], 9), l.encode("utf-8")))][:kept],
             "positional": positional_summary(sents, scored, kept),
+            "lead": "\n".join(sents[scored[i][0]] for i in range(kept)),
+            "kept_half": math.floor(n * 0.5 + 0.5),
+            "all_lemmas": [l for s_ in sents for l in brute.lemmas(s_, dictionary)],
+            "spread": Counter(l for ls in per_sentence for l in set(ls)), "tf": tf,
         }
     return {"model": model, "articles": out}
 
@@ -214,3 +218,26 @@ def test_keywords_and_positional_match(spark, sf, reference):
     positional = {r["article_id"]: r["summary"] for r in J.summarize_articles_positional(spark, sf).collect()}
     for aid, a in arts.items():
         assert positional[aid] == a["positional"]
+
+
+def test_lead_budget_coverage_and_report(spark, sf, reference):
+    arts, model = reference["articles"], reference["model"]
+    lead = {r["article_id"]: r["summary"] for r in J.lead_baseline_summary(spark, sf).collect()}
+    budget = {r["article_id"]: (r["n_sentences"], r["n_kept"]) for r in J.summary_budget(spark, sf).collect()}
+    coverage = {r["article_id"]: r for r in J.vocabulary_coverage(spark, sf).collect()}
+    report = defaultdict(dict)
+    for r in J.lemma_report(spark, sf).collect():
+        report[r["article_id"]][r["lemma"]] = r
+    for aid, a in arts.items():
+        assert lead[aid] == a["lead"]
+        assert budget[aid] == (a["n"], a["kept_half"])
+        known = [l for l in a["all_lemmas"] if l in model]
+        c = coverage[aid]
+        assert (c["n_lemmas"], c["n_known"], c["n_distinct"], c["n_distinct_known"]) == (
+            len(a["all_lemmas"]), len(known), len(set(a["all_lemmas"])), len(set(known)))
+        assert set(report[aid]) == set(a["tf"])
+        for lemma, r in report[aid].items():
+            tfidf = a["tf"][lemma] * model[lemma][3]
+            assert r["sentence_count"] == a["spread"][lemma]
+            assert r["tfidf"] == pytest.approx(tfidf, rel=1e-12, abs=1e-12)
+            assert r["tfidf_per_sentence"] == pytest.approx(tfidf / a["spread"][lemma], rel=1e-12, abs=1e-12)
