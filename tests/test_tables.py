@@ -1,4 +1,4 @@
-"""Whole-table checks on the sf0.01 tables against a plain-Python reading of the rules."""
+"""Whole-table checks on the sf0.01 and odd tables against a plain-Python reading of the rules."""
 
 from __future__ import annotations
 
@@ -50,9 +50,9 @@ def table(data_dir, name):
     return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
 
 
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
