@@ -15,6 +15,7 @@ from docdigest.operators import text as P
 from docdigest.operators.model import prepare_dictionary
 from docdigest.operators.util import bounded_broadcast
 from docdigest.plans.context import article_scorer, corpus_model, latest_articles, revision_scorer
+from docdigest.sources.results import results_dir, write_results
 from docdigest.sources.tables import read_table
 
 REVISION_KEYS = ["article_id", "revision"]
@@ -148,8 +149,18 @@ def rank_article_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best third of every current article's scorable sentences, in text order."""
-    return article_scorer(spark, data_dir).summaries("own")
+    """The best third of every current article's scorable sentences, in text order.
+
+    When the session sets ``spark.docdigest.resultsDir``, the summaries,
+    keywords and ranked sentences are also written there as tables (under
+    ``articles/``) and the summaries are returned from the written table.
+    """
+    scorer = article_scorer(spark, data_dir)
+    out = results_dir(spark, "articles")
+    if out is None:
+        return scorer.summaries("own")
+    paths = write_results(scorer, out, "own")
+    return spark.read.parquet(paths["summaries"])
 
 
 def summarize_articles_positional(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,15 @@ def test_ingest_resumes_without_repeats(spark, workdir):
         ingest_feed(spark, f"{source}/*", schema, table, ckpt).awaitTermination()
     got = sorted((r["article_id"], r["revision"]) for r in spark.read.parquet(table).collect())
     assert got == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_results_written_as_tables(spark, workdir):
+    from docdigest.operators.scoring import DocumentScorer
+    from docdigest.sources.results import write_results
+    from tests import example as X
+
+    scorer = DocumentScorer(X.documents(spark, [X.DOCUMENT, None]), ["doc_id"], X.model(spark))
+    paths = write_results(scorer, workdir)
+    assert spark.read.parquet(paths["summaries"]).count() == 2
+    assert [r["lemma"] for r in spark.read.parquet(paths["keywords"]).collect()] == ["dog"]
+    assert spark.read.parquet(paths["ranked_sentences"]).count() == 3
