@@ -96,9 +96,7 @@ def sentence_array(clean: Column | str) -> Column:
     protected = F.regexp_replace(c, _abbreviation_pattern(), "$1." + _PROTECTED)
     protected = F.regexp_replace(protected, _initialism_pattern(), "$1" + _PROTECTED)
     marked = F.regexp_replace(protected, _boundary_pattern(), "$1" + _BOUNDARY)
-    pieces = F.transform(
-        F.split(marked, _BOUNDARY), lambda s: F.regexp_replace(s, _PROTECTED, " ")
-    )
+    pieces = F.transform(F.split(marked, _BOUNDARY), lambda s: F.translate(s, _PROTECTED, " "))
     return F.when(c.isNull() | (c == ""), F.array().cast("array<string>")).otherwise(pieces)
 
 

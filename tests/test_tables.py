@@ -101,6 +101,7 @@ def reference(sf):
             "kept_half": math.floor(n * 0.5 + 0.5),
             "all_lemmas": [l for s_ in sents for l in brute.lemmas(s_, dictionary)],
             "spread": Counter(l for ls in per_sentence for l in set(ls)), "tf": tf,
+            "source": r["source"], "clean_chars": len(brute.clean(r["body"]) or ""),
         }
     return {"model": model, "articles": out}
 
@@ -241,3 +242,21 @@ def test_lead_budget_coverage_and_report(spark, sf, reference):
             assert r["sentence_count"] == a["spread"][lemma]
             assert r["tfidf"] == pytest.approx(tfidf, rel=1e-12, abs=1e-12)
             assert r["tfidf_per_sentence"] == pytest.approx(tfidf / a["spread"][lemma], rel=1e-12, abs=1e-12)
+
+
+def test_length_by_source(spark, sf, reference):
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for a in reference["articles"].values():
+        e = expected[a["source"]]
+        e[0] += 1
+        e[1] += a["n"] == 0
+        e[2] += a["n"]
+        e[3] += a["kept"]
+        e[4] += a["clean_chars"]
+        e[5] += len(a["summary"])
+    got = {r["source"]: r for r in J.summary_length_by_source(spark, sf).collect()}
+    assert set(got) == set(expected)
+    for source, e in expected.items():
+        r = got[source]
+        assert [r["n_articles"], r["n_empty"], r["sentences"], r["kept"], r["clean_chars"], r["summary_chars"]] == e
+        assert r["kept_share"] == (pytest.approx(e[3] / e[2]) if e[2] else None)
