@@ -112,14 +112,14 @@ class DocumentScorer:
         occ = self.known_tokens.groupBy(*self.keys, "sentence_pos", "lemma", "vocab_id", "idf").agg(
             F.count(F.lit(1)).alias("occurrences")
         )
-        cells = occ.withColumn("tf", F.sum("occurrences").over(by_lemma).cast("bigint")).withColumn(
-            "tfidf", F.col("tf") * F.col("idf")
-        )
-        doc = Window.partitionBy(*self.keys)
-        ids = F.dense_rank().over(doc.orderBy("sentence_pos")) - 1
-        return cells.withColumn("sentence_id", ids.cast("bigint")).withColumn(
-            "sentence_count", F.count(F.lit(1)).over(by_lemma)
+        # Both per-lemma windows share one partitioning and run as one Window.
+        cells = occ.select(
+            "*",
+            F.sum("occurrences").over(by_lemma).cast("bigint").alias("tf"),
+            F.count(F.lit(1)).over(by_lemma).alias("sentence_count"),
         )
+        ids = F.dense_rank().over(Window.partitionBy(*self.keys).orderBy("sentence_pos")) - 1
+        return cells.select("*", (F.col("tf") * F.col("idf")).alias("tfidf"), ids.cast("bigint").alias("sentence_id"))
 
     @cached_property
     def term_weights(self) -> DataFrame:
@@ -157,10 +157,12 @@ class DocumentScorer:
         ) - 1
         sent = sent.select("*", F.count(F.lit(1)).over(doc).cast("bigint").alias("n"), ascending.alias("_asc"))
         sent = self._with_positional(sent)
+        # Both normalizations share the unordered document window.
+        sent = sent.select("*", *[
+            F.coalesce(F.try_divide(F.col(f"_pen_{rule}"), F.max(f"_pen_{rule}").over(doc)), F.lit(0.0))
+            .alias(f"score_{rule}") for rule in PENALTIES
+        ])
         for rule in PENALTIES:
-            pen = F.col(f"_pen_{rule}")
-            score = F.coalesce(F.try_divide(pen, F.max(pen).over(doc)), F.lit(0.0))
-            sent = sent.select("*", score.alias(f"score_{rule}"))
             rank = F.row_number().over(
                 doc.orderBy(F.round(f"score_{rule}", RANK_DECIMALS).desc(), F.col("sentence_id").asc())
             )
