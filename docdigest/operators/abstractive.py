@@ -8,9 +8,12 @@ cost is paid per task, not per row, and the documents stay distributed.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ DEFAULT_MAX_OUTPUT_LENGTH = 600
 
 Generator = Callable[[str, int], str]
 
+# Ship this module's task functions by value, so executors run them without
+# having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def summarize_abstractive(docs: DataFrame, key: str, make_generator: Callable[[], Generator], text: str = "text",
                           prefix: str = DEFAULT_PREFIX,

@@ -14,10 +14,13 @@ treated as zero and dropped.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,10 @@ FACTOR_SCHEMA = (
     "doc_key long, kind string, concept long, sentence_id long, lemma string, value double"
 )
 
+# Ship this module's task functions by value, so executors run them without
+# having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _decompose(pdf: pd.DataFrame, k: int | None, kinds: frozenset[str]) -> pd.DataFrame:
     key = pdf["doc_key"].iloc[0]

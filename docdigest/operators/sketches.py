@@ -10,10 +10,13 @@ and at most ``N / (capacity + 1)`` below it, where N is the number of items.
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ from docdigest.operators.text import lemmatize, prepared_tokens
 # log2 of the number of HLL buckets; 2^16 buckets give about 0.4% standard error.
 HLL_LG_CONFIG_K = 16
 
+# Ship this module's task functions by value, so executors run them without
+# having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def distinct_lemmas_by_group(units: DataFrame, keys: Sequence[str], group: str,
                              dictionary: DataFrame | None, dictionary_rows: int | None,
