@@ -216,6 +216,10 @@ class DocumentScorer:
         in text order.  Documents with nothing scorable get ``0, 0, ''``.
         """
         kept = self.kept_sentences(penalty, selection)
+        # The sentence text is taken from ``documents`` again, joined on the
+        # document keys alone (co-partitioned, no shuffle).  Splitting the text
+        # twice costs CPU; caching or shuffling the split text would cost
+        # memory, disk and network in proportion to the whole input.
         per_doc = kept.groupBy(*self.keys).agg(
             F.max("n").alias("n"), F.max("n_kept").alias("k"),
             F.array_sort(F.collect_list(F.when(F.col("kept"), F.col("sentence_pos")))).alias("positions"),
