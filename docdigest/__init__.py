@@ -6,7 +6,26 @@ penalty and emits summaries, keywords, latent concepts and evaluation
 statistics.  Every operator takes and returns DataFrames.
 """
 
-from docdigest.operators.model import SummaryModel, train_model, train_on_corpus
+from docdigest.operators.abstractive import summarize_abstractive
+from docdigest.operators.model import SummaryModel, model_terms, prepare_corpus, train_model, train_on_corpus
 from docdigest.operators.scoring import DocumentScorer, summary_budget
+from docdigest.sources.files import read_article_files, read_corpus_files
+from docdigest.sources.models import load_model, load_or_train, save_model
+from docdigest.sources.results import write_results
 
-__all__ = ["DocumentScorer", "SummaryModel", "summary_budget", "train_model", "train_on_corpus"]
+__all__ = [
+    "DocumentScorer",
+    "SummaryModel",
+    "load_model",
+    "load_or_train",
+    "model_terms",
+    "prepare_corpus",
+    "read_article_files",
+    "read_corpus_files",
+    "save_model",
+    "summarize_abstractive",
+    "summary_budget",
+    "train_model",
+    "train_on_corpus",
+    "write_results",
+]
