@@ -8,13 +8,16 @@ statistics.  Every operator takes and returns DataFrames.
 
 from docdigest.operators.abstractive import summarize_abstractive
 from docdigest.operators.model import SummaryModel, model_terms, prepare_corpus, train_model, train_on_corpus
-from docdigest.operators.scoring import DocumentScorer, summary_budget
+from docdigest.operators.scoring import DocumentScorer, keywords, rank_sentences, summarize, summary_budget
 from docdigest.sources.files import read_article_files, read_corpus_files
 from docdigest.sources.models import load_model, load_or_train, save_model
 from docdigest.sources.results import write_results
 
 __all__ = [
     "DocumentScorer",
+    "keywords",
+    "rank_sentences",
+    "summarize",
     "SummaryModel",
     "load_model",
     "load_or_train",

@@ -280,3 +280,25 @@ class DocumentScorer:
 def _check_penalty(penalty: str) -> None:
     if penalty not in PENALTIES:
         raise ValueError(f"penalty must be one of {PENALTIES}, got {penalty!r}")
+
+
+def summarize(documents: DataFrame, model: SummaryModel, key: str = "doc_id", text: str = "text",
+              reduction_ratio: float = DEFAULT_REDUCTION_RATIO, length_penalty: str = "own") -> DataFrame:
+    """``key, n_sentences, n_kept, summary`` for every row of ``documents``.
+
+    ``documents`` should be hash-partitioned by ``key`` (for example with
+    ``repartition(n, key)``) so that scoring needs no further shuffle.
+    """
+    return DocumentScorer(documents, [key], model, text, reduction_ratio).summaries(length_penalty)
+
+
+def rank_sentences(documents: DataFrame, model: SummaryModel, key: str = "doc_id", text: str = "text",
+                   length_penalty: str = "own") -> DataFrame:
+    """Every scorable sentence of every document with its scores and rank, best first."""
+    return DocumentScorer(documents, [key], model, text).ranked_sentences(length_penalty)
+
+
+def keywords(documents: DataFrame, model: SummaryModel, key: str = "doc_id", text: str = "text",
+             reduction_ratio: float = DEFAULT_REDUCTION_RATIO) -> DataFrame:
+    """As many highest-TF-IDF lemmas per document as its summary keeps sentences."""
+    return DocumentScorer(documents, [key], model, text, reduction_ratio).keywords()

@@ -55,3 +55,13 @@ def test_summary_is_ordered_subsequence(spark):
     assert len(summary) == scorer.summaries().head()["n_kept"]
     scores = [r["score"] for r in scorer.ranked_sentences().collect()]
     assert all(0.0 <= s <= 1.0 for s in scores) and max(scores) == pytest.approx(1.0)
+
+
+def test_convenience_functions(spark):
+    from docdigest import keywords, rank_sentences, summarize
+
+    docs = X.documents(spark, [X.DOCUMENT])
+    assert summarize(docs, X.model(spark)).head()["summary"] == "Dogs."
+    assert summarize(docs, X.model(spark), length_penalty="positional").head()["summary"].startswith("Cats chase")
+    assert rank_sentences(docs, X.model(spark)).count() == 3
+    assert [r["lemma"] for r in keywords(docs, X.model(spark)).collect()] == ["dog"]
