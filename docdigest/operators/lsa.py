@@ -35,32 +35,8 @@ FACTOR_SCHEMA = (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _merge_equal_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold lemmas that occur in exactly the same sentences into one row.
-
-    Such rows are parallel, so replacing them by one row of weight
-    ``sqrt(sum of w²)`` keeps ``AᵀA``, hence the singular values and the
-    sentence vectors, exactly; only lemma vectors would change.
-    """
-    per_lemma = pdf.sort_values("sentence_id").groupby("lemma", sort=False).agg(
-        pattern=("sentence_id", tuple), weight=("tfidf", "first")
-    )
-    per_lemma["w2"] = per_lemma["weight"] ** 2
-    merged = per_lemma.groupby("pattern", sort=False)["w2"].sum().reset_index()
-    merged["row"] = np.arange(len(merged))
-    exploded = merged.explode("pattern")
-    return pd.DataFrame({
-        "doc_key": pdf["doc_key"].iloc[0],
-        "lemma": exploded["row"].astype(str).to_numpy(),
-        "sentence_id": exploded["pattern"].astype(np.int64).to_numpy(),
-        "tfidf": np.sqrt(exploded["w2"].to_numpy(dtype=float)),
-    })
-
-
 def _decompose(pdf: pd.DataFrame, k: int | None, kinds: frozenset[str]) -> pd.DataFrame:
     key = pdf["doc_key"].iloc[0]
-    if "lemma" not in kinds:
-        pdf = _merge_equal_rows(pdf)
     lemmas, row = np.unique(pdf["lemma"].to_numpy(dtype=object), return_inverse=True)
     sentences, col = np.unique(pdf["sentence_id"].to_numpy(dtype=np.int64), return_inverse=True)
     a = np.zeros((len(lemmas), len(sentences)))
