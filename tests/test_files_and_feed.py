@@ -79,3 +79,15 @@ def test_results_written_as_tables(spark, workdir):
     assert spark.read.parquet(paths["summaries"]).count() == 2
     assert [r["lemma"] for r in spark.read.parquet(paths["keywords"]).collect()] == ["dog"]
     assert spark.read.parquet(paths["ranked_sentences"]).count() == 3
+
+
+def test_half_written_version_is_ignored(spark, workdir):
+    table = SummaryTable(f"{workdir}/t")
+    table.merge(spark, summaries(spark, [(1, 1, 2, 1, "a")]), version=1)
+    # A version folder left without its success marker, as after a crash mid-write.
+    write(f"{workdir}/t/v=2/part-00000.parquet", b"not parquet")
+    assert table.versions(spark) == [1]
+    assert [tuple(r) for r in table.read(spark).collect()] == [(1, 1, 2, 1, "a")]
+    table.merge(spark, summaries(spark, [(1, 3, 4, 2, "c")]), version=2)
+    assert table.versions(spark) == [1, 2]
+    assert [tuple(r) for r in table.read(spark).collect()] == [(1, 3, 4, 2, "c")]
