@@ -37,6 +37,10 @@ def distinct_revisions(articles: DataFrame) -> DataFrame:
     return articles.dropDuplicates(["article_id", "revision"])
 
 
+# Body classes, in the order of their codes.
+BODY_STATES = ("null", "empty", "blank", "text")
+
+
 def body_state(body: str = "body"):
     """``'null'``, ``'empty'``, ``'blank'`` (only ASCII whitespace) or ``'text'``."""
     b = F.col(body)
@@ -56,9 +60,17 @@ def validate_rows(articles: DataFrame) -> DataFrame:
     from windows over the article, after the deliveries are counted, so the
     windows see one row per revision.
     """
-    per_rev = articles.groupBy("article_id", "revision").agg(
+    # The body is classified before the shuffle, as a small code, so the text
+    # itself never moves; copies agree, so any row's code stands for all.
+    code = (
+        F.when(F.col("body").isNull(), 0).when(F.col("body") == "", 1)
+        .when(F.col("body").rlike(f"^{WHITESPACE_RUN}$"), 2).otherwise(3)
+    )
+    per_rev = articles.select("article_id", "revision", "received_at", code.alias("_state")).groupBy(
+        "article_id", "revision"
+    ).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
-        F.first("body").alias("body"),
+        F.max("_state").alias("_state"),
         F.min("received_at").alias("received_at"),
     )
     by_article = Window.partitionBy("article_id")
@@ -68,7 +80,7 @@ def validate_rows(articles: DataFrame) -> DataFrame:
     )
     return per_rev.select(
         "article_id", "revision", "n_deliveries",
-        body_state("body").alias("body_state"),
+        F.element_at(F.array(*[F.lit(x) for x in BODY_STATES]), F.col("_state") + 1).alias("body_state"),
         (F.col("revision") == F.max("revision").over(by_article)).alias("is_latest"),
         F.coalesce(F.min("received_at").over(higher) < F.col("received_at"), F.lit(False)).alias("arrived_late"),
     )
