@@ -35,7 +35,7 @@ MEMO_PAIRS = 1_000_000
 
 
 class BytePairCodec:
-    """Encodes text to token ids and decodes ids to bytes, by the ranks of a vocabulary."""
+    """Encodes text to token ids by the ranks of a vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES):
         self.ranks = ranks
@@ -44,19 +44,16 @@ class BytePairCodec:
         # Tokens that merging can produce; others stand only for a whole piece.
         made = {t: i for t, i in ranks.items() if len(t) == 1 or self.merge(t) == [i]}
         self.automaton = ahocorasick.Automaton()
+        #: For each token the longest other token that it starts with.
+        self.shorter: dict[int, int | None] = {}
         for token, i in made.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token), i))
+            self.shorter[i] = next((made[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in made), None)
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = ChunkMemo(self._encode_piece)
         self.memo = ChunkMemo(lambda chunk: b"".join(map(self.pieces.__getitem__, self.split(chunk))))
 
-    @classmethod
-    def from_file(cls, path: str) -> BytePairCodec:
-        """Read a rank file: one token in base64 and its rank on each line."""
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines) if a})
-
     def merge(self, text: bytes) -> list[int]:
         """Merge a short text step by step, lowest rank first: what "compatible" is defined by."""
         parts = [text[i:i + 1] for i in range(len(text))]
@@ -90,37 +87,47 @@ class BytePairCodec:
         Each position is given up at most once (``dead``), so the work grows
         with the length of the piece.
         """
-        matches: list[list[tuple[int, int]]] = [[] for _ in text]
+        longest = [0] * len(text)
         for end, (length, token) in self.automaton.iter(text.decode("latin-1")):
-            matches[end + 1 - length].append((length, token))  # shorter ones come first
+            longest[end + 1 - length] = token  # of matches with the same start, the longest comes last
+        vocabulary, compatible, shorter = self.vocabulary, self.compatible, self.shorter
         chosen: list[int] = []
-        at, dead, left = 0, bytearray(len(text) + 1), [m[:] for m in matches[:1]]
+        at, dead = 0, set()
+        token = longest[0]
         while at < len(text):
-            options = left[-1]
-            while options:
-                length, token = options.pop()
-                if not dead[at + length] and (not chosen or self.compatible(chosen[-1], token)):
-                    chosen.append(token)
-                    at += length
-                    left.append(matches[at][:] if at < len(text) else [])
+            while token is not None:
+                end = at + len(vocabulary[token])
+                if end not in dead and (not chosen or compatible(chosen[-1], token)):
                     break
+                token = shorter[token]
+            if token is not None:
+                chosen.append(token)
+                at = end
+                token = longest[at] if at < len(text) else None
             else:
-                dead[at] = 1
-                left.pop()
-                at -= len(self.vocabulary[chosen.pop()])
+                dead.add(at)
+                last = chosen.pop()
+                at -= len(vocabulary[last])
+                token = shorter[last]
         return chosen
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, without special tokens."""
         return np.frombuffer(self.memo.encoded(text), dtype="<u4")
 
-    def decode(self, ids) -> bytes:
-        """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.vocabulary.__getitem__, ids))
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Read a rank file: one token in base64 and its rank on each line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
 def _codec(path: str) -> BytePairCodec:
-    return worker_cached(("byte-pair codec", path), lambda: BytePairCodec.from_file(path))
+    return worker_cached(("byte-pair codec", path), lambda: BytePairCodec(read_ranks(path)))
+
+
+def _vocabulary(path: str) -> dict[int, bytes]:
+    return worker_cached(("vocabulary", path), lambda: {i: t for t, i in read_ranks(path).items()})
 
 
 def encode_column(ranks_file: str):
@@ -132,7 +139,7 @@ def encode_column(ranks_file: str):
         ids = [codec.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         flat = np.concatenate(ids) if ids else np.zeros(0, "<u4")
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.astype(np.int32)))
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int32)))
 
     # So that the optimizer doesn't encode again where the ids are used twice.
     return encode.asNondeterministic()
@@ -143,8 +150,8 @@ def decode_column(ranks_file: str):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(ranks_file)
-        return pa.array([codec.decode(x.values.to_pylist()) if x.is_valid else None for x in ids], pa.binary())
+        token = _vocabulary(ranks_file).__getitem__
+        return pa.array([b"".join(map(token, x.values.to_pylist())) if x.is_valid else None for x in ids], pa.binary())
 
     return decode
 

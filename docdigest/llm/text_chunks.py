@@ -20,8 +20,9 @@ CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: A blank inside a run of white space, where the text must not be cut.
 INNER_BLANK = re.compile(f"[{SPACE}] (?:[{SPACE}]|\\Z)")
 
-# Chunks that a worker remembers, and the longest chunk worth remembering.
-MEMO_CHUNKS = 600_000
+# Chunks after which a worker starts to forget those not seen lately, and the
+# longest chunk worth remembering.
+MEMO_CHUNKS = 250_000
 MEMO_LENGTH = 48
 
 
@@ -33,16 +34,23 @@ def chunks(text: str) -> list[str]:
 
 
 class ChunkMemo(dict):
-    """Encoded chunks by text.  ``encode`` is called for chunks that are not known."""
+    """Encoded chunks by text.  ``encode`` is called for chunks that are not known.
+
+    When it is full, all chunks become old; old ones that are seen again are
+    taken over and the others go when it is full the next time.
+    """
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.old = encode, {}
 
     def __missing__(self, chunk: str) -> bytes:
-        out = self.encode(chunk)
+        out = self.old.get(chunk)
+        if out is None:
+            out = self.encode(chunk)
         if len(chunk) <= MEMO_LENGTH:
             if len(self) >= MEMO_CHUNKS:
+                self.old = dict(self)
                 self.clear()
             self[chunk] = out
         return out
