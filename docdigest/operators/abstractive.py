@@ -32,8 +32,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def summarize_abstractive(docs: DataFrame, key: str, make_generator: Callable[[], Generator], text: str = "text",
                           prefix: str = DEFAULT_PREFIX,
                           max_output_length: int = DEFAULT_MAX_OUTPUT_LENGTH) -> DataFrame:
-    """``key, summary``: the model's output for ``prefix`` + shrunk text, cut to the limit.
+    """``key, summary``: the model's whole output for ``prefix`` + shrunk text.
 
+    ``max_output_length`` is a limit for the generator, which gets it with
+    every prompt and ends its text accordingly; the result is never cut.
     Null texts give a null summary without calling the model.
     """
     prompts = docs.select(
@@ -45,7 +47,7 @@ def summarize_abstractive(docs: DataFrame, key: str, make_generator: Callable[[]
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         generate = make_generator()
         for pdf in batches:
-            out = [None if p is None else generate(p, max_output_length)[:max_output_length]
+            out = [None if p is None else generate(p, max_output_length)
                    for p in pdf["_prompt"]]
             yield pd.DataFrame({key: pdf[key], "summary": out})
 

@@ -47,7 +47,7 @@ def body_state(body: str = "body"):
     return (
         F.when(b.isNull(), "null")
         .when(b == "", "empty")
-        .when(b.rlike(f"^{WHITESPACE_RUN}$"), "blank")
+        .when(b.rlike(f"^{WHITESPACE_RUN}\\z"), "blank")
         .otherwise("text")
     )
 
@@ -64,7 +64,7 @@ def validate_rows(articles: DataFrame) -> DataFrame:
     # itself never moves; copies agree, so any row's code stands for all.
     code = (
         F.when(F.col("body").isNull(), 0).when(F.col("body") == "", 1)
-        .when(F.col("body").rlike(f"^{WHITESPACE_RUN}$"), 2).otherwise(3)
+        .when(F.col("body").rlike(f"^{WHITESPACE_RUN}\\z"), 2).otherwise(3)
     )
     per_rev = articles.select("article_id", "revision", "received_at", code.alias("_state")).groupBy(
         "article_id", "revision"

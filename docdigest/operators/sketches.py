@@ -2,21 +2,14 @@
 
 ``distinct_lemmas_by_group`` sizes the vocabulary with HyperLogLog sketches:
 one sketch per group, merged for the overall row, so the lemmas are read
-once.  ``approx_top_k`` finds the most frequent items with Misra–Gries
-summaries: each task keeps at most ``capacity`` counters, and the per-task
-summaries are added up.  An item's estimate is never above its true count
-and at most ``N / (capacity + 1)`` below it, where N is the number of items.
+once.  ``approx_top_k`` finds the most frequent items.
 """
 
 from __future__ import annotations
 
-import sys
-
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +18,6 @@ from docdigest.operators.text import lemmatize, prepared_tokens
 # log2 of the number of HLL buckets; 2^16 buckets give about 0.4% standard error.
 HLL_LG_CONFIG_K = 16
 
-# Ship this module's task functions by value, so executors run them without
-# having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def distinct_lemmas_by_group(units: DataFrame, keys: Sequence[str], group: str,
                              dictionary: DataFrame | None, dictionary_rows: int | None,
@@ -50,46 +39,15 @@ def distinct_lemmas_by_group(units: DataFrame, keys: Sequence[str], group: str,
     )
 
 
-def capacity_for_error(relative_error: float) -> int:
-    """Counters per summary so that estimates are within ``relative_error·N``."""
-    return max(1, math.ceil(1.0 / relative_error))
-
-
-def _merge(summary: pd.Series, batch: pd.Series, capacity: int) -> pd.Series:
-    # Mergeable Misra–Gries step: add the counters, then subtract the
-    # (capacity+1)-th largest value and keep only positive counters.
-    merged = summary.add(batch, fill_value=0)
-    if len(merged) > capacity:
-        cut = merged.nlargest(capacity + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
-
-
 def approx_top_k(items: DataFrame, column: str, k: int = 100, relative_error: float = 0.0005) -> DataFrame:
     """The ``k`` items of highest estimated count: ``rank, <column>, est_count``.
 
-    Every task folds its batches into a Misra–Gries summary of at most
-    ``capacity`` counters; the summaries (``capacity`` rows per task) are
-    summed by item.  Items missing from a task's summary occur there at most
-    ``N_task / (capacity + 1)`` times, so each summed estimate is within
-    ``relative_error · N`` of the truth, and every item whose count clears
-    the k-th largest by more than twice that margin is ranked within ``k``.
+    Spark's frequent-items sketch keeps a bounded number of counters, enough
+    for every estimate to be within ``relative_error`` times the number of
+    items.
     """
-    capacity = capacity_for_error(relative_error)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].value_counts()
-            summary = _merge(summary, counts, capacity)
-        if len(summary):
-            yield pd.DataFrame({column: summary.index.astype(str), "est": summary.values.astype("int64")})
-
-    partial = items.select(column).where(F.col(column).isNotNull()).mapInPandas(
-        summarize, schema=f"{column} string, est long"
-    )
-    totals = partial.groupBy(column).agg(F.sum("est").cast("bigint").alias("est_count"))
-    top = totals.orderBy(F.desc("est_count"), F.asc(column)).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("est_count"), F.asc(column)))
-    return top.select(rank.cast("bigint").alias("rank"), column, "est_count")
+    tracked = max(k, math.ceil(7 / relative_error))
+    top = items.agg(F.expr(f"approx_top_k({column}, {int(k)}, {tracked})").alias("top")).select(F.inline("top"))
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item")))
+    return top.where(F.col("item").isNotNull()).select(
+        rank.cast("bigint").alias("rank"), F.col("item").alias(column), F.col("count").cast("bigint").alias("est_count"))

@@ -1,7 +1,8 @@
 """Reading corpus and article text files from folders.
 
-Both readers list folders without descending into subfolders, by globbing
-one level.  Corpus files are read line by line with Spark's text source, so
+Folders are listed by globbing.  Spark passes over files whose names start with
+``_`` or ``.``, so the readers name such text files and stop instead of losing
+them.  Bytes that aren't UTF-8 become replacement characters.  Corpus files are read line by line with Spark's text source, so
 a large file is split across tasks.  Article files are small and are read
 whole with the ``binaryFile`` source, which also returns empty files.
 """
@@ -26,38 +27,47 @@ def read_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     terminator, so a line holding only ``\\r`` reads as ``''``.
     """
     pattern = os.path.join(root, "*.[tT][xX][tT]")
+    _listed(spark, pattern)
     lines = spark.read.option("lineSep", "\n").text(pattern)
+    # The path is a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
     return lines.select(
-        F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)$", 1).alias("file_path"),
+        name.alias("file_path"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.regexp_replace("value", "\\r$", "").alias("line"),
+        F.regexp_replace(F.make_valid_utf8("value"), "\\r\\z", "").alias("line"),
     )
 
 
 def read_article_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file ``<root>/<folder>/<name>.txt`` (exact case), empty files included.
+    """One row per file ``<name>.txt`` (exact case) in ``root`` or in a folder directly under it.
 
-    Each folder directly under ``root`` is listed without descending
-    further.  ``file_name`` is ``<folder>/<name>``; ``text`` is the file's
-    lines joined by one space, lines being separated by ``\\r\\n``, ``\\n`` or
-    ``\\r``, with a final separator adding no line.
+    Empty files are included.  ``file_name`` is the path under ``root``:
+    ``<name>`` or ``<folder>/<name>``; ``text`` is the file's lines joined by
+    one space, lines being separated by ``\\r\\n``, ``\\n`` or ``\\r``, with a
+    final separator adding no line.
     """
-    pattern = os.path.join(root, "*", "*.txt")
-    files = spark.read.format("binaryFile").load(pattern)
-    raw = F.decode("content", "UTF-8")
-    no_final_break = F.regexp_replace(raw, f"(?:{_LINE_BREAK})\\z", "")
-    name = F.regexp_extract("path", "([^/]+/[^/]+)$", 1).alias("file_name")
-    read = files.select(name, F.regexp_replace(no_final_break, _LINE_BREAK, " ").alias("text"))
-    # File sources skip zero-length files; their names come from the listing.
-    empty = [(p,) for p in _empty_files(spark, pattern)]
-    if not empty:
-        return read
-    return read.unionByName(spark.createDataFrame(empty, "path string").select(name, F.lit("").alias("text")))
-
-
-def _empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = spark.createDataFrame([], "file_name string, text string")
+    for pattern, name in ((os.path.join(root, "*.txt"), "([^/]+)$"), (os.path.join(root, "*", "*.txt"), "([^/]+/[^/]+)$")):
+        listed = _listed(spark, pattern)
+        file_name = F.regexp_extract("path", name, 1).alias("file_name")
+        if any(size for _, size in listed):
+            raw = F.make_valid_utf8(F.col("content").cast("string"))
+            no_final_break = F.regexp_replace(raw, f"(?:{_LINE_BREAK})\\z", "")
+            found = found.unionByName(spark.read.format("binaryFile").load(pattern).where("length > 0").select(
+                file_name, F.regexp_replace(no_final_break, _LINE_BREAK, " ").alias("text")))
+        # File sources skip zero-length files; their names come from the listing.
+        empty = [(path,) for path, size in listed if not size]
+        if empty:
+            found = found.unionByName(spark.createDataFrame(empty, "path string").select(file_name, F.lit("").alias("text")))
+    return found
+
+
+def _listed(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """Paths and sizes of the files that ``pattern`` matches; fails if Spark would skip one of them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(path) or []
-    return [str(s.getPath()) for s in statuses if s.isFile() and s.getLen() == 0]
+    files = [(str(s.getPath()), s.getLen()) for s in fs.globStatus(path) or [] if s.isFile()]
+    skipped = [p for p, size in files if size and os.path.basename(p)[:1] in "_."]
+    if skipped:
+        raise ValueError(f"Spark doesn't read files whose names start with '_' or '.'; rename {', '.join(skipped)}")
+    return files

@@ -15,6 +15,8 @@ rewrites the same version.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,12 +61,15 @@ def summarize_feed(spark: SparkSession, source_dir: str, schema, model: SummaryM
     """Summarize every micro-batch and upsert it into ``table`` by article.
 
     ``model`` should be fixed (see ``freeze_model``) so every batch scores
-    with the same weights.  Micro-batch ``b`` writes table version ``b + 1``.
+    with the same weights.  A stream is told from others by its checkpoint
+    folder, so one that starts anew with another checkpoint adds to the table.
     """
     stream = feed_stream(spark, source_dir, schema, max_files_per_trigger)
 
+    name = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(spark, summarize_batch(batch, model), version=batch_id + 1)
+        table.merge(spark, summarize_batch(batch, model), f"{name}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

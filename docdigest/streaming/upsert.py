@@ -1,15 +1,12 @@
 """A summary table keyed by article, maintained by merging batches.
 
-The table is a folder of versions, ``<path>/v=<number>``, each a complete
-Parquet copy.  Merging batch ``k`` reads the newest version below ``k`` and
-writes version ``k``, so replaying a batch after a failure rewrites the
-same version from the same inputs: a repeated batch is harmless, and a
-reader never sees a half-written version because only versions with
-Spark's ``_SUCCESS`` marker count.
-
-Merge rule: an incoming row replaces the stored row of its article only when
-its revision is higher; unknown articles are inserted.  Equal or lower
-revisions, including late ones, change nothing.
+The table is a folder of batches, ``<path>/batch=<id>``, each written once and
+never rewritten by others.  A batch that is merged again replaces itself, so a
+repeated batch is harmless; only batches with Spark's ``_SUCCESS`` marker
+count, so a reader never sees half of one.
+
+Reading takes the highest revision of each article over all batches, whatever
+their order; late and lower revisions change nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +21,8 @@ from docdigest.operators.model import SummaryModel
 from docdigest.operators.scoring import DocumentScorer
 
 SUMMARY_SCHEMA = "article_id bigint, revision int, n_sentences bigint, n_kept bigint, summary string"
-_VERSION = re.compile(r"^v=(\d+)$")
+COLUMNS = ("article_id", "revision", "n_sentences", "n_kept", "summary")
+_BATCH = re.compile(r"^batch=(.+)$")
 
 
 def summarize_batch(batch: DataFrame, model: SummaryModel) -> DataFrame:
@@ -35,74 +33,47 @@ def summarize_batch(batch: DataFrame, model: SummaryModel) -> DataFrame:
 
 
 class SummaryTable:
-    """Versioned Parquet table of article summaries under ``path``."""
+    """Parquet table of article summaries under ``path``."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _fs(self, spark: SparkSession):
+    def batches(self, spark: SparkSession) -> list[str]:
+        """Ids of the complete batches, in order."""
         jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        """Numbers of the complete versions, oldest first."""
-        fs, hpath, jvm = self._fs(spark)
-        if not fs.exists(hpath):
-            return []
-        found = []
-        for status in fs.listStatus(hpath):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
+        folder = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = [] if not fs.exists(folder) else [
+            m[1] for s in fs.listStatus(folder) if (m := _BATCH.match(s.getPath().getName()))
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
         return sorted(found)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest complete version (below ``before`` when given), or an empty table."""
-        candidates = [v for v in self.versions(spark) if before is None or v < before]
-        if not candidates:
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The highest revision of every article."""
+        found = self.batches(spark)
+        if not found:
             return spark.createDataFrame([], SUMMARY_SCHEMA)
-        return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.path}/v={candidates[-1]}")
-
-    def merge(self, spark: SparkSession, incoming: DataFrame, version: int) -> None:
-        """Write version ``version`` = newest version below it, merged with ``incoming``."""
-        stored = self.read(spark, before=version).withColumn("_stored", F.lit(1))
-        fresh = incoming.select("article_id", "revision", "n_sentences", "n_kept", "summary").withColumn(
-            "_stored", F.lit(0)
-        )
-        cols = ["article_id", "revision", "n_sentences", "n_kept", "summary"]
-        both = stored.unionByName(fresh)
-        # Highest revision wins; on equal revisions the stored row stays.
-        best = both.groupBy("article_id").agg(
-            F.max_by(F.struct(*cols), F.struct("revision", "_stored")).alias("_row")
-        )
-        merged = best.select(*[F.col("_row")[c].alias(c) for c in cols])
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-
-
-def merge_daily_batches(spark: SparkSession, articles: DataFrame, model: SummaryModel, table: SummaryTable,
-                        first_version: int = 1) -> int:
-    """Merge the deliveries of each UTC calendar day, in day order, into ``table``.
-
-    The summaries of every day's batch (the highest revision of each article
-    delivered that day) are computed in one job and written once,
-    partitioned by day, under ``<table>/_batches``; each merge then reads one
-    day of them.  The list of days (one row per day) is the only thing read
-    back to the driver.  Returns the last version written.
+        rows = spark.read.schema(SUMMARY_SCHEMA).parquet(*[f"{self.path}/batch={b}" for b in found])
+        best = rows.groupBy("article_id").agg(F.max(F.struct("revision", *COLUMNS[2:])).alias("_row"))
+        return best.select("article_id", *[F.col("_row")[c].alias(c) for c in COLUMNS[1:]])
+
+    def merge(self, spark: SparkSession, incoming: DataFrame, batch: str) -> None:
+        """Add a batch.  ``batch`` must name it for good: merging it again replaces it and nothing else."""
+        if not re.fullmatch(r"[\w.-]+", batch):
+            raise ValueError(f"a batch id has letters, digits, '_', '.' and '-' only: {batch!r}")
+        incoming.select(*COLUMNS).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+
+    def compact(self, spark: SparkSession, path: str) -> SummaryTable:
+        """Fold all batches into the first batch of a new table at ``path``, which reads faster."""
+        table = SummaryTable(path)
+        table.merge(spark, self.read(spark), "compacted")
+        return table
+
+
+def merge_deliveries(spark: SparkSession, articles: DataFrame, model: SummaryModel, table: SummaryTable,
+                     batch: str) -> None:
+    """Summarize the highest revision of each delivered article and merge the summaries as ``batch``.
+
+    ``batch`` names this set of deliveries, for example by the days it covers.
     """
-    micros_per_day = F.lit(86_400_000_000)
-    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / micros_per_day).cast("int"))
-    dated = articles.withColumn("_day", day)
-    best = dated.groupBy("_day", "article_id").agg(
-        F.max_by(F.struct("revision", "body"), "revision").alias("_row")
-    ).select("_day", "article_id", "_row.revision", "_row.body")
-    scorer = DocumentScorer(best, ["_day", "article_id"], model, text="body", carry=["revision"])
-    staged = f"{table.path}/_batches"
-    scorer.summaries("own").write.mode("overwrite").partitionBy("_day").parquet(staged)
-    days = [r["_day"] for r in spark.read.parquet(staged).select("_day").distinct().orderBy("_day").collect()]
-    version = first_version - 1
-    for i, d in enumerate(days):
-        version = first_version + i
-        batch = spark.read.parquet(staged).where(F.col("_day") == F.lit(d))
-        table.merge(spark, batch, version)
-    return version
+    table.merge(spark, summarize_batch(articles, model), batch)

@@ -1,9 +1,10 @@
-"""Folder readers, the versioned summary table and the streaming feed jobs."""
+"""Folder readers, the summary table and the streaming feed jobs."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from docdigest.sources.files import read_article_files, read_corpus_files
@@ -42,14 +43,29 @@ def summaries(spark, rows):
 
 def test_summary_table_merge_rules(spark, workdir):
     table = SummaryTable(f"{workdir}/t")
-    table.merge(spark, summaries(spark, [(1, 2, 3, 1, "b"), (2, 1, 1, 0, "")]), version=1)
-    table.merge(spark, summaries(spark, [(1, 1, 5, 2, "late"), (1, 2, 9, 9, "same"), (3, 1, 2, 1, "c")]), version=2)
-    table.merge(spark, summaries(spark, [(2, 4, 4, 1, "d")]), version=3)
+    table.merge(spark, summaries(spark, [(1, 2, 3, 1, "b"), (2, 1, 1, 0, "")]), "day-1")
+    table.merge(spark, summaries(spark, [(1, 1, 5, 2, "late"), (3, 1, 2, 1, "c")]), "day-2")
+    table.merge(spark, summaries(spark, [(2, 4, 4, 1, "d")]), "other-stream-0")
     again = {r["article_id"]: tuple(r) for r in table.read(spark).collect()}
-    table.merge(spark, summaries(spark, [(2, 4, 4, 1, "d")]), version=3)
+    table.merge(spark, summaries(spark, [(1, 1, 5, 2, "late"), (3, 1, 2, 1, "c")]), "day-2")
     rows = {r["article_id"]: tuple(r) for r in table.read(spark).collect()}
     assert rows == again == {1: (1, 2, 3, 1, "b"), 2: (2, 4, 4, 1, "d"), 3: (3, 1, 2, 1, "c")}
-    assert table.versions(spark) == [1, 2, 3]
+    assert table.batches(spark) == ["day-1", "day-2", "other-stream-0"]
+    assert {r["article_id"]: tuple(r) for r in table.compact(spark, f"{workdir}/u").read(spark).collect()} == rows
+
+
+def test_flat_folder_names_and_invalid_bytes(spark, workdir):
+    write(f"{workdir}/a b+c.txt", b"caf\xe9\nau lait\n")
+    write(f"{workdir}/empty.txt", b"")
+    write(f"{workdir}/news/n.txt", b"x\ny")
+    assert {tuple(r) for r in read_article_files(spark, workdir).collect()} == {
+        ("a b+c.txt", "caf\ufffd au lait"), ("empty.txt", ""), ("news/n.txt", "x y")}
+    assert {(r["file_path"], r["line"]) for r in read_corpus_files(spark, workdir).collect()} == {
+        ("a b+c.txt", "caf\ufffd"), ("a b+c.txt", "au lait")}
+    write(f"{workdir}/_hidden.txt", b"text")
+    for reader in (read_article_files, read_corpus_files):
+        with pytest.raises(ValueError, match="_hidden.txt"):
+            reader(spark, workdir)
 
 
 def test_ingest_resumes_without_repeats(spark, workdir):
@@ -81,13 +97,11 @@ def test_results_written_as_tables(spark, workdir):
     assert spark.read.parquet(paths["ranked_sentences"]).count() == 3
 
 
-def test_half_written_version_is_ignored(spark, workdir):
+def test_half_written_batch_is_ignored(spark, workdir):
     table = SummaryTable(f"{workdir}/t")
-    table.merge(spark, summaries(spark, [(1, 1, 2, 1, "a")]), version=1)
-    # A version folder left without its success marker, as after a crash mid-write.
-    write(f"{workdir}/t/v=2/part-00000.parquet", b"not parquet")
-    assert table.versions(spark) == [1]
+    table.merge(spark, summaries(spark, [(1, 1, 2, 1, "a")]), "1")
+    # A batch folder left without its success marker, as after a crash mid-write.
+    write(f"{workdir}/t/batch=2/part-00000.parquet", b"not parquet")
     assert [tuple(r) for r in table.read(spark).collect()] == [(1, 1, 2, 1, "a")]
-    table.merge(spark, summaries(spark, [(1, 3, 4, 2, "c")]), version=2)
-    assert table.versions(spark) == [1, 2]
+    table.merge(spark, summaries(spark, [(1, 3, 4, 2, "c")]), "2")
     assert [tuple(r) for r in table.read(spark).collect()] == [(1, 3, 4, 2, "c")]
