@@ -91,6 +91,18 @@ def worker_cached(key: object, build: Callable[[], object]) -> object:
     return cache[key]
 
 
+def arrow_column(returns: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Make a function of Arrow arrays one of columns.
+
+    Spark's own decorator needs a session; this one waits until the function is
+    used.  The optimizer doesn't repeat such calls where a result is used twice.
+    """
+    def decorate(function: Callable) -> Callable[..., Column]:
+        return lambda *columns: F.arrow_udf(function, returns).asNondeterministic()(*columns)
+
+    return decorate
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

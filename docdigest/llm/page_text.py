@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docdigest.llm.common import stage
+from docdigest.llm.common import arrow_column, stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -181,7 +181,7 @@ def main_text(page: str | None, reference: list[tuple[str, int]], template: dict
 NODES = "array<struct<path: string, text: bigint>>"
 
 
-@F.arrow_udf(NODES)
+@arrow_column(NODES)
 def outline_column(pages: pa.Array) -> pa.Array:
     found = [[{"path": p, "text": t} for p, t in outline(blocks(x.as_py() or ""))] for x in pages]
     return pa.array(found, pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64())])))
@@ -191,7 +191,7 @@ def _pairs(nodes: pa.Scalar) -> list[tuple[str, int]]:
     return [(n["path"], n["text"]) for n in nodes.as_py() or ()]
 
 
-@F.arrow_udf("array<struct<node: int, text: bigint>>")
+@arrow_column("array<struct<node: int, text: bigint>>")
 def aligned_column(nodes: pa.Array, references: pa.Array) -> pa.Array:
     out = []
     for x, y in zip(nodes, references):
@@ -200,7 +200,7 @@ def aligned_column(nodes: pa.Array, references: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("node", pa.int32()), ("text", pa.int64())])))
 
 
-@F.arrow_udf("string")
+@arrow_column("string")
 def main_text_column(pages: pa.Array, references: pa.Array, templates: pa.Array) -> pa.Array:
     return pa.array([main_text(x.as_py(), _pairs(y), {n["node"]: n["text"] for n in z.as_py() or ()})
                      for x, y, z in zip(pages, references, templates)], pa.string())

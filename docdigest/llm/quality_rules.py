@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docdigest.llm.common import BLANKS, free_name
+from docdigest.llm.common import BLANKS, arrow_column, free_name
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -100,7 +100,7 @@ def judge(text: str | None) -> tuple:
             n_dup, repeats, n_lost, failed, not failed and n_lost <= MAX_LOST_SHARE * n_words)
 
 
-@F.arrow_udf(LINE_RESULT)
+@arrow_column(LINE_RESULT)
 def judge_texts(texts: pa.Array) -> pa.Array:
     fields = [pa.field(*x) for x in zip(
         ("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words",

@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docdigest.llm.common import stage
+from docdigest.llm.common import arrow_column, stage
 from docdigest.llm.components import components
 from docdigest.llm.shingles import mixed, windows, word_hashes
 from docdigest.operators.util import bounded_broadcast
@@ -66,7 +66,7 @@ def paragraph_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-@F.arrow_udf("array<struct<start: int, whole: bigint, bands: array<bigint>>>")
+@arrow_column("array<struct<start: int, whole: bigint, bands: array<bigint>>>")
 def paragraph_column(texts: pa.Array) -> pa.Array:
     starts, hashes = [], []
     for t in texts:
@@ -82,7 +82,7 @@ def paragraph_column(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(ends, rows)
 
 
-@F.arrow_udf("array<binary>")
+@arrow_column("array<binary>")
 def shingles_at_column(texts: pa.Array, starts: pa.Array) -> pa.Array:
     """The shingle sets of the paragraphs that start at the given words."""
     out = []
@@ -92,7 +92,7 @@ def shingles_at_column(texts: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.binary()))
 
 
-@F.arrow_udf("boolean")
+@arrow_column("boolean")
 def similar_column(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for x, y in zip(left, right):
@@ -128,7 +128,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Returns one row per passage: ``key``, ``first_word`` (from 0) and
     ``n_words``, ``cluster_id``, ``n_copies`` (paragraphs of that cluster in all
     documents), and ``kept``: whether this document is the one that keeps it, which is
-    the one with the smallest key.
+    the one with the smallest key.  A paragraph at the edge of a passage may
+    have another first document, so a part may be kept twice, but never lost.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).filter("id is not null")
     paragraphs = stage(texts.select("id", F.explode(paragraph_column("text")).alias("p")).select("id", "p.*"), "paragraphs")
