@@ -63,20 +63,29 @@ LABELERS = {
 EM_STEPS = 25
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` repeats it for every item of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _found(text: Column, pattern: str, context: int = 0) -> Column:
     """Leftmost matches that don't overlap: ``start`` and ``end`` in code points, ``span`` and the text ``before``."""
-    spans = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    lengths = F.transform(F.arrays_zip(gaps.alias("gap"), spans.alias("span")),
-                          lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["span"]), F.lit(0)))
-    zero = F.lit(0)
-
-    def place(span: Column, i: Column) -> Column:
-        start = F.aggregate(F.slice(lengths, 1, i), zero, lambda a, n: a + n) + F.length(F.element_at(gaps, i + 1))
-        parts = [start.alias("start"), (start + F.length(span)).alias("end"), span.alias("span")]
-        return F.struct(*parts, F.right(F.element_at(gaps, i + 1), F.lit(context)).alias("before")) if context else F.struct(*parts)
-
-    return F.transform(spans, place)
+    def lengths(x: Column) -> Column:
+        both = F.transform(F.arrays_zip(x["gaps"], x["spans"]),
+                           lambda y: F.length(y["gaps"]) + F.coalesce(F.length(y["spans"]), F.lit(0)))
+        return _once(F.struct(x["gaps"].alias("gaps"), x["spans"].alias("spans"), both.alias("lengths")), places)
+
+    def places(x: Column) -> Column:
+        def place(span: Column, i: Column) -> Column:
+            gap = F.element_at(x["gaps"], i + 1)
+            start = F.aggregate(F.slice(x["lengths"], 1, i), F.lit(0), lambda a, n: a + n) + F.length(gap)
+            parts = [start.alias("start"), (start + F.length(span)).alias("end"), span.alias("span")]
+            return F.struct(*parts, F.right(gap, F.lit(context)).alias("before")) if context else F.struct(*parts)
+
+        return F.transform(x["spans"], place)
+
+    return _once(F.struct(F.split(text, pattern, -1).alias("gaps"),
+                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("spans")), lengths)
 
 
 def _digits(span: Column) -> Column:
