@@ -48,12 +48,16 @@ class ChunkMemo(dict):
         out = self.old.get(chunk)
         if out is None:
             out = self.encode(chunk)
+        self.keep(chunk, out)
+        return out
+
+    def keep(self, chunk: str, out: bytes) -> None:
+        """Remember an encoded chunk, unless it is long."""
         if len(chunk) <= MEMO_LENGTH:
             if len(self) >= MEMO_CHUNKS:
                 self.old = dict(self)
                 self.clear()
             self[chunk] = out
-        return out
 
     def encoded(self, text: str) -> bytes:
         """All chunks of ``text``, encoded and joined."""

@@ -105,21 +105,33 @@ class TextEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian numbers.
+    def _encode_words(self, found: set[str]) -> dict[str, bytes]:
+        """The ids of those chunks that are a blank and a word, encoded in one call.
 
-        New chunks are encoded in one call, parted by line feeds, which the
-        tokenizer never joins with the blank and the word after them.
+        They are parted by line feeds, which the tokenizer never joins with
+        the blank and the word after them.
         """
+        words = [c for c in found if c[:1] == " " and c not in self.memo.old and c.split() == [c[1:]]]
+        if not words:
+            return {}
+        ids = self._ids("\n".join(words))
+        ends = np.flatnonzero(ids == self.line_feed) * ids.itemsize
+        raw = ids.tobytes()
+        out = {word: raw[a:b] for word, a, b in zip(
+            words, [0, *(ends + ids.itemsize).tolist()], [*ends.tolist(), len(raw)], strict=True)}
+        for word, encoded in out.items():
+            self.memo.keep(word, encoded)
+        return out
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian numbers."""
         parts = chunks(text)
-        new = [c for c in set(parts)
-               if c not in self.memo and c not in self.memo.old and c[:1] == " " and len(c.split()) == 1 and not (c[1].isspace() or c[-1].isspace())]
-        if len(new) > 1:
-            ids = self._ids("\n".join(new))
-            ends = np.flatnonzero(ids == self.line_feed)
-            for chunk, found in zip(new, np.split(ids, ends), strict=True):
-                self.memo[chunk] = (found[1:] if found[:1] == self.line_feed else found).tobytes()
-        return b"".join(map(self.memo.__getitem__, parts))
+        ids = list(map(self.memo.get, parts))
+        gaps = [i for i, known in enumerate(ids) if known is None]
+        new = self._encode_words({parts[i] for i in gaps})
+        for i in gaps:
+            ids[i] = new.get(parts[i]) or self.memo[parts[i]]
+        return b"".join(ids)
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str) -> Iterator[pa.RecordBatch]:
