@@ -32,8 +32,9 @@ def sentence_counts(revisions: DataFrame) -> DataFrame:
 
 def valid_picks(picks: DataFrame, revisions: DataFrame) -> DataFrame:
     """Distinct picks naming a known revision and a position inside its sentences."""
-    counts = sentence_counts(revisions)
     distinct = picks.where(F.col("sentence_pos").isNotNull()).select(*PICK_KEYS).dropDuplicates(PICK_KEYS)
+    # Only revisions that somebody judged are split into sentences.
+    counts = sentence_counts(revisions.join(distinct.select(*REVISION), REVISION, "left_semi"))
     joined = distinct.join(counts, REVISION)
     return joined.where((F.col("sentence_pos") >= 0) & (F.col("sentence_pos") < F.col("n_all"))).select(*PICK_KEYS)
 

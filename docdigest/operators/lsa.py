@@ -7,7 +7,7 @@ document, so grouping adds no shuffle; one group is one document, whose size
 is bounded by the length of its text.
 
 Sign rule: in each concept's sentence vector the entry of largest magnitude
-(ties: smallest sentence id) is positive, and the lemma vector follows from
+(ties up to rounding: smallest sentence id) is positive, and the lemma vector follows from
 ``A·v = sigma·u``.  Singular values at most ``1e-9`` times the largest are
 treated as zero and dropped.
 """
@@ -26,8 +26,14 @@ from pyspark.sql import functions as F
 
 RELATIVE_ZERO = 1e-9
 
+# From this many sentences and lemmas on, a few concepts are found faster from
+# the products of all sentences (or lemmas) than by decomposing the matrix ...
+GRAM_FROM = 200
+# ... which is as exact while their squared singular values are above this share of the largest.
+GRAM_SHARE = 1e-3
+
 FACTOR_SCHEMA = (
-    "doc_key long, kind string, concept long, sentence_id long, lemma string, value double"
+    "doc_key long, kind string, concept long, sentence_id long, lemma string, value double, sigma double"
 )
 
 # Ship this module's task functions by value, so executors run them without
@@ -35,6 +41,19 @@ FACTOR_SCHEMA = (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def strongest_concepts(a: np.ndarray, k: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values, largest first, and the matching rows of ``Vᵀ``: at least ``k``, or all."""
+    if k is not None and min(a.shape) > max(k, GRAM_FROM):
+        wide = a.shape[1] > a.shape[0]
+        squares, vectors = np.linalg.eigh(a @ a.T if wide else a.T @ a)
+        squares, vectors = squares[:-k - 1:-1], vectors[:, :-k - 1:-1]
+        if squares[-1] > GRAM_SHARE * squares[0]:
+            s = np.sqrt(squares)
+            return s, ((a.T @ vectors / s) if wide else vectors).T
+    _, s, vt = np.linalg.svd(a, full_matrices=False)
+    return s, vt
+
+
 def _decompose(pdf: pd.DataFrame, k: int | None, kinds: frozenset[str]) -> pd.DataFrame:
     key = pdf["doc_key"].iloc[0]
     lemmas, row = np.unique(pdf["lemma"].to_numpy(dtype=object), return_inverse=True)
@@ -43,9 +62,9 @@ def _decompose(pdf: pd.DataFrame, k: int | None, kinds: frozenset[str]) -> pd.Da
     a[row, col] = pdf["tfidf"].to_numpy(dtype=float)
     out = []
     if "lemma" in kinds or "sentence" in kinds:
-        u, s, vt = np.linalg.svd(a, full_matrices=False)
+        s, vt = strongest_concepts(a, None if "sigma" in kinds else k)
     else:
-        u, vt = None, None
+        vt = None
         s = np.linalg.svd(a, compute_uv=False)
     keep = s > RELATIVE_ZERO * (s[0] if len(s) else 0.0)
     s = s[keep]
@@ -53,15 +72,14 @@ def _decompose(pdf: pd.DataFrame, k: int | None, kinds: frozenset[str]) -> pd.Da
     if "sigma" in kinds:
         out.append(pd.DataFrame({
             "doc_key": key, "kind": "sigma", "concept": np.arange(r, dtype=np.int64),
-            "sentence_id": None, "lemma": None, "value": s,
+            "sentence_id": None, "lemma": None, "value": s, "sigma": s,
         }))
-    if u is not None:
+    if vt is not None:
         kk = r if k is None else min(k, r)
-        u = u[:, :kk].copy()
         v = vt[:kk, :].T.copy()
+        u = np.empty((len(lemmas), kk))
         for c in range(kk):
-            mags = np.abs(v[:, c])
-            top = int(np.flatnonzero(mags == mags.max())[0])
+            top = int(np.argmax(np.round(np.abs(v[:, c]), 9)))
             if v[top, c] < 0:
                 v[:, c] = -v[:, c]
             # Lemma vector from A·v = sigma·u keeps U consistent with the flipped V.
@@ -70,25 +88,26 @@ def _decompose(pdf: pd.DataFrame, k: int | None, kinds: frozenset[str]) -> pd.Da
             ci, si = np.meshgrid(np.arange(kk), np.arange(len(sentences)), indexing="ij")
             out.append(pd.DataFrame({
                 "doc_key": key, "kind": "sentence", "concept": ci.ravel().astype(np.int64),
-                "sentence_id": sentences[si.ravel()], "lemma": None, "value": v.T.ravel(),
+                "sentence_id": sentences[si.ravel()], "lemma": None, "value": v.T.ravel(), "sigma": s[ci.ravel()],
             }))
         if "lemma" in kinds:
             ci, li = np.meshgrid(np.arange(kk), np.arange(len(lemmas)), indexing="ij")
             out.append(pd.DataFrame({
                 "doc_key": key, "kind": "lemma", "concept": ci.ravel().astype(np.int64),
-                "sentence_id": None, "lemma": lemmas[li.ravel()].astype(str), "value": u.T.ravel(),
+                "sentence_id": None, "lemma": lemmas[li.ravel()].astype(str), "value": u.T.ravel(), "sigma": s[ci.ravel()],
             }))
     if not out:
-        return pd.DataFrame(columns=["doc_key", "kind", "concept", "sentence_id", "lemma", "value"])
+        return pd.DataFrame(columns=["doc_key", "kind", "concept", "sentence_id", "lemma", "value", "sigma"])
     return pd.concat(out, ignore_index=True)
 
 
 def lsa_factors(cells: DataFrame, key: str, k: int | None = None,
                 kinds: Sequence[str] = ("sigma", "sentence", "lemma")) -> DataFrame:
-    """Long table of factors: ``key, kind, concept, sentence_id, lemma, value``.
+    """Long table of factors: ``key, kind, concept, sentence_id, lemma, value, sigma``.
 
     ``kind`` is ``sigma`` (one row per concept), ``sentence`` (V, for the
-    first ``k`` concepts) or ``lemma`` (U, for the first ``k`` concepts).
+    first ``k`` concepts) or ``lemma`` (U, for the first ``k`` concepts);
+    ``sigma`` is the concept's singular value in every row.
     ``cells`` needs ``key`` (a bigint), ``sentence_id``, ``lemma``, ``tfidf``.
     """
     wanted = frozenset(kinds)
@@ -123,17 +142,16 @@ def reduced_rank_scores(cells: DataFrame, key: str, k: int = 3) -> DataFrame:
     ``raw_k = sqrt(sum over c < k of (sigma_c·V[s, c])²)``; ``score_k`` is
     ``raw_k / lemma_count`` over its document maximum (0 when that is 0);
     ``rank_k`` orders by ``score_k`` rounded to 9 decimals, then sentence id.
+    A document whose weights are all 0 has no concepts and scores 0.
     """
-    f = lsa_factors(cells, key, k=k, kinds=("sigma", "sentence"))
-    sigma = f.where(F.col("kind") == "sigma").select(key, "concept", F.col("value").alias("sigma"))
-    v = f.where(F.col("kind") == "sentence").select(key, "concept", "sentence_id", F.col("value").alias("v"))
-    raw = v.join(sigma, [key, "concept"]).groupBy(key, "sentence_id").agg(
-        F.sqrt(F.sum(F.pow(F.col("sigma") * F.col("v"), 2))).alias("raw_k")
+    raw = lsa_factors(cells, key, k=k, kinds=("sentence",)).groupBy(key, "sentence_id").agg(
+        F.sqrt(F.sum(F.pow(F.col("sigma") * F.col("value"), 2))).alias("raw_k")
     )
     counts = cells.groupBy(key, "sentence_id").agg(F.count(F.lit(1)).alias("lemma_count"))
     doc = Window.partitionBy(key)
     pen = F.col("raw_k") / F.col("lemma_count")
-    scored = raw.join(counts, [key, "sentence_id"]).withColumn("_pen", pen).withColumn(
+    every = counts.join(raw, [key, "sentence_id"], "left").withColumn("raw_k", F.coalesce("raw_k", F.lit(0.0)))
+    scored = every.withColumn("_pen", pen).withColumn(
         "score_k", F.coalesce(F.try_divide(F.col("_pen"), F.max("_pen").over(doc)), F.lit(0.0))
     )
     rank = F.row_number().over(doc.orderBy(F.round("score_k", 9).desc(), F.col("sentence_id").asc()))
@@ -142,11 +160,9 @@ def reduced_rank_scores(cells: DataFrame, key: str, k: int = 3) -> DataFrame:
 
 def top_concept_lemmas(cells: DataFrame, key: str, concepts_k: int = 3, lemmas_k: int = 5) -> DataFrame:
     """The ``lemmas_k`` lemmas of largest |loading| for each of the ``concepts_k`` strongest concepts."""
-    f = lsa_factors(cells, key, k=concepts_k, kinds=("sigma", "lemma"))
-    sigma = f.where(F.col("kind") == "sigma").select(key, "concept", F.col("value").alias("sigma"))
-    u = f.where(F.col("kind") == "lemma").select(key, "concept", "lemma", F.abs("value").alias("weight"))
+    u = lsa_factors(cells, key, k=concepts_k, kinds=("lemma",)).withColumn("weight", F.abs("value"))
     rank = F.row_number().over(
         Window.partitionBy(key, "concept").orderBy(F.round("weight", 9).desc(), F.col("lemma").asc())
     )
     ranked = u.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= lemmas_k)
-    return ranked.join(sigma, [key, "concept"]).select(key, "concept", "rank", "lemma", "sigma", "weight")
+    return ranked.select(key, "concept", "rank", "lemma", "sigma", "weight")

@@ -5,9 +5,9 @@ together with the lemma dictionary and the text settings used to prepare
 the corpus, so documents scored with it are prepared the same way.
 
 Training is two aggregations over the token stream: counts per (training
-unit, lemma), then per lemma.  The first reuses the partitioning of the
-deduplicated units, the second runs after map-side partial aggregation, so
-frequent lemmas never pile up in one task.  The vocabulary order is a
+unit, lemma), then per lemma.  The text is shuffled once, by line; the first
+aggregation reuses that partitioning, the second runs after map-side partial
+aggregation, so frequent lemmas never pile up in one task.  The vocabulary order is a
 distributed global numbering (``global_row_number``), not a one-task sort.
 """
 
@@ -27,6 +27,7 @@ from docdigest.operators.util import bounded_broadcast, global_row_number
 # Default vocabulary cap: the lemmas with the highest total count are kept.
 DEFAULT_VOCAB_SIZE = 262_144
 
+LINE_KEYS = ["file_path", "line_no"]
 TERM_COLUMNS = ("lemma", "vocab_id", "term_count", "doc_freq", "idf")
 
 
@@ -127,6 +128,8 @@ def prepare_corpus(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     repeated ``(file_path, line_no)`` once and drops zero-length lines;
     lines of only whitespace stay.  Repeated rows are identical in every
     column, so whole-row ``distinct`` removes them with a hash aggregate.
+    The rows are partitioned by ``file_path`` and ``line_no``; counts grouped
+    by these need no other shuffle.
     ``doc_id`` is unique by construction: its upper bits hold the partition
     index and its lower bits the row's place in that partition.  ``carry``
     names further columns to keep, such as the collection.
@@ -134,11 +137,18 @@ def prepare_corpus(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     kept = (
         lines.where(T.is_training_file("file_path") & (F.length("line") > 0))
         .select("file_path", "line_no", F.col("line").alias("text"), *carry)
+        .repartition(*LINE_KEYS)
         .distinct()
     )
     return kept.select(F.monotonically_increasing_id().alias("doc_id"), "file_path", "line_no", "text", *carry)
 
 
+def training_line_keys(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The keys of the rows that :func:`prepare_corpus` returns, found without moving any text."""
+    kept = lines.where(T.is_training_file("file_path") & (F.length("line") > 0))
+    return kept.select(*LINE_KEYS, *carry).distinct()
+
+
 def unit_lemma_counts(units: DataFrame, keys: Sequence[str], dictionary: DataFrame | None,
                       dictionary_rows: int | None, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS,
                       markup_patterns: tuple[str, ...] = ()) -> DataFrame:
@@ -182,17 +192,19 @@ def fit_idf(vocabulary: DataFrame, n_units: DataFrame) -> DataFrame:
 
 def train_model(units: DataFrame, keys: Sequence[str], forms: DataFrame | None = None,
                 vocab_size: int = DEFAULT_VOCAB_SIZE, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS,
-                markup_patterns: tuple[str, ...] = (), unit: str = "line") -> SummaryModel:
+                markup_patterns: tuple[str, ...] = (), unit: str = "line",
+                n_units: DataFrame | None = None) -> SummaryModel:
     """Fit the vocabulary and IDF weights on ``units`` (``keys`` + ``text``).
 
-    Each row of ``units`` is one training unit; ``forms`` is the raw form
-    dictionary or None.  The result is lazy: nothing runs until a query uses
-    the model, and every query of one plan shares the same subplan.
+    Rows of ``units`` with the same ``keys`` are one training unit; ``forms``
+    is the raw form dictionary or None.  ``n_units`` is a one-row frame with
+    the number of units; without it, each row counts as one.  The call counts
+    the lemmas and numbers the vocabulary; the weights are computed on use.
     """
     dictionary, dictionary_rows = prepare_dictionary(forms)
     counts = unit_lemma_counts(units, keys, dictionary, dictionary_rows, stop_words, markup_patterns)
     vocabulary = fit_vocabulary(lemma_statistics(counts), vocab_size)
-    terms = fit_idf(vocabulary, units.select(F.count(F.lit(1))))
+    terms = fit_idf(vocabulary, units.select(F.count(F.lit(1))) if n_units is None else n_units)
     return SummaryModel(
         terms=terms.select(*TERM_COLUMNS),
         dictionary=dictionary,
@@ -216,34 +228,16 @@ def train_on_corpus(lines: DataFrame, forms: DataFrame | None = None,
     without building a whole file in one row.
     """
     if unit == "line":
-        prepared = prepare_corpus(lines)
-        return train_model(prepared, ["doc_id"], forms, vocab_size, stop_words, unit="line")
+        n_lines = training_line_keys(lines).select(F.count(F.lit(1)))
+        return train_model(prepare_corpus(lines), LINE_KEYS, forms, vocab_size, stop_words, unit="line", n_units=n_lines)
     if unit == "file":
         from docdigest.operators.file_units import file_unit_texts
 
         units, n_files = file_unit_texts(lines)
-        model = train_model(units, ["file_path", "line_no"], forms, vocab_size, stop_words, unit="file")
-        return _regroup_by_file(model, n_files, forms, vocab_size, stop_words)
+        return train_model(units, ["file_path"], forms, vocab_size, stop_words, unit="file", n_units=n_files)
     raise ValueError(f"unit must be 'line' or 'file', got {unit!r}")
 
 
-def _regroup_by_file(model: SummaryModel, n_files: DataFrame, forms, vocab_size, stop_words) -> SummaryModel:
-    # Units of the file model are the files: counts per line piece are summed
-    # per (file, lemma) before the per-lemma statistics.
-    counts = model.extra["counts"].groupBy("file_path", "lemma").agg(F.sum("tf").alias("tf"))
-    vocabulary = fit_vocabulary(lemma_statistics(counts), vocab_size)
-    terms = fit_idf(vocabulary, n_files)
-    return SummaryModel(
-        terms=terms.select(*TERM_COLUMNS),
-        dictionary=model.dictionary,
-        dictionary_rows=model.dictionary_rows,
-        vocab_size=vocab_size,
-        stop_words=tuple(stop_words),
-        unit="file",
-        extra={"counts": counts, "terms_with_m": terms},
-    )
-
-
 def model_terms(model: SummaryModel) -> DataFrame:
     """The vocabulary with ids and weights: ``lemma, vocab_id, idf``."""
     return model.terms.select("lemma", "vocab_id", "idf")

@@ -6,7 +6,7 @@ Each job is a function ``(spark, data_dir) -> DataFrame`` reading the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docdigest.functions import text as T
@@ -14,18 +14,18 @@ from docdigest.operators import sketches
 from docdigest.operators import text as P
 from docdigest.operators.model import (
     DEFAULT_VOCAB_SIZE,
+    LINE_KEYS,
     fit_vocabulary,
     prepare_corpus as prepare_corpus_rows,
     prepare_dictionary,
     train_on_corpus,
+    training_line_keys,
     unit_lemma_counts,
 )
-from docdigest.operators.util import bounded_broadcast, global_row_number
+from docdigest.operators.util import bounded_broadcast, global_row_number, shared_path
 from docdigest.plans.context import corpus_model
 from docdigest.sources.tables import read_table
 
-LINE_KEYS = ["file_path", "line_no"]
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_lines")
@@ -73,10 +73,11 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model from ``load_or_train`` with no saved path: trained on the corpus."""
+    """The model trained on the corpus, saved, and loaded again from its folder."""
     from docdigest.sources.models import load_or_train
 
-    model = load_or_train(spark, corpus=_lines(spark, data_dir), forms=_forms(spark, data_dir))
+    model = load_or_train(spark, corpus=_lines(spark, data_dir), forms=_forms(spark, data_dir),
+                          models_dir=shared_path(spark, "models"))
     return model.terms
 
 
@@ -95,14 +96,14 @@ def train_idf_model_per_corpus(spark: SparkSession, data_dir: str,
     lines = _lines(spark, data_dir)
     units = prepare_corpus_rows(lines, carry=["corpus"])
     dictionary, rows = prepare_dictionary(_forms(spark, data_dir))
-    tokens = P.prepared_tokens(units, ["doc_id", "corpus"], "text")
+    tokens = P.prepared_tokens(units, [*LINE_KEYS, "corpus"], "text")
     tokens = P.lemmatize(tokens, dictionary, rows)
-    counts = tokens.groupBy("corpus", "doc_id", "lemma").agg(F.count(F.lit(1)).alias("tf"))
+    counts = tokens.groupBy(*LINE_KEYS, "corpus", "lemma").agg(F.count(F.lit(1)).alias("tf"))
     stats = counts.groupBy("corpus", "lemma").agg(
         F.sum("tf").cast("bigint").alias("term_count"), F.count(F.lit(1)).alias("doc_freq")
     )
     vocab = fit_vocabulary_per_group(stats, "corpus", vocab_size)
-    m = units.groupBy("corpus").agg(F.count(F.lit(1)).alias("m"))
+    m = training_line_keys(lines, ["corpus"]).groupBy("corpus").agg(F.count(F.lit(1)).alias("m"))
     return vocab.join(bounded_broadcast(m, None), "corpus").select(
         "corpus", "lemma", "vocab_id", "term_count", "doc_freq",
         F.log((F.col("m") + 1).cast("double") / (F.col("doc_freq") + 1).cast("double")).alias("idf"),
@@ -113,15 +114,10 @@ def fit_vocabulary_per_group(stats: DataFrame, group: str, vocab_size: int) -> D
     """Per ``group``, keep the ``vocab_size`` lemmas of highest term count.
 
     The numbering is global over ``(group, -term_count, lemma)``; each group's
-    first number is subtracted, found from a per-group count.
+    first number is subtracted.
     """
     numbered = global_row_number(stats, [F.asc(group), F.desc("term_count"), F.asc("lemma")], out="_rn")
-    sizes = stats.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select(
-        group,
-        F.coalesce(F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_start"),
-    )
+    starts = numbered.groupBy(group).agg((F.min("_rn") - 1).alias("_start"))
     within = numbered.join(bounded_broadcast(starts, None), group).withColumn("vocab_id", F.col("_rn") - F.col("_start") - 1)
     return within.where(F.col("vocab_id") < vocab_size).drop("_rn", "_start")
 

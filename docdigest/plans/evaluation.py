@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docdigest.operators import evaluate as E
 from docdigest.operators.articles import distinct_revisions
 from docdigest.operators.scoring import DocumentScorer
+from docdigest.operators.util import materialize
 from docdigest.plans.context import corpus_model
 from docdigest.sources.tables import read_table
 
@@ -40,7 +41,8 @@ def consensus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judged(spark: SparkSession, data_dir: str):
     """Scorer over the judged revisions, their consensus and sentence counts."""
-    valid = _valid(spark, data_dir)
+    # A few numbers per pick, read three times below.
+    valid = materialize(_valid(spark, data_dir))
     judged_keys = valid.select(*REVISION).distinct()
     revisions = _revisions(spark, data_dir).join(judged_keys, REVISION, "left_semi")
     scorer = DocumentScorer(revisions.select(*REVISION, "body"), REVISION, corpus_model(spark, data_dir), text="body")
