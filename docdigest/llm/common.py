@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docdigest.operators.util import checkpoint_dir
+from docdigest.operators.util import shared_path
 
 # White space as the corpus rules define it: blank, tab, line feed, vertical
 # tab, form feed and carriage return.
@@ -22,17 +20,6 @@ BLANKS = " \t\n\x0b\x0c\r"
 HOT_SHARE = 0.001
 
 
-def shared_path(spark: SparkSession, name: str) -> str:
-    """A new path in the folder that all machines of the session share.
-
-    That is the session's checkpoint folder.  Where none is set (local runs),
-    a temporary folder is made and set.
-    """
-    if not checkpoint_dir(spark):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docdigest-checkpoint-"))
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
