@@ -1,13 +1,15 @@
 """Passages that repeat across documents, whole or nearly so.
 
-Documents are cut into overlapping paragraphs of 30 words.  Paragraphs start
-where the hash of three words is the smallest nearby, so a passage is cut alike
-wherever it stands, also in the middle of other text.  Any passage of 51 words
-or more holds at least one of them whole; shorter runs than 30 are never found.
-
-Equal paragraphs are folded into one.  MinHash bands bring similar ones
-together, their exact Jaccard similarity is tested, and linked paragraphs form
-clusters.  One document keeps the passages of a cluster; elsewhere they can go.
+Paragraphs are lines of any length.  Equal ones are folded into one.  MinHash
+bands bring similar ones together, the exact Jaccard similarity of whole
+paragraphs is tested, and linked paragraphs form clusters.
+
+A passage may also stand in the middle of other text.  For these, documents are
+cut into overlapping pieces of 30 words that are compared for equality.  Pieces
+start where the hash of three words is the smallest nearby, so a passage is cut
+alike wherever it stands, and any of 51 words or more holds at least one whole.
+
+One document keeps the passages of a cluster; elsewhere they can go.
 """
 
 from __future__ import annotations
@@ -20,136 +22,167 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docdigest.llm.common import arrow_column, stage
+from docdigest.llm import set_join
+from docdigest.llm.common import arrow_column, join_groups, stage
 from docdigest.llm.components import components
 from docdigest.llm.shingles import mixed, windows, word_hashes
 from docdigest.operators.util import bounded_broadcast
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARAGRAPH_WORDS = 30
-#: A paragraph starts at least once in so many words; this and its length make up the 51 words found for certain.
+PIECE_WORDS = 30
+#: A piece starts at least once in so many words; this and its length make up the 51 words found for certain.
 START_GAP = 19
 SHINGLE_WORDS = 5
 SIMILARITY = 80
 
-#: Two bands of two rows: similar paragraphs (0.8) meet with probability 0.87, those at 0.9 with 0.96.
-#: Longer passages hold several paragraphs, so far fewer passages are missed than paragraphs.
-BANDS, ROWS = 2, 2
+#: Five bands of two rows: similar paragraphs (0.8) meet with probability 0.994, those at 0.9 with 0.9997.
+BANDS, ROWS = 5, 2
 
+UNITS = "array<struct<start: int, n_words: int, whole: bigint, bands: array<bigint>>>"
 
-def paragraph_starts(words: np.ndarray) -> np.ndarray:
-    """Where paragraphs start: at the smallest of ``START_GAP`` neighbouring three-word hashes."""
-    if len(words) < PARAGRAPH_WORDS:
+
+def piece_starts(words: np.ndarray) -> np.ndarray:
+    """Where pieces start: at the smallest of ``START_GAP`` neighbouring three-word hashes."""
+    if len(words) < PIECE_WORDS:
         return np.zeros(0, np.int64)
     grams = windows(words, 3)
     near = np.lib.stride_tricks.sliding_window_view(grams, min(START_GAP, len(grams)))
     starts = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    return starts[starts <= len(words) - PARAGRAPH_WORDS]
+    return starts[starts <= len(words) - PIECE_WORDS]
+
 
+def paragraph_sizes(text: str) -> np.ndarray:
+    """The number of words of each line that has any."""
+    sizes = np.array([len(line.split()) for line in text.encode("utf-8", "replace").splitlines()], dtype=np.int64)
+    return sizes[sizes > 0]
 
-def paragraph_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row per paragraph: the hash of all its words, then one for each band."""
-    out = np.empty((len(starts), 1 + BANDS), dtype=np.uint64)
+
+def paragraph_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash of all words and their order for each paragraph."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    place = (np.arange(len(words)) - np.repeat(starts, sizes)).astype(np.uint64)
+    return mixed(np.add.reduceat(mixed(words + place * np.uint64(0x9E3779B97F4A7C15)), starts) + sizes.astype(np.uint64))
+
+
+def band_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of MinHash bands per paragraph; each has ``SHINGLE_WORDS`` words or more."""
+    out = np.empty((len(starts), BANDS), dtype=np.uint64)
     if not len(starts):
         return out
-    out[:, 0] = windows(words, PARAGRAPH_WORDS)[starts]
-    shingles = windows(words, SHINGLE_WORDS)
-    edges = np.stack((starts, starts + PARAGRAPH_WORDS - SHINGLE_WORDS + 1), axis=1).ravel()
-    padded = np.append(shingles, np.uint64(0))
+    edges = np.stack((starts, starts + sizes - SHINGLE_WORDS + 1), axis=1).ravel()
+    padded = np.append(windows(words, SHINGLE_WORDS), np.uint64(0))
     for band in range(BANDS):
         key = np.full(len(starts), band, dtype=np.uint64)
         for row in range(ROWS):
             seed = np.uint64((band * ROWS + row + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
             key = mixed(key + np.minimum.reduceat(mixed(padded ^ seed), edges)[::2])
-        out[:, 1 + band] = key
+        out[:, band] = key
     return out
 
 
-@arrow_column("array<struct<start: int, whole: bigint, bands: array<bigint>>>")
-def paragraph_column(texts: pa.Array) -> pa.Array:
-    starts, hashes = [], []
+@arrow_column(UNITS)
+def unit_column(texts: pa.Array) -> pa.Array:
+    """The paragraphs and pieces of each text.  Pieces, and paragraphs too short to be merely similar, have no bands."""
+    starts, sizes, wholes, bands, n_bands, n_units = [], [], [], [], [], [0]
     for t in texts:
-        words = word_hashes(t.as_py() or "")
-        starts.append(paragraph_starts(words))
-        hashes.append(paragraph_hashes(words, starts[-1]))
-    ends = pa.array(np.cumsum([0, *map(len, starts)], dtype=np.int32))
-    table = np.concatenate(hashes).view(np.int64) if hashes else np.zeros((0, 1 + BANDS), np.int64)
-    bands = pa.ListArray.from_arrays(pa.array(np.arange(0, len(table) * BANDS + 1, BANDS, dtype=np.int32)),
-                                     pa.array(table[:, 1:].ravel()))
-    rows = pa.StructArray.from_arrays([pa.array(np.concatenate(starts or [np.zeros(0)]).astype(np.int32)),
-                                       pa.array(np.ascontiguousarray(table[:, 0])), bands], names=["start", "whole", "bands"])
-    return pa.ListArray.from_arrays(ends, rows)
-
-
-@arrow_column("array<binary>")
-def shingles_at_column(texts: pa.Array, starts: pa.Array) -> pa.Array:
-    """The shingle sets of the paragraphs that start at the given words."""
+        text = t.as_py() or ""
+        words = word_hashes(text)
+        size = paragraph_sizes(text)
+        start = np.cumsum(size) - size
+        long = size >= SHINGLE_WORDS
+        pieces = piece_starts(words)
+        starts += [start, pieces]
+        sizes += [size, np.full(len(pieces), PIECE_WORDS)]
+        wholes += [paragraph_hashes(words, start, size), windows(words, PIECE_WORDS)[pieces]]
+        bands.append(band_hashes(words, start[long], size[long]).ravel())
+        n_bands += [long * BANDS, np.zeros(len(pieces), np.int64)]
+        n_units.append(len(start) + len(pieces))
+
+    def joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+        return np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
+
+    ends = pa.array(np.append(0, np.cumsum(joined(n_bands, np.int64))).astype(np.int32))
+    rows = pa.StructArray.from_arrays(
+        [pa.array(joined(starts, np.int32)), pa.array(joined(sizes, np.int32)), pa.array(joined(wholes, np.uint64).view(np.int64)),
+         pa.ListArray.from_arrays(ends, pa.array(joined(bands, np.uint64).view(np.int64)))],
+        names=["start", "n_words", "whole", "bands"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(n_units, dtype=np.int32)), rows)
+
+
+@arrow_column("array<struct<n_shingles: bigint, shingles: binary, bits: binary>>")
+def shingles_at_column(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """The shingle sets of the paragraphs at the given places, with their parity sketches."""
     out = []
-    for text, at in zip(texts, starts):
+    for text, at in zip(texts, places):
         shingles = windows(word_hashes(text.as_py() or ""), SHINGLE_WORDS)
-        out.append([np.unique(shingles[i:i + PARAGRAPH_WORDS - SHINGLE_WORDS + 1]).tobytes() for i in at.as_py()])
-    return pa.array(out, pa.list_(pa.binary()))
-
-
-@arrow_column("boolean")
-def similar_column(left: pa.Array, right: pa.Array) -> pa.Array:
-    out = []
-    for x, y in zip(left, right):
-        a, b = set(memoryview(x.as_py()).cast("Q")), set(memoryview(y.as_py()).cast("Q"))
-        out.append(100 * len(a & b) >= SIMILARITY * len(a | b))
-    return pa.array(out, pa.bool_())
+        sets = [np.unique(shingles[p["start"]:p["start"] + p["n_words"] - SHINGLE_WORDS + 1]) for p in at.as_py()]
+        out.append([{"n_shingles": len(s), "shingles": s.tobytes(), "bits": set_join.sketch_bits(s, SIMILARITY).tobytes()}
+                    for s in sets])
+    return pa.array(out, pa.list_(pa.struct([("n_shingles", pa.int64()), ("shingles", pa.binary()), ("bits", pa.binary())])))
 
 
 def _similar_paragraphs(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Links between different paragraphs: ``a`` and ``b`` are their hashes."""
-    bands = distinct.select("whole", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).filter("low < high")
-    # A band's members are compared with two of them, however many there are.
-    pairs = stage(bands.join(shared, "band").select(F.col("whole").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-                  .filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("whole")).unionByName(pairs.select(F.col("b").alias("whole"))).distinct()
-    places = stage(distinct.join(wanted, "whole", "left_semi").groupBy("id").agg(
-        F.collect_list(F.struct("start", "whole")).alias("places")), "places")  # no more than a document has paragraphs
-    sets = stage(texts.join(bounded_broadcast(places.withColumnRenamed("id", "place_id"), None), F.col("id") == F.col("place_id"))
-                 .withColumn("sets", shingles_at_column("text", F.transform("places", lambda p: p["start"])))
+    """The ``component`` of every paragraph (``id`` is its hash) that is linked to a different one.
+
+    Members of a band are compared with a few of them.
+    """
+    bands = distinct.select(F.col("whole").alias("id"), F.explode("bands").alias("part"))
+    shared = bands.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    members = stage(bands.join(shared.select("part"), "part"), "shared-bands")
+    wanted = members.select(F.col("id").alias("whole")).distinct()
+    places = stage(distinct.join(wanted, "whole", "left_semi").groupBy(F.col("id").alias("place_id")).agg(
+        F.collect_list(F.struct("start", "n_words", "whole")).alias("places")), "places")  # as many as a document has lines
+    sets = stage(texts.join(bounded_broadcast(places, None), F.col("id") == F.col("place_id"))
+                 .withColumn("sets", shingles_at_column("text", "places"))
                  .select(F.explode(F.arrays_zip("places", "sets")).alias("s"))
-                 .select("s.places.whole", F.col("s.sets").alias("shingles")), "paragraph-sets")
-    return (pairs.join(sets.withColumnsRenamed({"whole": "a", "shingles": "left"}), "a")
-            .join(sets.withColumnsRenamed({"whole": "b", "shingles": "right"}), "b")
-            .filter(similar_column("left", "right")).select("a", "b"))
+                 .select(F.col("s.places.whole").alias("id"), "s.sets.*"), "paragraph-sets")
+    left, right = (sets.select(F.col("id").alias(i), F.col("shingles").alias(side)) for i, side in (("a", "left"), ("b", "right")))
+    links = found = None
+    for turn in range(set_join.PIVOT_ROUNDS):
+        apart = set_join._labelled(members, found)
+        pairs = set_join._pairs_with_pivots(apart, turn)
+        new = stage(pairs.distinct().join(left, "a").join(right, "b")
+                    .filter(set_join._similar_column(SIMILARITY)("left", "right")).select("a", "b"), "links")
+        links = new if links is None else links.unionByName(new)
+        found = stage(components(links), "components")
+    return found
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The passages of every document that other documents have too.
 
-    Keys are whole numbers; rows with a null key, and null, empty or short
-    texts, have no passages.  Repeats within one document don't count.
+    Found are paragraphs of any length that are equal or similar to others,
+    and equal runs of 51 words or more (some of 30 or more) anywhere.  Keys are
+    whole numbers; rows with a null key, and null or empty texts, have no
+    passages.  Repeats within one document don't count.
     Returns one row per passage: ``key``, ``first_word`` (from 0) and
-    ``n_words``, ``cluster_id``, ``n_copies`` (paragraphs of that cluster in all
+    ``n_words``, ``cluster_id``, ``n_copies`` (members of that cluster in all
     documents), and ``kept``: whether this document is the one that keeps it, which is
-    the one with the smallest key.  A paragraph at the edge of a passage may
-    have another first document, so a part may be kept twice, but never lost.
+    the one with the smallest key.  A part at the edge of a passage may
+    have another first document, so it may be kept twice, but never lost.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).filter("id is not null")
-    paragraphs = stage(texts.select("id", F.explode(paragraph_column("text")).alias("p")).select("id", "p.*"), "paragraphs")
-    distinct = stage(paragraphs.groupBy("whole").agg(
-        F.min(F.struct("id", "start", "bands")).alias("first"), F.max("id").alias("last_id"),
-        F.count(F.lit(1)).alias("n")).select("whole", "first.*", "last_id", "n"), "distinct-paragraphs")
-    found = stage(components(stage(_similar_paragraphs(texts, distinct), "links")), "components")
-    clusters = distinct.join(found.withColumnRenamed("id", "whole"), "whole", "left").withColumn(
-        "cluster_id", F.coalesce("component", "whole"))
-    sizes = (clusters.filter("component is not null or id < last_id").groupBy("cluster_id")
+    units = stage(texts.select("id", F.explode(unit_column("text")).alias("p")).select("id", "p.*"), "units")
+    distinct = stage(units.groupBy("whole").agg(
+        F.min(F.struct("id", "start", "n_words", "bands")).alias("first"), F.max("id").alias("last_id"),
+        F.count(F.lit(1)).alias("n")).select("whole", "first.*", "last_id", "n"), "distinct-units")
+    found = _similar_paragraphs(texts, distinct)
+    clusters = distinct.drop("bands").join(found.withColumnRenamed("id", "whole"), "whole", "left").filter(
+        "component is not null or id < last_id").withColumn("cluster_id", F.coalesce("component", "whole"))
+    sizes = (clusters.groupBy("cluster_id")
              .agg(F.min("id").alias("keeper"), F.max("last_id").alias("last_id"), F.sum("n").alias("n_copies"))
              .filter("keeper < last_id").drop("last_id"))
-    repeated = stage(clusters.filter("component is not null or id < last_id").select("whole", "cluster_id").join(sizes, "cluster_id"), "clusters")
-    hits = paragraphs.select("id", "start", "whole").join(repeated, "whole").withColumn("kept", F.col("id") == F.col("keeper"))
-    # Paragraphs that overlap or touch are one passage.
-    in_text = Window.partitionBy("id", "kept").orderBy("start", "whole")
-    gap = F.col("start") > F.lag("start", 1, -PARAGRAPH_WORDS - 1).over(in_text) + PARAGRAPH_WORDS
+    repeated = stage(clusters.select("whole", "n", "cluster_id").join(sizes, "cluster_id"), "clusters")
+    hits = join_groups(units.select("id", "start", "n_words", "whole"), repeated, "whole", "n", units.count()).withColumn(
+        "kept", F.col("id") == F.col("keeper")).withColumn("end", F.col("start") + F.col("n_words"))
+    # Parts that overlap or touch are one passage.
+    in_text = Window.partitionBy("id", "kept").orderBy("start", "end", "whole")
+    gap = F.col("start") > F.coalesce(F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     return (hits.withColumn("gap", gap.cast("int")).withColumn("passage", F.sum("gap").over(in_text))
             .groupBy("id", "kept", "passage").agg(
-                F.min("start").alias("first_word"), (F.max("start") + PARAGRAPH_WORDS - F.min("start")).alias("n_words"),
+                F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words"),
                 F.min("cluster_id").alias("cluster_id"), F.max("n_copies").alias("n_copies"))
             .select(F.col("id").alias(key), "first_word", "n_words", "cluster_id", "n_copies", "kept"))
 

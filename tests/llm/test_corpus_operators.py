@@ -210,6 +210,15 @@ def test_repeated_passages_inside_other_text(spark):
     assert all(80 <= r["first_word"] and r["first_word"] + r["n_words"] <= 131 for r in rows)
 
 
+def test_repeated_passages_with_changed_words(spark):
+    rng = random.Random(8)
+    paragraph = prose(rng, 50)
+    changed = [*paragraph[:25], "changed", *paragraph[26:]]
+    texts = ["\n".join(" ".join(p) for p in (prose(rng, 40), middle, prose(rng, 40))) for middle in (paragraph, changed)]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["first_word"], r["n_words"], r["kept"]) for r in rows) == [(0, 40, 50, True), (1, 40, 50, False)]
+
+
 def test_license_texts(spark):
     rng = random.Random(7)
     around = " ".join(prose(rng, 70))
