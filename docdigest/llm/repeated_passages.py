@@ -126,7 +126,8 @@ def shingles_at_column(texts: pa.Array, places: pa.Array) -> pa.Array:
 def _similar_paragraphs(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``component`` of every paragraph (``id`` is its hash) that is linked to a different one.
 
-    Members of a band are compared with a few of them.
+    Members of a band are first compared with a few of them.  Those that are
+    still apart are then compared with all others, in blocks.
     """
     bands = distinct.select(F.col("whole").alias("id"), F.explode("bands").alias("part"))
     shared = bands.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
@@ -140,9 +141,10 @@ def _similar_paragraphs(texts: DataFrame, distinct: DataFrame) -> DataFrame:
                  .select(F.col("s.places.whole").alias("id"), "s.sets.*"), "paragraph-sets")
     left, right = (sets.select(F.col("id").alias(i), F.col("shingles").alias(side)) for i, side in (("a", "left"), ("b", "right")))
     links = found = None
-    for turn in range(set_join.PIVOT_ROUNDS):
+    for turn in range(set_join.PIVOT_ROUNDS + 1):
         apart = set_join._labelled(members, found)
-        pairs = set_join._pairs_with_pivots(apart, turn)
+        pairs = set_join._pairs_with_pivots(apart, turn) if turn < set_join.PIVOT_ROUNDS else set_join._pairs_in_blocks(
+            apart, sets.select("id", "n_shingles", "bits"), SIMILARITY)
         new = stage(pairs.distinct().join(left, "a").join(right, "b")
                     .filter(set_join._similar_column(SIMILARITY)("left", "right")).select("a", "b"), "links")
         links = new if links is None else links.unionByName(new)

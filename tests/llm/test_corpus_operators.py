@@ -219,6 +219,19 @@ def test_repeated_passages_with_changed_words(spark):
     assert sorted((r["doc_id"], r["first_word"], r["n_words"], r["kept"]) for r in rows) == [(0, 40, 50, True), (1, 40, 50, False)]
 
 
+def test_families_that_share_a_band_lose_no_link(spark, monkeypatch):
+    # Every paragraph gets the same bands, so only the comparison inside a band can tell the families apart.
+    monkeypatch.setattr(repeated_passages, "band_hashes", lambda words, starts, sizes: np.ones((len(starts), 5), np.uint64))
+    rng = random.Random(9)
+    texts = []
+    for _ in range(12):
+        family = prose(rng, 60)
+        texts += [" ".join([*family[:30], f"w{i}", *family[31:]]) for i in range(2)]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    whole = {r["doc_id"]: r for r in rows if r["n_words"] == 60}
+    assert {i for i, r in whole.items() if not r["kept"]} == set(range(1, 24, 2)) and len(whole) == 24
+
+
 def test_license_texts(spark):
     rng = random.Random(7)
     around = " ".join(prose(rng, 70))
