@@ -1,11 +1,12 @@
 """Main text of web pages by wrapper induction.
 
 The pages of a host come from one program, so most of their markup is alike.
-The outline of one page per host is aligned with those of all others by simple
-tree matching.  Nodes whose text stays the same are the host's template; slots
-whose text varies hold content.  What an ``article`` or ``main`` element holds
-is content in any case, and menus, adverts, notices, forms, comments and the
-like, which may vary too, are told by their element or class.
+The commonest outline of a host is aligned with those of all its pages by simple
+tree matching.  Texts that stay the same in a slot are the host's template; those
+that vary are content.  Menus, adverts, notices, forms, comments and the like,
+which may vary too, are told by their element or class.  Where a host has too few
+pages for a wrapper, or its pages are copies of one article, ``article`` and
+``main`` elements tell what is content.
 """
 
 from __future__ import annotations
@@ -24,14 +25,12 @@ from docdigest.llm.common import arrow_column, stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: A node belongs to the template if at least this share of a host's pages has the same text there ...
+#: A text belongs to the template if at least this share of the host's pages with that slot has it there ...
 CONSTANT_SHARE = 0.9
-#: ... and the host has this many different pages.
+#: ... and this many different pages do.
 MIN_PAGES = 3
 # Largest number of hosts whose wrappers are broadcast; each takes a few hundred bytes.
 MAX_BROADCAST_HOSTS = 20_000
-# Nodes of an outline; what follows them isn't aligned (and so never counts as template).
-OUTLINE_NODES = 200
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -44,6 +43,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset("article main".split())
+# Slots of an outline; what follows them isn't aligned (and so never counts as template).
+OUTLINE_NODES = 200
+
+# Articles inside these are teasers.  Forms aren't among them, since some sites wrap the whole page in one.
+FIRM_ASIDE = frozenset("nav header footer aside button select dialog menu".split())
 ASIDE = frozenset("nav header footer aside form button select dialog menu".split())
 #: Words in a class, id or role that mark an element as something other than the article.
 ASIDE_NAMES = frozenset(
@@ -90,44 +94,47 @@ def blocks(page: str) -> list[tuple[int, str, bool, str]]:
             names = [w for m in NAMES.finditer(token[4]) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())]
             _, _, aside, content = stack[-1]
             if element in CONTENT:
-                aside, content = aside and content, True
+                teaser = element == "article" and any(s[0] in FIRM_ASIDE for s in stack)
+                aside, content = aside and (content or teaser), True
             if content:  # the article's own headline
                 names = [w for w in names if w not in ("header", "masthead")]
             aside = (aside or (element in ASIDE and not (element == "header" and content))
                      or not ASIDE_NAMES.isdisjoint(names) and element not in ("body", "html") or bool(HIDDEN.search(token[4])))
-            stack.append((element, f"{element}.{names[0]}" if names else element, aside, content))
+            name = names[0].rstrip("0123456789") if names else ""
+            stack.append((element, f"{element}.{name}" if name else element, aside, content))
     if at < len(page) and not stack[-1][2]:
         text.append(html.unescape(page[at:]))
     close_block()
     return out
 
 
-def outline(found: list[tuple[int, str, bool, str]]) -> list[tuple[str, int]]:
-    """The blocks outside articles as a tree of paths: each path with a hash of its text.
+def outline(found: list[tuple[int, str, bool, str]]) -> dict[str, list[int]]:
+    """The slots of a page in order: each path with the hashes of its different texts.
 
-    Blocks that follow each other on the same path are one node, so that lists
-    and texts of different length can be aligned.
+    Repeated siblings share a slot, so the outline stays small however long the
+    page is, and lists and texts of different length can be aligned.
     """
-    nodes: list[tuple[str, int]] = []
-    for _, path, content, text in found:
-        if content:
-            continue
-        if nodes and nodes[-1][0] == path:
-            nodes[-1] = path, crc32(text.encode("utf-8", "replace"), nodes[-1][1])
-        else:
-            nodes.append((path, crc32(text.encode("utf-8", "replace"))))
-    return nodes[:OUTLINE_NODES]
+    slots: dict[str, dict[int, None]] = {}
+    for _, path, _, text in found:
+        slots.setdefault(path, {})[_text_hash(text)] = None
+    return {path: list(texts) for path, texts in list(slots.items())[:OUTLINE_NODES]}
 
 
-def _tree(nodes: list[tuple[str, int]]) -> list:
+def _text_hash(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
+
+
+def _tree(paths: list[str]) -> list:
     """Nested lists ``[label, number or None, children]`` from paths."""
     root: list = ["", None, []]
-    for number, (path, _) in enumerate(nodes):
+    for number, path in enumerate(paths):
         at = root
         for label in path.split("/"):
-            if not at[2] or at[2][-1][0] != label or at[2][-1][1] is not None:
-                at[2].append([label, None, []])
-            at = at[2][-1]
+            child = next((c for c in at[2] if c[0] == label), None)
+            if child is None:
+                child = [label, None, []]
+                at[2].append(child)
+            at = child
         at[1] = number
     return root
 
@@ -156,74 +163,73 @@ def match_trees(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
     return row[width][0] + 1, pairs
 
 
-def aligned(nodes: list[tuple[str, int]], reference: list[tuple[str, int]]) -> dict[int, int]:
-    """For each node that has a counterpart in ``reference``, the number of that node."""
-    if [p for p, _ in nodes] == [p for p, _ in reference]:
-        return {i: i for i in range(len(nodes))}
-    return dict(match_trees(_tree(nodes), _tree(reference))[1])
+def aligned(paths: list[str], reference: list[str]) -> dict[int, int]:
+    """For each slot that has a counterpart in ``reference``, the number of that slot."""
+    if paths == reference:
+        return {i: i for i in range(len(paths))}
+    depth = max((p.count("/") for p in (*paths, *reference)), default=0)
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * depth + 1000))
+    return dict(match_trees(_tree(paths), _tree(reference))[1])
 
 
-def main_text(page: str | None, reference: list[tuple[str, int]], template: dict[int, int]) -> str:
-    """The text of one page; ``template`` has the hashes of the reference's constant nodes."""
+def main_text(page: str | None, reference: list[str], template: set[tuple[int, int]]) -> str:
+    """The text of one page; ``template`` has the constant texts of the reference's slots, as hashes."""
     found = blocks(page or "")
-    if any(content for _, _, content, _ in found):
-        return "\n".join(text for _, _, content, text in found if content)
-    nodes = outline(found)
-    constant = {i for i, j in aligned(nodes, reference).items() if template.get(j) == nodes[i][1]} if template else set()
-    out, number, last = [], -1, None
-    for _, path, _, text in found:
-        number, last = number + (path != last), path
-        if number not in constant:
-            out.append(text)
-    return "\n".join(out)
+    inside = sum(len(text) for _, _, content, text in found if content)
+    if not template:
+        return "\n".join(text for _, _, content, text in found if content or not inside)
+    paths = list(dict.fromkeys(path for _, path, _, _ in found))
+    slots = {paths[i]: j for i, j in aligned(paths, reference).items()}
+    constant = [(slots.get(path), _text_hash(text)) in template for _, path, _, text in found]
+    # An article that is mostly the same on all pages is the content of copies, not template.
+    copied = 2 * sum(len(b[3]) for b, same in zip(found, constant) if same and b[2]) > inside
+    return "\n".join(b[3] for b, same in zip(found, constant) if not same or copied and b[2])
 
 
-NODES = "array<struct<path: string, text: bigint>>"
+NODES = "array<struct<path: string, texts: array<bigint>>>"
 
 
 @arrow_column(NODES)
 def outline_column(pages: pa.Array) -> pa.Array:
-    found = [[{"path": p, "text": t} for p, t in outline(blocks(x.as_py() or ""))] for x in pages]
-    return pa.array(found, pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64())])))
-
-
-def _pairs(nodes: pa.Scalar) -> list[tuple[str, int]]:
-    return [(n["path"], n["text"]) for n in nodes.as_py() or ()]
+    found = [[{"path": p, "texts": t} for p, t in outline(blocks(x.as_py() or "")).items()] for x in pages]
+    return pa.array(found, pa.list_(pa.struct([("path", pa.string()), ("texts", pa.list_(pa.int64()))])))
 
 
 @arrow_column("array<struct<node: int, text: bigint>>")
 def aligned_column(nodes: pa.Array, references: pa.Array) -> pa.Array:
+    """The texts in each slot of the reference, and a null for the slot itself."""
     out = []
     for x, y in zip(nodes, references):
-        own = _pairs(x)
-        out.append([{"node": j, "text": own[i][1]} for i, j in aligned(own, _pairs(y)).items()])
+        own = x.as_py()
+        out.append([{"node": j, "text": text} for i, j in aligned([n["path"] for n in own], y.as_py()).items()
+                    for text in (None, *own[i]["texts"])])
     return pa.array(out, pa.list_(pa.struct([("node", pa.int32()), ("text", pa.int64())])))
 
 
 @arrow_column("string")
 def main_text_column(pages: pa.Array, references: pa.Array, templates: pa.Array) -> pa.Array:
-    return pa.array([main_text(x.as_py(), _pairs(y), {n["node"]: n["text"] for n in z.as_py() or ()})
+    return pa.array([main_text(x.as_py(), y.as_py() or [], {(n["node"], n["text"]) for n in z.as_py() or ()})
                      for x, y, z in zip(pages, references, templates)], pa.string())
 
 
 def induce_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """One wrapper per host: a ``reference`` outline and its constant nodes as ``template``.
+    """One wrapper per host: the slots of a ``reference`` outline and their constant texts as ``template``.
 
     All pages of a host count, equal outlines once.  Hosts with fewer than
-    three different pages, and nodes whose text varies, have no template.
+    three different pages, and those whose texts all vary, have no wrapper.
     """
     outlines = stage(pages.select(host_of(url).alias("host"), outline_column(F.col(page)).alias("nodes"))
                      .filter("host is not null and size(nodes) > 0").distinct(), "outlines")
-    references = outlines.groupBy("host").agg(
-        F.count(F.lit(1)).alias("n_pages"), F.min(F.struct(F.xxhash64("nodes").alias("draw"), "nodes"))["nodes"].alias("reference")
-    ).filter(F.col("n_pages") >= MIN_PAGES)
-    references = stage(references, "references")
-    votes = (outlines.join(_small(references), "host")
-             .select("host", "n_pages", F.explode(aligned_column("nodes", "reference")).alias("v"))
-             .groupBy("host", "n_pages", "v.node", "v.text").agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("n") >= CONSTANT_SHARE * F.col("n_pages")))
-    # At most OUTLINE_NODES nodes for each host.
-    template = votes.groupBy("host").agg(F.collect_list(F.struct("node", "text")).alias("template"))
+    layouts = outlines.groupBy("host", F.col("nodes.path").alias("paths")).agg(F.count(F.lit(1)).alias("n"))
+    references = stage(layouts.groupBy("host").agg(
+        F.sum("n").alias("n_pages"), F.max(F.struct("n", "paths"))["paths"].alias("reference")
+    ).filter(F.col("n_pages") >= MIN_PAGES), "references")
+    votes = stage(outlines.join(_small(references), "host")
+                  .select("host", F.explode(aligned_column("nodes", "reference")).alias("v"))
+                  .groupBy("host", "v.node", "v.text").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_PAGES), "votes")
+    slots = votes.filter("text is null").select("host", "node", F.col("n").alias("n_slot"))
+    template = (votes.filter("text is not null").join(slots, ["host", "node"]).filter(F.col("n") >= CONSTANT_SHARE * F.col("n_slot"))
+                .groupBy("host").agg(F.collect_list(F.struct("node", "text")).alias("template")))  # no more than a page has blocks
     return stage(references.join(template, "host").select("host", "reference", "template"), "wrappers")
 
 

@@ -200,6 +200,16 @@ def test_main_text(spark):
     assert found == {i: f"Head {i}\nBody of page {i}" for i in range(5)} | {5: "A\nb < c\nd", 6: "", 7: ""}
 
 
+def test_main_text_where_articles_hold_notices_and_teasers(spark):
+    # Made-up pages: a notice inside main on every page, and a story outside the only article element.
+    pages = [f"<main><p>Story {i} of the day</p><div>Call the desk</div></main>" for i in range(4)]
+    pages += [f"<div><p>Long story {i}</p></div><aside><article class=card>Teaser {i}</article></aside>" for i in range(4)]
+    rows = [(i, f"http://{'ab'[i // 4]}.example/{i}", p) for i, p in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i} of the day" for i in range(4)} | {
+        i + 4: f"Long story {i}" for i in range(4)}
+
+
 def test_repeated_passages_inside_other_text(spark):
     rng = random.Random(6)
     passage = prose(rng, 51)
