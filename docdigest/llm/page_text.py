@@ -43,9 +43,6 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset("article main".split())
-# Slots of an outline; what follows them isn't aligned (and so never counts as template).
-OUTLINE_NODES = 200
-
 # Articles inside these are teasers.  Forms aren't among them, since some sites wrap the whole page in one.
 FIRM_ASIDE = frozenset("nav header footer aside button select dialog menu".split())
 ASIDE = frozenset("nav header footer aside form button select dialog menu".split())
@@ -117,7 +114,7 @@ def outline(found: list[tuple[int, str, bool, str]]) -> dict[str, list[int]]:
     slots: dict[str, dict[int, None]] = {}
     for _, path, _, text in found:
         slots.setdefault(path, {})[_text_hash(text)] = None
-    return {path: list(texts) for path, texts in list(slots.items())[:OUTLINE_NODES]}
+    return {path: list(texts) for path, texts in slots.items()}
 
 
 def _text_hash(text: str) -> int:

@@ -210,6 +210,16 @@ def test_main_text_where_articles_hold_notices_and_teasers(spark):
         i + 4: f"Long story {i}" for i in range(4)}
 
 
+def test_main_text_of_long_pages(spark):
+    # Made-up pages with more headings and paragraphs than most; a last block without a telling class is the same on all.
+    parts = [[f"{word} {i} {n}" for n in range(150 + 10 * i) for word in ("Head", "Body")] for i in range(4)]
+    pages = ["<body>" + "".join(f"<{'hp'[n % 2]}{'2' * (1 - n % 2)}>{x}</{'hp'[n % 2]}{'2' * (1 - n % 2)}>" for n, x in enumerate(p))
+             + "<div>Write to the desk</div>" for p in parts]
+    rows = [(i, f"http://h.example/{i}", p) for i, p in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: "\n".join(p) for i, p in enumerate(parts)}
+
+
 def test_repeated_passages_inside_other_text(spark):
     rng = random.Random(6)
     passage = prose(rng, 51)
