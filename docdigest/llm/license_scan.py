@@ -2,22 +2,25 @@
 
 Texts are read in overlapping windows of several lengths.  MinHash bands of a
 window retrieve the licence templates that may stand in it, and the exact share
-of the template's shingles found there decides.
+of the template's shingles found there decides, together with the words that
+tell versions apart.  Of templates that overlap, the most complete one counts.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docdigest.llm.common import worker_cached
-from docdigest.llm.license_texts import LICENSE_TEXTS
-from docdigest.llm.shingles import mixed, windows, word_hashes
+from docdigest.llm.license_texts import LICENSE_TEXTS, VERSION_WORDS
+from docdigest.llm.shingles import MEMO_WORDS, mixed, windows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,20 +31,39 @@ CONTAINMENT = 80
 #: template is retrieved with probability 1 - 0.75 ** 32 = 0.9999 or more.
 BANDS = 32
 
-#: Punctuation that differs between copies of a licence and is ignored.
-PUNCTUATION = str.maketrans("", "", ".,;:!?\"'()")
+#: Punctuation differs between copies of a licence and is ignored.
+SIGNS = re.compile(r"[\W_]+")
 
 
-def _shingles(text: str) -> np.ndarray:
-    return windows(word_hashes(text.translate(PUNCTUATION)), SHINGLE_WORDS)
+class PlainWordHashes(dict):
+    """64-bit hashes of the letters and digits of words, remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        plain = SIGNS.sub("", word.decode("utf-8", "replace"))
+        out = xxhash.xxh3_64_intdigest(plain.encode())
+        if len(word) <= 64:
+            self[word] = out
+        return out
+
+
+def plain_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words that have letters or digits, and where these stand among all words."""
+    words = text.encode("utf-8", "replace").lower().split()
+    known = worker_cached("plain word hashes", PlainWordHashes)
+    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
+    places = np.flatnonzero(hashes)
+    return hashes[places], places
 
 
 class TemplateIndex:
     """Licence templates by the MinHash bands of their shingles."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str], version_words: dict[str, tuple[str, ...]]):
         self.names = sorted(templates)
-        self.sets = [np.unique(_shingles(templates[n])) for n in self.names]
+        self.sets = [np.unique(windows(plain_words(templates[n])[0], SHINGLE_WORDS)) for n in self.names]
+        self.needed = [[plain_words(phrase)[0] for phrase in version_words.get(n, ())] for n in self.names]
         self.all = np.unique(np.concatenate(self.sets))
         self.seeds = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
         self.bands = [{} for _ in range(BANDS)]
@@ -51,7 +73,8 @@ class TemplateIndex:
 
     def scan(self, text: str) -> list[tuple[str, int, int, float]]:
         """Licences in a text: name, first word, words and the share of shingles found, in order of the text."""
-        shingles = _shingles(text)
+        words, in_text = plain_words(text)
+        shingles = windows(words, SHINGLE_WORDS)
         if not np.isin(shingles, self.all).any():
             return []
         candidates: set[tuple[int, int, int]] = set()
@@ -70,25 +93,31 @@ class TemplateIndex:
             if length >= longest:
                 break
             length *= 2
-        found: list[tuple[float, int, int, int]] = []
+        found: list[tuple[int, float, int, int, int]] = []
         for i, start, width in candidates:
             places = np.flatnonzero(np.isin(shingles[start:start + width], self.sets[i]))
-            share = len(np.unique(shingles[start:start + width][places])) / len(self.sets[i])
+            common = len(np.unique(shingles[start:start + width][places]))
+            share = common / len(self.sets[i])
             if 100 * share >= CONTAINMENT:
-                first = start + int(places[0])
-                found.append((-share, int(places[-1] - places[0]) + SHINGLE_WORDS, first, i))
+                first, end = start + int(places[0]), min(start + int(places[-1]) + SHINGLE_WORDS, len(words))
+                if all(windows(phrase, len(phrase))[0] in windows(words[first:end], len(phrase)) for phrase in self.needed[i]):
+                    found.append((-common, -share, end - first, first, i))
         out: list[tuple[str, int, int, float]] = []
-        # Windows overlap; of matches of one template that do, the most complete and then the shortest counts.
-        for share, n_words, first, i in sorted(found):
-            if not any(name == self.names[i] and first < at + n and at < first + n_words for name, at, n, _ in out):
-                out.append((self.names[i], first, n_words, -share))
+        taken: list[tuple[int, int]] = []
+        # Of matches that overlap, the one with most shingles, then the most complete and then the shortest counts.
+        for _, share, n_words, first, i in sorted(found):
+            if not any(first < end and start < first + n_words for start, end in taken):
+                taken.append((first, first + n_words))
+                at = int(in_text[first])
+                out.append((self.names[i], at, int(in_text[first + n_words - 1]) - at + 1, -share))
         return sorted(out, key=lambda r: (r[1], r[0]))
 
 
 def _scan_column(templates: dict[str, str]):
     @F.arrow_udf("array<struct<license: string, first_word: int, n_words: int, containment: double>>")
     def scan(texts: pa.Array) -> pa.Array:
-        index = worker_cached(("licence templates", tuple(sorted(templates.items()))), lambda: TemplateIndex(templates))
+        index = worker_cached(("licence templates", tuple(sorted(templates.items()))),
+                              lambda: TemplateIndex(templates, VERSION_WORDS))
         fields = [("license", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32()), ("containment", pa.float64())]
         return pa.array([[dict(zip(("license", "first_word", "n_words", "containment"), row)) for row in index.scan(t.as_py() or "")]
                          for t in texts], pa.list_(pa.struct(fields)))
@@ -100,8 +129,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = LICENSE_TEXTS, ke
                   text: str = "text") -> DataFrame:
     """Every licence text in every document.
 
-    ``templates`` maps names to texts of five words or more.  Case and common
-    punctuation are ignored.  Returns one row per match: ``key``, ``license``,
+    ``templates`` maps names to texts of five words or more.  Case,
+    punctuation is ignored.  Returns one row per match: ``key``, ``license``,
     ``first_word`` (from 0), ``n_words`` and ``containment``.  Null, empty and
     other texts without a licence give no row; repeated rows give theirs again.
     """

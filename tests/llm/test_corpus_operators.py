@@ -263,6 +263,13 @@ def test_license_texts(spark):
     assert all(r["containment"] >= 0.8 for r in rows)
 
 
+def test_licence_versions_are_told_apart(spark):
+    names = ["GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "MPL-2.0", "Unlicense"]
+    other = license_scan.LICENSE_TEXTS["GPL-3.0-or-later"].replace("version 3", "version 9")
+    rows = license_scan.scan_licenses(documents(spark, [*map(license_scan.LICENSE_TEXTS.get, names), other])).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in rows) == list(enumerate(names))
+
+
 def test_digests_are_those_of_zlib(spark, data_root):
     rows = token_store.store_documents(spark, f"{data_root}/sf0.001").orderBy("doc_id").collect()
     assert rows[0]["start"] == 0 and all(b["start"] == a["start"] + a["n_tokens"] for a, b in zip(rows, rows[1:]))
