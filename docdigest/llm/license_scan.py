@@ -31,18 +31,18 @@ CONTAINMENT = 80
 #: template is retrieved with probability 1 - 0.75 ** 32 = 0.9999 or more.
 BANDS = 32
 
-#: Punctuation differs between copies of a licence and is ignored.
+#: Punctuation and comment signs differ between copies of a licence and are ignored.
 SIGNS = re.compile(r"[\W_]+")
 
 
 class PlainWordHashes(dict):
-    """64-bit hashes of the letters and digits of words, remembered."""
+    """64-bit hashes of the letters and digits of words, remembered; 0 for words without any."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= MEMO_WORDS:
             self.clear()
         plain = SIGNS.sub("", word.decode("utf-8", "replace"))
-        out = xxhash.xxh3_64_intdigest(plain.encode())
+        out = xxhash.xxh3_64_intdigest(plain.encode()) if plain else 0
         if len(word) <= 64:
             self[word] = out
         return out
@@ -130,7 +130,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = LICENSE_TEXTS, ke
     """Every licence text in every document.
 
     ``templates`` maps names to texts of five words or more.  Case,
-    punctuation is ignored.  Returns one row per match: ``key``, ``license``,
+    punctuation and comment signs are ignored.  Returns one row per match: ``key``, ``license``,
     ``first_word`` (from 0), ``n_words`` and ``containment``.  Null, empty and
     other texts without a licence give no row; repeated rows give theirs again.
     """

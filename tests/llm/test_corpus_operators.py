@@ -270,6 +270,14 @@ def test_licence_versions_are_told_apart(spark):
     assert sorted((r["doc_id"], r["license"]) for r in rows) == list(enumerate(names))
 
 
+def test_licence_in_a_block_comment(spark):
+    words = license_scan.LICENSE_TEXTS["Apache-2.0"].split()
+    lines = [" * " + " ".join(words[i:i + 10]) for i in range(0, len(words), 10)]
+    rows = license_scan.scan_licenses(documents(spark, ["\n".join(["/*", *lines, " */"])])).collect()
+    assert [(r["license"], r["first_word"], r["n_words"], r["containment"]) for r in rows] == [
+        ("Apache-2.0", 2, len(words) + len(lines) - 1, 1.0)]
+
+
 def test_digests_are_those_of_zlib(spark, data_root):
     rows = token_store.store_documents(spark, f"{data_root}/sf0.001").orderBy("doc_id").collect()
     assert rows[0]["start"] == 0 and all(b["start"] == a["start"] + a["n_tokens"] for a, b in zip(rows, rows[1:]))
