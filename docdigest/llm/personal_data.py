@@ -31,11 +31,13 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")
 
-#: Long words with letters and digits, and pairs of capitalised words.
+#: Long words with letters and digits, and capitalised words that another one follows.
 CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+",
-    "name": r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++(?![\p{L}\p{N}])",
+    "name": r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++(?= \p{Lu}\p{Ll}++(?![\p{L}\p{N}]))",
 }
+#: What follows a match and belongs to the candidate.  It may be the start of the next one, so every pair of words is a candidate.
+FOLLOWING = {"name": r"^ \p{Lu}\p{Ll}++"}
 #: Characters in front of a candidate that count as its context.
 CONTEXT = 24
 
@@ -68,8 +70,11 @@ def _once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _found(text: Column, pattern: str, context: int = 0) -> Column:
-    """Leftmost matches that don't overlap: ``start`` and ``end`` in code points, ``span`` and the text ``before``."""
+def _found(text: Column, pattern: str, context: int = 0, following: str | None = None) -> Column:
+    """Leftmost matches that don't overlap: ``start`` and ``end`` in code points, ``span`` and the text ``before``.
+
+    Text after a match that has the form ``following`` is added to its span; such spans may overlap.
+    """
     def lengths(x: Column) -> Column:
         both = F.transform(F.arrays_zip(x["gaps"], x["spans"]),
                            lambda y: F.length(y["gaps"]) + F.coalesce(F.length(y["spans"]), F.lit(0)))
@@ -79,8 +84,13 @@ def _found(text: Column, pattern: str, context: int = 0) -> Column:
         def place(span: Column, i: Column) -> Column:
             gap = F.element_at(x["gaps"], i + 1)
             start = F.aggregate(F.slice(x["lengths"], 1, i), F.lit(0), lambda a, n: a + n) + F.length(gap)
+            before = gap
+            if following:
+                after = F.concat(F.get(x["gaps"], i + 1), F.coalesce(F.get(x["spans"], i + 1), F.lit("")))
+                span = F.concat(span, F.regexp_extract(after, following, 0))
+                before = F.concat(F.coalesce(F.concat(F.get(x["gaps"], i - 1), F.get(x["spans"], i - 1)), F.lit("")), gap)
             parts = [start.alias("start"), (start + F.length(span)).alias("end"), span.alias("span")]
-            return F.struct(*parts, F.right(gap, F.lit(context)).alias("before")) if context else F.struct(*parts)
+            return F.struct(*parts, F.right(before, F.lit(context)).alias("before")) if context else F.struct(*parts)
 
         return F.transform(x["spans"], place)
 
@@ -129,7 +139,8 @@ def _candidates(text: Column) -> Column:
                             F.array(*[F.concat(F.lit(f"{kind}|{n}|"), v) for n, v in features.items()]).alias("features"))
         return describe
 
-    return F.concat(*[F.transform(_found(text, pattern, CONTEXT), described(kind)) for kind, pattern in CANDIDATES.items()])
+    return F.concat(*[F.transform(_found(text, pattern, CONTEXT, FOLLOWING.get(kind)), described(kind))
+                      for kind, pattern in CANDIDATES.items()])
 
 
 def labeler_reliability(patterns: DataFrame, kind: str) -> tuple[float, list[float], list[float]]:
@@ -188,7 +199,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Returns one row per input row: ``key``, ``base`` with the spans of the
     four fixed kinds and ``found`` with those and the ones that the classifier
-    adds where they don't overlap.  Both are arrays of ``start``, ``rank`` and
+    adds where they don't overlap; of those that overlap each other, the likeliest counts.  Both are arrays of ``start``, ``rank`` and
     ``end`` in code points, in order; ranks count through :data:`KINDS`, then
     through :data:`CANDIDATES`.  A null or empty text has no spans.
     """
@@ -198,13 +209,19 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     ranks = F.create_map(*[F.lit(x) for i, kind in enumerate(CANDIDATES) for x in (kind, len(KINDS) + i)])
 
-    def accepted(c: Column) -> Column:
+    def scored(c: Column) -> Column:
         score = F.aggregate(c["features"], F.element_at(table, c["kind"]),
                             lambda a, f: a + F.coalesce(F.element_at(table, f), F.lit(0.0)))
-        return (score > 0) & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+        return F.struct((-score).alias("loss"), c["start"].alias("start"), F.element_at(ranks, c["kind"]).alias("rank"),
+                        c["end"].alias("end"))
 
-    more = F.transform(F.filter("free", accepted), lambda c: F.struct(
-        c["start"].alias("start"), F.element_at(ranks, c["kind"]).alias("rank"), c["end"].alias("end")))
+    def overlaps(spans: Column | str, c: Column) -> Column:
+        return F.exists(spans, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+
+    likely = F.filter(F.transform("free", scored), lambda c: (c["loss"] < 0) & ~overlaps("base", c))
+    none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+    more = F.aggregate(F.array_sort(likely), none, lambda chosen, c: F.when(overlaps(chosen, c), chosen).otherwise(
+        F.concat(chosen, F.array(F.struct(c["start"].alias("start"), c["rank"].alias("rank"), c["end"].alias("end"))))))
     return found.select(key, "base", F.array_sort(F.concat("base", more)).alias("found"))
 
 

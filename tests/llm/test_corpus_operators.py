@@ -189,6 +189,17 @@ def test_personal_data_spans(spark):
     assert all(not rows[i]["base"] for i in range(10)) and len(rows[10]["found"]) >= 2
 
 
+def test_names_after_other_capitalised_words(spark):
+    # Made up for the test: no real persons.
+    texts = [f"{first} John Smith{rest}" for first in ("By", "Yesterday", "Dr", "Contact Dr") for rest in (" came.", "", ", Paris")]
+    texts += [f"the {a} {b} was closed" for a in ("Old", "New", "Grand") for b in ("Bridge", "Market", "Station", "Harbour")] * 5
+    rows = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(documents(spark, texts))
+            .select("doc_id", personal_data.written(F.col("found")).alias("spans")).collect()}
+    for i, text in enumerate(texts):
+        at = text.find("John Smith")
+        assert rows[i] == (f"name:{at}:{at + 10}" if at >= 0 else "")
+
+
 def test_main_text(spark):
     # Made-up pages of one host without an article element: only the wrapper tells content from template.
     pages = [f"<body><div class=top>The Daily &amp; Site</div><div><h2>Head {i}</h2><p>Body\n of <b>page</b> {i}</div>"
