@@ -37,6 +37,9 @@ CLOSING_CHARACTERS = "\"')]"
 # Characters kept by token normalization; everything else is deleted.
 TOKEN_CHARACTERS = "A-Za-z0-9_"
 
+# The same for texts in any script: letters, marks, decimal digits and "_".
+UNICODE_TOKEN_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
+
 # Markers used while splitting.  Clean text never holds a tab or a newline,
 # so both are free to mark protected spaces and boundaries.
 _PROTECTED = "\t"
@@ -106,12 +109,12 @@ def token_array(sentence: Column | str) -> Column:
     return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, " "))
 
 
-def normalize_token(token: Column | str) -> Column:
-    """Delete every character except ASCII letters, digits and ``_``; lower-case."""
-    return F.lower(F.regexp_replace(_col(token), f"[^{TOKEN_CHARACTERS}]", ""))
+def normalize_token(token: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
+    """Delete every character outside the class ``characters`` (ASCII letters, digits, ``_``); lower-case."""
+    return F.lower(F.regexp_replace(_col(token), f"[^{characters}]", ""))
 
 
-def normalized_token_array(clean: Column | str) -> Column:
+def normalized_token_array(clean: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
     """Normalized tokens of clean text, positions kept, empty strings included.
 
     Deleting characters never creates or removes a space, so normalizing the
@@ -121,7 +124,7 @@ def normalized_token_array(clean: Column | str) -> Column:
     ``token_pos`` that per-token normalization would leave.  Empty text
     gives ``['']`` and null gives null; both yield no tokens.
     """
-    kept = F.lower(F.regexp_replace(_col(clean), f"[^{TOKEN_CHARACTERS} ]", ""))
+    kept = F.lower(F.regexp_replace(_col(clean), f"[^{characters} ]", ""))
     return F.split(kept, " ")
 
 

@@ -14,14 +14,16 @@ distributed global numbering (``global_row_number``), not a one-task sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docdigest.functions import text as T
 from docdigest.functions.stopwords import ENGLISH_STOP_WORDS
-from docdigest.operators.text import clean_dictionary, lemmatize, lookup_dictionary, prepared_tokens
+from docdigest.operators.text import (
+    clean_dictionary, explode_positions, lemmatize, lookup_dictionary, prepared_tokens,
+)
 from docdigest.operators.util import bounded_broadcast, global_row_number
 
 # Default vocabulary cap: the lemmas with the highest total count are kept.
@@ -38,6 +40,11 @@ class SummaryModel:
     ``terms`` has one row per vocabulary lemma.  ``dictionary`` is the clean
     ``(form, lemma, n_lemmas)`` table or None when every token is its own
     lemma.  ``dictionary_rows`` bounds the dictionary for broadcasting.
+    ``token_characters`` is the class of characters that tokens keep.
+
+    One model object can hold a model for each value of a column, such as a
+    language: ``group`` names that column of ``terms``, and
+    ``group_stop_words`` has the stop words of each value (``group, word``).
     """
 
     terms: DataFrame
@@ -47,6 +54,9 @@ class SummaryModel:
     stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS
     markup_patterns: tuple[str, ...] = ()
     unit: str = "line"
+    token_characters: str = T.TOKEN_CHARACTERS
+    group: str | None = None
+    group_stop_words: DataFrame | None = None
     extra: dict = field(default_factory=dict)
 
     def persisted(self) -> "SummaryModel":
@@ -58,15 +68,9 @@ class SummaryModel:
         from pyspark import StorageLevel
 
         level = StorageLevel.MEMORY_AND_DISK
-        copy = SummaryModel(
-            terms=self.terms.persist(level),
+        copy = replace(
+            self, terms=self.terms.persist(level), extra=dict(self.extra),
             dictionary=self.dictionary.persist(level) if self.dictionary is not None else None,
-            dictionary_rows=self.dictionary_rows,
-            vocab_size=self.vocab_size,
-            stop_words=self.stop_words,
-            markup_patterns=self.markup_patterns,
-            unit=self.unit,
-            extra=dict(self.extra),
         )
         copy.extra["lookup"] = copy._lookup_table().persist(level)
         return copy
@@ -78,28 +82,36 @@ class SummaryModel:
         each token is joined once.  A token that is a dictionary form takes
         that form's lemma; any other token is its own lemma.  The table has at
         most ``vocab_size`` plus dictionary rows, a proven bound, and is
-        broadcast when that bound is small enough.
+        broadcast when that bound is small enough.  A model of several groups
+        has its group column in front, and its rows are counted.
         """
         table = self.extra.get("lookup")
         if table is None:
             table = self._lookup_table()
-        bound = self.vocab_size + (self.dictionary_rows or 0)
+        bound = None if self.group else self.vocab_size + (self.dictionary_rows or 0)
         return bounded_broadcast(table, bound)
 
+    def lookup_keys(self) -> list[str]:
+        """The columns by which tokens are looked up."""
+        return [self.group, "token"] if self.group else ["token"]
+
     def _lookup_table(self) -> DataFrame:
-        terms = self.terms.select("lemma", "vocab_id", "idf")
+        group = [self.group] if self.group else []
+        terms = self.terms.select(*group, "lemma", "vocab_id", "idf")
         if self.dictionary is None:
             table = terms.withColumn("token", F.col("lemma"))
         else:
-            forms = lookup_dictionary(self.dictionary)
+            forms = lookup_dictionary(self.dictionary, self.token_characters)
             via_form = forms.join(terms, "lemma").select(
-                F.col("form").alias("token"), "lemma", "vocab_id", "idf"
+                *group, F.col("form").alias("token"), "lemma", "vocab_id", "idf"
             )
             as_is = terms.join(forms.select(F.col("form").alias("lemma")), "lemma", "left_anti").select(
-                F.col("lemma").alias("token"), "lemma", "vocab_id", "idf"
+                *group, F.col("lemma").alias("token"), "lemma", "vocab_id", "idf"
             )
             table = via_form.unionByName(as_is)
-        return table.select("token", "lemma", "vocab_id", "idf")
+        if self.group_stop_words is not None:
+            table = without_stop_words(table, self.group_stop_words, self.group)
+        return table.select(*group, "token", "lemma", "vocab_id", "idf")
 
     def settings(self) -> dict:
         """Preparation and training settings, as stored with a saved model."""
@@ -109,6 +121,8 @@ class SummaryModel:
             "markup_patterns": list(self.markup_patterns),
             "unit": self.unit,
             "has_dictionary": self.dictionary is not None,
+            "token_characters": self.token_characters,
+            "group": self.group,
         }
 
 
@@ -238,6 +252,62 @@ def train_on_corpus(lines: DataFrame, forms: DataFrame | None = None,
     raise ValueError(f"unit must be 'line' or 'file', got {unit!r}")
 
 
+def without_stop_words(tokens: DataFrame, stop_words: DataFrame, group: str) -> DataFrame:
+    """``tokens`` without those that equal a stop word of their ``group``, ignoring case.
+
+    ``stop_words`` has ``group`` and ``word``; a group without words loses none.
+    """
+    listed = stop_words.select(F.col(group).alias("_group"), F.lower("word").alias("_word")).distinct()
+    return tokens.join(bounded_broadcast(listed, None), (F.col(group) == F.col("_group")) & (F.col("token") == F.col("_word")),
+                       "left_anti")
+
+
+def fit_vocabulary_per_group(stats: DataFrame, group: str, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """Per ``group``, keep the ``vocab_size`` lemmas of highest term count.
+
+    The numbering is global over ``(group, -term_count, lemma)``; each group's
+    first number is subtracted.
+    """
+    numbered = global_row_number(stats, [F.asc(group), F.desc("term_count"), F.asc("lemma")], out="_rn")
+    starts = numbered.groupBy(group).agg((F.min("_rn") - 1).alias("_start"))
+    within = numbered.join(bounded_broadcast(starts, None), group).withColumn("vocab_id", F.col("_rn") - F.col("_start") - 1)
+    return within.where(F.col("vocab_id") < vocab_size).drop("_rn", "_start")
+
+
+def fit_terms_per_group(counts: DataFrame, n_units: DataFrame, group: str, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """One vocabulary with weights for each value of ``group``, all in one plan.
+
+    ``counts`` has one row per training unit and lemma with ``group`` and
+    ``tf``; ``n_units`` has ``group`` and its number of units ``m``.
+    """
+    stats = counts.groupBy(group, "lemma").agg(
+        F.sum("tf").cast("bigint").alias("term_count"), F.count(F.lit(1)).alias("doc_freq"))
+    vocab = fit_vocabulary_per_group(stats, group, vocab_size)
+    return vocab.join(bounded_broadcast(n_units, None), group).select(
+        group, "lemma", "vocab_id", "term_count", "doc_freq",
+        F.log((F.col("m") + 1).cast("double") / (F.col("doc_freq") + 1).cast("double")).alias("idf"))
+
+
+def train_model_per_group(docs: DataFrame, keys: Sequence[str], group: str, stop_words: DataFrame, text: str = "text",
+                          vocab_size: int = DEFAULT_VOCAB_SIZE,
+                          token_characters: str = T.UNICODE_TOKEN_CHARACTERS) -> SummaryModel:
+    """Train a model for every value of the column ``group``, such as a language, in one plan.
+
+    The training units are the lines of the documents, split at ``\\n``, without
+    empty ones.  ``docs`` has one row per value of ``keys``, among them
+    ``group``.  Every token is its own lemma.  ``stop_words`` has the stop words
+    of each group (``group, word``).
+    """
+    lines = explode_positions(docs, keys, F.split(text, "\n"), "line_pos", "text").where(F.length("text") > 0)
+    tokens = prepared_tokens(lines, [*keys, "line_pos"], stop_words=(), characters=token_characters)
+    counts = without_stop_words(tokens, stop_words, group).groupBy(*keys, "line_pos", F.col("token").alias("lemma")).agg(
+        F.count(F.lit(1)).alias("tf"))
+    n_lines = F.size(F.filter(F.split(text, "\n"), lambda line: F.length(line) > 0))
+    n_units = docs.groupBy(group).agg(F.sum(F.when(F.col(text).isNotNull(), n_lines).otherwise(0)).alias("m"))
+    return SummaryModel(terms=fit_terms_per_group(counts, n_units, group, vocab_size), vocab_size=vocab_size, stop_words=(),
+                        token_characters=token_characters, group=group, group_stop_words=stop_words)
+
+
 def model_terms(model: SummaryModel) -> DataFrame:
     """The vocabulary with ids and weights: ``lemma, vocab_id, idf``."""
     return model.terms.select("lemma", "vocab_id", "idf")

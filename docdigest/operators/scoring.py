@@ -67,7 +67,8 @@ class DocumentScorer:
     keys must equal the partitioning keys of ``docs`` for joins to stay
     shuffle-free, so columns that merely ride along (such as the revision of
     a latest article) go in ``carry``: they appear in ``documents`` and in
-    the per-document outputs.  Nothing runs until a table is used.
+    the per-document outputs.  A model of several groups needs its group
+    column among ``keys``.  Nothing runs until a table is used.
     """
 
     def __init__(self, docs: DataFrame, keys: Sequence[str], model: SummaryModel,
@@ -92,12 +93,14 @@ class DocumentScorer:
     @cached_property
     def known_tokens(self) -> DataFrame:
         """``keys, sentence_pos, lemma, vocab_id, idf``: one row per known token."""
-        stop = [w.lower() for w in self.model.stop_words]
+        model = self.model
+        stop = [w.lower() for w in model.stop_words]
         sentences = explode_positions(self.documents, self.keys, F.col("sentences"), "sentence_pos", "sentence")
         tokens = explode_positions(
-            sentences, [*self.keys, "sentence_pos"], T.normalized_token_array("sentence"), "_token_pos", "token"
+            sentences, [*self.keys, "sentence_pos"], T.normalized_token_array("sentence", model.token_characters),
+            "_token_pos", "token"
         ).where((F.col("token") != "") & ~F.col("token").isin(*stop)).drop("_token_pos")
-        return tokens.join(self.model.lookup(), "token").drop("token")
+        return tokens.join(model.lookup(), model.lookup_keys()).drop("token")
 
     # --------------------------------------------------------------- cells
     @cached_property

@@ -52,9 +52,9 @@ def tokenize(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
     return explode_positions(sentences, [*keys, "sentence_pos"], T.token_array("sentence"), "token_pos", "token")
 
 
-def normalize_tokens(tokens: DataFrame) -> DataFrame:
-    """Reduce each token to ``[a-z0-9_]`` and drop tokens left empty."""
-    return tokens.withColumn("token", T.normalize_token("token")).where(F.col("token") != "")
+def normalize_tokens(tokens: DataFrame, characters: str = T.TOKEN_CHARACTERS) -> DataFrame:
+    """Reduce each token to ``characters`` in lower case (``[a-z0-9_]``) and drop tokens left empty."""
+    return tokens.withColumn("token", T.normalize_token("token", characters)).where(F.col("token") != "")
 
 
 def remove_stop_words(tokens: DataFrame, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS) -> DataFrame:
@@ -74,16 +74,18 @@ def clean_dictionary(forms: DataFrame) -> DataFrame:
     )
 
 
-def lookup_dictionary(dictionary: DataFrame) -> DataFrame:
+def lookup_dictionary(dictionary: DataFrame, characters: str = T.TOKEN_CHARACTERS) -> DataFrame:
     """The part of a clean dictionary that normalized tokens can ever hit.
 
-    Normalized tokens match ``[a-z0-9_]+``, so other forms are dropped before
-    the dictionary is broadcast.
+    Forms that normalization would change are dropped before the dictionary
+    is broadcast.
     """
-    return dictionary.where(F.col("form").rlike("^[a-z0-9_]+$")).select("form", "lemma")
+    same = (F.col("form") != "") & (T.normalize_token("form", characters) == F.col("form"))
+    return dictionary.where(same).select("form", "lemma")
 
 
-def lemmatize(tokens: DataFrame, dictionary: DataFrame | None, dictionary_rows: int | None = None) -> DataFrame:
+def lemmatize(tokens: DataFrame, dictionary: DataFrame | None, dictionary_rows: int | None = None,
+              characters: str = T.TOKEN_CHARACTERS) -> DataFrame:
     """Add ``lemma``: the dictionary lemma of the token, or the token itself.
 
     ``dictionary`` must hold one row per form (see ``clean_dictionary``).  It
@@ -92,7 +94,7 @@ def lemmatize(tokens: DataFrame, dictionary: DataFrame | None, dictionary_rows:
     """
     if dictionary is None:
         return tokens.withColumn("lemma", F.col("token"))
-    d = lookup_dictionary(dictionary).withColumnRenamed("lemma", "_dict_lemma")
+    d = lookup_dictionary(dictionary, characters).withColumnRenamed("lemma", "_dict_lemma")
     d = bounded_broadcast(d, dictionary_rows)
     return (
         tokens.join(d, tokens["token"] == d["form"], "left")
@@ -103,7 +105,7 @@ def lemmatize(tokens: DataFrame, dictionary: DataFrame | None, dictionary_rows:
 
 def prepared_tokens(docs: DataFrame, keys: Sequence[str], text: str = "text",
                     stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS,
-                    extra_patterns: tuple[str, ...] = ()) -> DataFrame:
+                    extra_patterns: tuple[str, ...] = (), characters: str = T.TOKEN_CHARACTERS) -> DataFrame:
     """Content tokens of whole documents: ``keys, token_pos, token``.
 
     Sentence boundaries never change which tokens a text holds, so corpus
@@ -112,7 +114,7 @@ def prepared_tokens(docs: DataFrame, keys: Sequence[str], text: str = "text",
     """
     # Clean once in its own projection so the generator does not repeat it.
     clean = docs.select(*keys, T.strip_markup(text, extra_patterns).alias("_clean"))
-    tokens = explode_positions(clean, keys, T.normalized_token_array("_clean"), "token_pos", "token")
+    tokens = explode_positions(clean, keys, T.normalized_token_array("_clean", characters), "token_pos", "token")
     return tokens.where((F.col("token") != "") & ~F.col("token").isin(*[w.lower() for w in stop_words]))
 
 

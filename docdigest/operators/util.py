@@ -43,14 +43,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path in the folder that all machines of the session share.
 
-    That is the session's checkpoint folder.  Where none is set (local runs),
-    a temporary folder is made and set.
+    That is the session's checkpoint folder.  Where none is set, a local session
+    makes and sets a temporary one; on a cluster that is an error.
     """
     if not checkpoint_dir(spark):
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docdigest-checkpoint-"))
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def finished_folders(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of the folders in ``folder`` that hold the file ``marker``, in order; none if ``folder`` is missing."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path_of(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if fs.exists(path_of(s.getPath(), marker)))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for small results read many times.
 

@@ -15,15 +15,16 @@ from docdigest.operators import text as P
 from docdigest.operators.model import (
     DEFAULT_VOCAB_SIZE,
     LINE_KEYS,
-    fit_vocabulary,
+    fit_terms_per_group,
     prepare_corpus as prepare_corpus_rows,
     prepare_dictionary,
     train_on_corpus,
     training_line_keys,
     unit_lemma_counts,
 )
-from docdigest.operators.util import bounded_broadcast, global_row_number, shared_path
+from docdigest.operators.util import bounded_broadcast, shared_path
 from docdigest.plans.context import corpus_model
+from docdigest.sources.growing import GrowingModel
 from docdigest.sources.tables import read_table
 
 
@@ -99,27 +100,17 @@ def train_idf_model_per_corpus(spark: SparkSession, data_dir: str,
     tokens = P.prepared_tokens(units, [*LINE_KEYS, "corpus"], "text")
     tokens = P.lemmatize(tokens, dictionary, rows)
     counts = tokens.groupBy(*LINE_KEYS, "corpus", "lemma").agg(F.count(F.lit(1)).alias("tf"))
-    stats = counts.groupBy("corpus", "lemma").agg(
-        F.sum("tf").cast("bigint").alias("term_count"), F.count(F.lit(1)).alias("doc_freq")
-    )
-    vocab = fit_vocabulary_per_group(stats, "corpus", vocab_size)
     m = training_line_keys(lines, ["corpus"]).groupBy("corpus").agg(F.count(F.lit(1)).alias("m"))
-    return vocab.join(bounded_broadcast(m, None), "corpus").select(
-        "corpus", "lemma", "vocab_id", "term_count", "doc_freq",
-        F.log((F.col("m") + 1).cast("double") / (F.col("doc_freq") + 1).cast("double")).alias("idf"),
-    )
-
+    return fit_terms_per_group(counts, m, "corpus", vocab_size)
 
-def fit_vocabulary_per_group(stats: DataFrame, group: str, vocab_size: int) -> DataFrame:
-    """Per ``group``, keep the ``vocab_size`` lemmas of highest term count.
 
-    The numbering is global over ``(group, -term_count, lemma)``; each group's
-    first number is subtracted.
-    """
-    numbered = global_row_number(stats, [F.asc(group), F.desc("term_count"), F.asc("lemma")], out="_rn")
-    starts = numbered.groupBy(group).agg((F.min("_rn") - 1).alias("_start"))
-    within = numbered.join(bounded_broadcast(starts, None), group).withColumn("vocab_id", F.col("_rn") - F.col("_start") - 1)
-    return within.where(F.col("vocab_id") < vocab_size).drop("_rn", "_start")
+def extend_idf_model(spark: SparkSession, data_dir: str, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """A model that starts with the first corpus collection and takes in the others one by one."""
+    lines = _lines(spark, data_dir)
+    model = GrowingModel(spark, shared_path(spark, "growing-model"))
+    for row in lines.select("corpus").distinct().orderBy("corpus").toLocalIterator():
+        model.add(row["corpus"], lines.where(F.col("corpus") == row["corpus"]), _forms(spark, data_dir), vocab_size)
+    return model.load().terms
 
 
 def corpus_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Saving, loading and choosing a model: load a saved one or train a new one.
 
-A saved model is a folder with three Parquet tables: ``terms`` (the
-vocabulary and weights), ``dictionary`` (the clean form dictionary, when
-the model has one) and ``settings`` (one row of preparation settings as
-JSON).  Scoring with a reloaded model prepares text exactly as training did.
+A saved model is a folder with Parquet tables: ``terms`` (the vocabulary and
+weights), ``dictionary`` (the clean form dictionary, when the model has one),
+``stop_words`` (when groups of texts have their own) and ``settings`` (one row
+of preparation settings as JSON, written last).  Scoring with a reloaded model
+prepares text exactly as training did.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docdigest.functions.text import TOKEN_CHARACTERS
 from docdigest.operators.model import DEFAULT_VOCAB_SIZE, SummaryModel, train_on_corpus
 from docdigest.sources.files import read_corpus_files
 
@@ -32,6 +34,8 @@ def save_model(model: SummaryModel, models_dir: str | None, name: str | None = N
     model.terms.write.mode("overwrite").parquet(os.path.join(path, "terms"))
     if model.dictionary is not None:
         model.dictionary.write.mode("overwrite").parquet(os.path.join(path, "dictionary"))
+    if model.group_stop_words is not None:
+        model.group_stop_words.write.mode("overwrite").parquet(os.path.join(path, "stop_words"))
     settings = dict(model.settings(), dictionary_rows=model.dictionary_rows)
     spark = model.terms.sparkSession
     spark.createDataFrame([(json.dumps(settings),)], "settings string").write.mode("overwrite").parquet(
@@ -47,6 +51,7 @@ def load_model(spark: SparkSession, path: str) -> SummaryModel:
         raise ValueError(f"no settings found in saved model {path}")
     settings = json.loads(raw["settings"])
     dictionary = spark.read.parquet(os.path.join(path, "dictionary")) if settings["has_dictionary"] else None
+    group = settings.get("group")
     return SummaryModel(
         terms=spark.read.parquet(os.path.join(path, "terms")),
         dictionary=dictionary,
@@ -55,6 +60,9 @@ def load_model(spark: SparkSession, path: str) -> SummaryModel:
         stop_words=tuple(settings["stop_words"]),
         markup_patterns=tuple(settings["markup_patterns"]),
         unit=settings["unit"],
+        token_characters=settings.get("token_characters", TOKEN_CHARACTERS),
+        group=group,
+        group_stop_words=spark.read.parquet(os.path.join(path, "stop_words")) if group else None,
     )
 
 
