@@ -1,4 +1,4 @@
-"""Summarizing a folder of article text files, one summary per file."""
+"""Summarizing folders of text files, one summary per file."""
 
 from __future__ import annotations
 
@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docdigest.operators.model import SummaryModel
 from docdigest.operators.scoring import DocumentScorer
-from docdigest.sources.files import read_article_files
+from docdigest.sources.files import read_article_files, read_document_folder
 
 
-def summarize_files(spark: SparkSession, folder: str, model: SummaryModel) -> DataFrame:
-    """Read ``<folder>/<source>/*.txt`` and summarize each file as one document.
+def _summaries(files: DataFrame, model: SummaryModel) -> DataFrame:
+    # Files are hash-partitioned by name once, so scoring needs no further shuffle.
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return DocumentScorer(files.repartition(n, "file_name"), ["file_name"], model).summaries("own")
+
+
+def summarize_folder(spark: SparkSession, folder: str, model: SummaryModel) -> DataFrame:
+    """Summarize every ``.txt`` file of one flat folder, whatever its name or bytes hold.
 
-    Files are hash-partitioned by name once, so scoring needs no further
-    shuffle.  Columns: ``file_name, n_sentences, n_kept, summary``.
+    Columns: ``file_name, n_sentences, n_kept, summary``.
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = read_article_files(spark, folder).repartition(n, "file_name")
-    return DocumentScorer(docs, ["file_name"], model).summaries("own")
+    return _summaries(read_document_folder(spark, folder), model)
+
+
+def summarize_files(spark: SparkSession, folder: str, model: SummaryModel) -> DataFrame:
+    """Read ``<folder>/<source>/*.txt`` and summarize each file as one document."""
+    return _summaries(read_article_files(spark, folder), model)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
-from docdigest.sources.files import read_article_files, read_corpus_files
+from docdigest.sources.files import read_article_files, read_corpus_files, read_document_folder
 from docdigest.streaming.feed import ingest_feed
 from docdigest.streaming.upsert import SummaryTable
 
@@ -62,10 +61,24 @@ def test_flat_folder_names_and_invalid_bytes(spark, workdir):
         ("a b+c.txt", "caf\ufffd au lait"), ("empty.txt", ""), ("news/n.txt", "x y")}
     assert {(r["file_path"], r["line"]) for r in read_corpus_files(spark, workdir).collect()} == {
         ("a b+c.txt", "caf\ufffd"), ("a b+c.txt", "au lait")}
-    write(f"{workdir}/_hidden.txt", b"text")
-    for reader in (read_article_files, read_corpus_files):
-        with pytest.raises(ValueError, match="_hidden.txt"):
-            reader(spark, workdir)
+
+
+ODD_NAMES = ["_under.txt", ".dot.txt", "a b.txt", "p%20q.txt", "plus+#?.txt", "ünï.txt", "x{1}[2].txt"]
+
+
+def test_any_file_name_is_read(spark, workdir):
+    for name in ODD_NAMES:
+        write(f"{workdir}/{name}", f"{name}\r\nsecond\n".encode() + b"\xff\r")
+    write(f"{workdir}/_empty.txt", b"")
+    write(f"{workdir}/no.TXT", b"x")
+    write(f"{workdir}/sub/_in.txt", b"x")
+    flat = {(n, f"{n} second \ufffd") for n in ODD_NAMES} | {("_empty.txt", "")}
+    assert {tuple(r) for r in read_document_folder(spark, workdir).collect()} == flat
+    assert {tuple(r) for r in read_article_files(spark, workdir).collect()} == flat | {("sub/_in.txt", "x")}
+    lines = [(r["file_path"], r["line"]) for r in read_corpus_files(spark, workdir).collect()]
+    assert sorted(lines) == sorted([(n, line) for n in ODD_NAMES for line in (n, "second", "\ufffd")] + [("no.TXT", "x")])
+    os.makedirs(f"{workdir}/none")
+    assert read_document_folder(spark, f"{workdir}/none").count() == read_corpus_files(spark, f"{workdir}/none").count() == 0
 
 
 def test_ingest_resumes_without_repeats(spark, workdir):
