@@ -26,15 +26,18 @@ def latest_revisions(articles: DataFrame) -> DataFrame:
     higher one.  ``max_by`` keeps one candidate per article in each map task
     before the shuffle.  The grouping key itself is returned (not a copy
     from the struct), so later steps see the data as partitioned by it.
+    Rows without an ``article_id`` belong to no article.  Leaving them out here
+    also lets branches that are joined by the key share one read of the feed.
     """
     cols = [c for c in ARTICLE_COLUMNS if c in articles.columns and c != "article_id"]
-    best = articles.groupBy("article_id").agg(F.max_by(F.struct(*cols), "revision").alias("_row"))
+    best = articles.where(F.col("article_id").isNotNull()).groupBy("article_id").agg(F.max_by(F.struct(*cols), "revision").alias("_row"))
     return best.select("article_id", *[F.col("_row")[c].alias(c) for c in cols])
 
 
 def distinct_revisions(articles: DataFrame) -> DataFrame:
-    """One row per ``(article_id, revision)``; repeated deliveries count once."""
-    return articles.dropDuplicates(["article_id", "revision"])
+    """One row per ``(article_id, revision)``; repeated deliveries count once.  Both are set in every row."""
+    known = F.col("article_id").isNotNull() & F.col("revision").isNotNull()
+    return articles.where(known).dropDuplicates(["article_id", "revision"])
 
 
 # Body classes, in the order of their codes.

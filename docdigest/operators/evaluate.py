@@ -30,11 +30,20 @@ def sentence_counts(revisions: DataFrame) -> DataFrame:
     return revisions.select(*REVISION, F.size(T.sentence_array(clean)).cast("bigint").alias("n_all"))
 
 
+def distinct_picks(picks: DataFrame) -> DataFrame:
+    """The picks that name a position, once each."""
+    return picks.where(F.col("sentence_pos").isNotNull()).select(*PICK_KEYS).dropDuplicates(PICK_KEYS)
+
+
 def valid_picks(picks: DataFrame, revisions: DataFrame) -> DataFrame:
     """Distinct picks naming a known revision and a position inside its sentences."""
-    distinct = picks.where(F.col("sentence_pos").isNotNull()).select(*PICK_KEYS).dropDuplicates(PICK_KEYS)
+    distinct = distinct_picks(picks)
     # Only revisions that somebody judged are split into sentences.
-    counts = sentence_counts(revisions.join(distinct.select(*REVISION), REVISION, "left_semi"))
+    return picks_within(distinct, sentence_counts(revisions.join(distinct.select(*REVISION), REVISION, "left_semi")))
+
+
+def picks_within(distinct: DataFrame, counts: DataFrame) -> DataFrame:
+    """The picks whose position lies inside the ``n_all`` sentences of their revision."""
     joined = distinct.join(counts, REVISION)
     return joined.where((F.col("sentence_pos") >= 0) & (F.col("sentence_pos") < F.col("n_all"))).select(*PICK_KEYS)
 

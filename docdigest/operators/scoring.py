@@ -68,23 +68,28 @@ class DocumentScorer:
     shuffle-free, so columns that merely ride along (such as the revision of
     a latest article) go in ``carry``: they appear in ``documents`` and in
     the per-document outputs.  A model of several groups needs its group
-    column among ``keys``.  Nothing runs until a table is used.
+    column among ``keys``.  Texts that are split already come as arrays in the
+    column ``sentences`` instead.  Nothing runs until a table is used.
     """
 
     def __init__(self, docs: DataFrame, keys: Sequence[str], model: SummaryModel,
                  text: str = "text", reduction_ratio: float = DEFAULT_REDUCTION_RATIO,
-                 carry: Sequence[str] = ()):
+                 carry: Sequence[str] = (), sentences: str | None = None):
         self.keys = list(keys)
         self.carry = list(carry)
         self.model = model
         self.reduction_ratio = check_reduction_ratio(reduction_ratio)
         self._docs = docs
         self._text = text
+        self._sentences = sentences
 
     # ---------------------------------------------------------------- text
     @cached_property
     def documents(self) -> DataFrame:
         """``keys, clean, sentences``: cleaned text and its sentence array."""
+        if self._sentences:
+            split = F.col(self._sentences)
+            return self._docs.select(*self.keys, *self.carry, F.array_join(split, " ").alias("clean"), split.alias("sentences"))
         clean = T.strip_markup(self._text, self.model.markup_patterns)
         return self._docs.select(*self.keys, *self.carry, clean.alias("clean")).withColumn(
             "sentences", T.sentence_array("clean")
@@ -218,6 +223,14 @@ class DocumentScorer:
         scorable sentences instead.  Kept sentences are joined with ``\\n``
         in text order.  Documents with nothing scorable get ``0, 0, ''``.
         """
+        return self.sentence_texts(penalty, selection).select(
+            *self.keys, *self.carry, "n_sentences", "n_kept", F.array_join("kept_sentences", "\n").alias("summary"))
+
+    def sentence_texts(self, penalty: str = "own", selection: str | None = None) -> DataFrame:
+        """One row per input document with its ``sentences`` and, in text order, its ``kept_sentences``.
+
+        ``n_sentences`` counts the scorable ones, and ``n_kept`` those kept.
+        """
         kept = self.kept_sentences(penalty, selection)
         # The sentence text is taken from ``documents`` again, joined on the
         # document keys alone (co-partitioned, no shuffle).  Splitting the text
@@ -228,14 +241,12 @@ class DocumentScorer:
             F.array_sort(F.collect_list(F.when(F.col("kept"), F.col("sentence_pos")))).alias("positions"),
         )
         docs = self.documents.select(*self.keys, *self.carry, "sentences").join(per_doc, self.keys, "left")
-        text = F.array_join(
-            F.transform("positions", lambda p: F.get(F.col("sentences"), p.cast("int"))), "\n"
-        )
+        texts = F.transform("positions", lambda p: F.get(F.col("sentences"), p.cast("int")))
         return docs.select(
             *self.keys, *self.carry,
             F.coalesce("n", F.lit(0)).cast("bigint").alias("n_sentences"),
             F.coalesce("k", F.lit(0)).cast("bigint").alias("n_kept"),
-            F.coalesce(text, F.lit("")).alias("summary"),
+            "sentences", F.coalesce(texts, F.array().cast("array<string>")).alias("kept_sentences"),
         )
 
     def kept_sentences(self, penalty: str = "own", selection: str | None = None) -> DataFrame:

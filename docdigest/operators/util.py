@@ -53,6 +53,13 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once in the shared folder and read it back, for rows that several branches of a plan need."""
+    path = shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def finished_folders(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
     """Names of the folders in ``folder`` that hold the file ``marker``, in order; none if ``folder`` is missing."""
     path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from docdigest.operators import articles as A
 from docdigest.operators import lsa as L
 from docdigest.operators import text as P
+from docdigest.operators.churn import summary_stability
 from docdigest.operators.model import prepare_dictionary
+from docdigest.operators.scoring import DocumentScorer
 from docdigest.operators.util import bounded_broadcast
 from docdigest.plans.context import article_scorer, corpus_model, latest_articles, revision_scorer
 from docdigest.sources.results import results_dir, write_results
@@ -151,15 +153,12 @@ def rank_article_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best third of every current article's scorable sentences, in text order.
 
-    When the session sets ``spark.docdigest.resultsDir``, the summaries,
-    keywords and ranked sentences are also written there as tables (under
-    ``articles/``) and the summaries are returned from the written table.
+    Summaries, keywords and ranked sentences are written as tables, from one
+    scoring run, under ``articles/`` in the folder that the session sets as
+    ``spark.docdigest.resultsDir``, or else in a new folder in shared storage.
+    The summaries are returned from the written table.
     """
-    scorer = article_scorer(spark, data_dir)
-    out = results_dir(spark, "articles")
-    if out is None:
-        return scorer.summaries("own")
-    paths = write_results(scorer, out, "own")
+    paths = write_results(article_scorer(spark, data_dir), results_dir(spark, "articles"), "own")
     return spark.read.parquet(paths["summaries"])
 
 
@@ -188,6 +187,12 @@ def summarize_article_revisions(spark: SparkSession, data_dir: str) -> DataFrame
     return revision_scorer(spark, data_dir).summaries("own")
 
 
+def summary_stability_across_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many summary sentences of each revision of an edited article survive into the next one."""
+    revisions = A.distinct_revisions(read_table(spark, data_dir, "edited_articles")).select(*REVISION_KEYS, "body")
+    return summary_stability(DocumentScorer(revisions, REVISION_KEYS, corpus_model(spark, data_dir), text="body"))
+
+
 def penalty_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the documented and the coded length penalty disagree per article."""
     s = article_scorer(spark, data_dir).sentence_scores

@@ -33,6 +33,10 @@ def corpus_model(spark: SparkSession, data_dir: str, vocab_size: int = DEFAULT_V
     return model
 
 
+# What scoring needs of an article; other columns aren't read.
+BODY_COLUMNS = ["article_id", "revision", "body"]
+
+
 def latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current revision of every article, partitioned by ``article_id``."""
     return latest_revisions(read_table(spark, data_dir, "articles"))
@@ -42,7 +46,7 @@ def article_scorer(spark: SparkSession, data_dir: str, model: SummaryModel | Non
                    reduction_ratio: float = DEFAULT_REDUCTION_RATIO) -> DocumentScorer:
     """Scoring run over the latest revision of every article."""
     model = model or corpus_model(spark, data_dir)
-    latest = latest_articles(spark, data_dir).select("article_id", "revision", "body")
+    latest = latest_revisions(read_table(spark, data_dir, "articles").select(*BODY_COLUMNS))
     return DocumentScorer(latest, ["article_id"], model, text="body",
                           reduction_ratio=reduction_ratio, carry=["revision"])
 
@@ -51,8 +55,6 @@ def revision_scorer(spark: SparkSession, data_dir: str, model: SummaryModel | No
                     reduction_ratio: float = DEFAULT_REDUCTION_RATIO) -> DocumentScorer:
     """Scoring run over every distinct revision of every article."""
     model = model or corpus_model(spark, data_dir)
-    revisions = distinct_revisions(read_table(spark, data_dir, "articles")).select(
-        "article_id", "revision", "body"
-    )
+    revisions = distinct_revisions(read_table(spark, data_dir, "articles").select(*BODY_COLUMNS))
     return DocumentScorer(revisions, ["article_id", "revision"], model, text="body",
                           reduction_ratio=reduction_ratio)

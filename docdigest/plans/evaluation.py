@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docdigest.functions import text as T
 from docdigest.operators import evaluate as E
 from docdigest.operators.articles import distinct_revisions
 from docdigest.operators.scoring import DocumentScorer
-from docdigest.operators.util import materialize
+from docdigest.operators.tuning import compare_settings
+from docdigest.operators.util import materialize, written
 from docdigest.plans.context import corpus_model
 from docdigest.sources.tables import read_table
 
@@ -40,14 +42,20 @@ def consensus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str):
-    """Scorer over the judged revisions, their consensus and sentence counts."""
+    """Scorer over the judged revisions, their consensus and sentence counts.
+
+    Bodies are read and split once, those of revisions that somebody picked
+    from; all later steps use the stored sentences.
+    """
+    picks = E.distinct_picks(read_table(spark, data_dir, "summary_picks"))
+    named = _revisions(spark, data_dir).join(picks.select(*REVISION), REVISION, "left_semi")
+    split = written(named.select(*REVISION, T.sentence_array(T.strip_markup("body")).alias("sentences")), "judged-sentences")
     # A few numbers per pick, read three times below.
-    valid = materialize(_valid(spark, data_dir))
-    judged_keys = valid.select(*REVISION).distinct()
-    revisions = _revisions(spark, data_dir).join(judged_keys, REVISION, "left_semi")
-    scorer = DocumentScorer(revisions.select(*REVISION, "body"), REVISION, corpus_model(spark, data_dir), text="body")
-    counts = E.sentence_counts(revisions)
-    return scorer, E.consensus(valid), counts
+    valid = materialize(E.picks_within(picks, split.select(*REVISION, F.size("sentences").cast("bigint").alias("n_all"))))
+    judged = split.join(valid.select(*REVISION), REVISION, "left_semi")
+    docs = judged.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *REVISION)
+    scorer = DocumentScorer(docs, REVISION, corpus_model(spark, data_dir), sentences="sentences")
+    return scorer, E.consensus(valid), judged.select(*REVISION, F.size("sentences").cast("bigint").alias("n_all"))
 
 
 def _selections(scorer: DocumentScorer, methods) -> DataFrame:
@@ -79,6 +87,11 @@ def overlap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tune_summary_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine settings of cell value and length penalty, ranked by their overlap with the consensus."""
+    return compare_settings(*_judged(spark, data_dir))
+
+
 def holm_bonferroni(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holm-corrected p-values of the overlap tests, and which reject at 0.05."""
     tests = overlap_significance(spark, data_dir)

@@ -20,7 +20,8 @@ from docdigest.sources.tables import read_table
 
 def _partitioned(df: DataFrame, key: str) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key)
+    # Keys are always set.  Saying so lets joined branches share one read and shuffle of the texts.
+    return df.where(F.col(key).isNotNull()).repartition(n, key)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

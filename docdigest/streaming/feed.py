@@ -51,9 +51,12 @@ def ingest_feed(spark: SparkSession, source_dir: str, schema, table_dir: str, ch
 
 
 def freeze_model(model: SummaryModel, folder: str) -> SummaryModel:
-    """Save ``model`` under ``folder`` and read it back, so a stream scores with fixed weights."""
+    """Save ``model`` under ``folder`` and read it back, so a stream scores with fixed weights.
+
+    Its tables are kept for the many small batches that use them.
+    """
     path = save_model(model, folder, name="model")
-    return load_model(model.terms.sparkSession, path)
+    return load_model(model.terms.sparkSession, path).persisted()
 
 
 def summarize_feed(spark: SparkSession, source_dir: str, schema, model: SummaryModel, table: SummaryTable,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docdigest.sources.files import read_article_files, read_corpus_files, read_document_folder
 from docdigest.streaming.feed import ingest_feed
-from docdigest.streaming.upsert import SummaryTable
+from docdigest.streaming.upsert import SummaryTable, merge_backlog, merge_deliveries
 
 
 def write(path, data: bytes):
@@ -45,11 +45,13 @@ def test_summary_table_merge_rules(spark, workdir):
     table.merge(spark, summaries(spark, [(1, 2, 3, 1, "b"), (2, 1, 1, 0, "")]), "day-1")
     table.merge(spark, summaries(spark, [(1, 1, 5, 2, "late"), (3, 1, 2, 1, "c")]), "day-2")
     table.merge(spark, summaries(spark, [(2, 4, 4, 1, "d")]), "other-stream-0")
+    # An equal revision changes nothing, whatever it says.
+    table.merge(spark, summaries(spark, [(1, 2, 9, 9, "zz"), (2, 4, 9, 9, "a")]), "day-3")
     again = {r["article_id"]: tuple(r) for r in table.read(spark).collect()}
     table.merge(spark, summaries(spark, [(1, 1, 5, 2, "late"), (3, 1, 2, 1, "c")]), "day-2")
     rows = {r["article_id"]: tuple(r) for r in table.read(spark).collect()}
     assert rows == again == {1: (1, 2, 3, 1, "b"), 2: (2, 4, 4, 1, "d"), 3: (3, 1, 2, 1, "c")}
-    assert table.batches(spark) == ["day-1", "day-2", "other-stream-0"]
+    assert table.batches(spark) == ["day-1", "day-2", "other-stream-0", "day-3"]
     assert {r["article_id"]: tuple(r) for r in table.compact(spark, f"{workdir}/u").read(spark).collect()} == rows
 
 
@@ -110,11 +112,26 @@ def test_results_written_as_tables(spark, workdir):
     assert spark.read.parquet(paths["ranked_sentences"]).count() == 3
 
 
+def test_backlog_equals_daily_merges(spark, workdir):
+    from tests import example as X
+
+    rows = [(1, 2, X.DOCUMENT, "2026-01-03"), (1, 1, "Dog.", "2026-01-01"), (2, 1, "Cats chase.", "2026-01-01"),
+            (1, 1, "Dog.", "2026-01-04"), (2, 3, None, "2026-01-04"), (2, 2, "Mice. Cats.", "2026-01-04")]
+    articles = spark.createDataFrame(rows, "article_id long, revision int, body string, day string")
+    daily, backlog = SummaryTable(f"{workdir}/daily"), SummaryTable(f"{workdir}/backlog")
+    for day in sorted({r[3] for r in rows}):
+        merge_deliveries(spark, articles.where(F.col("day") == day), X.model(spark), daily, day)
+    merge_backlog(spark, articles, X.model(spark), backlog, F.col("day"))
+    assert backlog.batches(spark) == daily.batches(spark) == ["2026-01-01", "2026-01-03", "2026-01-04"]
+    result = {tuple(r) for r in daily.read(spark).collect()}
+    assert {tuple(r) for r in backlog.read(spark).collect()} == result and {r[:2] for r in result} == {(1, 2), (2, 3)}
+
+
 def test_half_written_batch_is_ignored(spark, workdir):
     table = SummaryTable(f"{workdir}/t")
     table.merge(spark, summaries(spark, [(1, 1, 2, 1, "a")]), "1")
     # A batch folder left without its success marker, as after a crash mid-write.
-    write(f"{workdir}/t/batch=2/part-00000.parquet", b"not parquet")
+    write(f"{workdir}/t/merge=000000002-2/part-00000.parquet", b"not parquet")
     assert [tuple(r) for r in table.read(spark).collect()] == [(1, 1, 2, 1, "a")]
     table.merge(spark, summaries(spark, [(1, 3, 4, 2, "c")]), "2")
     assert [tuple(r) for r in table.read(spark).collect()] == [(1, 3, 4, 2, "c")]

@@ -10,6 +10,9 @@ from __future__ import annotations
 import pytest
 
 from docdigest.operators.scoring import DocumentScorer
+from docdigest.plans import shared
+from docdigest.plans.context import article_scorer, revision_scorer
+from docdigest.sources.results import write_results
 from tests import example as X
 
 
@@ -59,3 +62,24 @@ def test_scoring_chain_shape(scorer, output):
             partitioning = node.outputPartitioning().toString()
             assert partitioning.startswith("hashpartitioning(doc_id") and ", 4)" in partitioning, partitioning
             assert node.shuffleOrigin().toString() == "REPARTITION_BY_NUM"
+
+
+@pytest.mark.parametrize(("table", "summaries"), [
+    ("articles", lambda spark, data: article_scorer(spark, data).summaries()),
+    ("articles", lambda spark, data: revision_scorer(spark, data).summaries()),
+    ("pages", shared.summarize_pages),
+])
+def test_texts_are_read_once(spark, data_root, table, summaries):
+    df = summaries(spark, f"{data_root}/sf0.001")
+    df.collect()  # the plan that ran is final only now
+    final = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final.count(f"sf0.001/{table}.parquet") == final.count("ReusedExchange") == 1
+
+
+def test_results_come_from_one_scoring_run(spark, workdir, monkeypatch):
+    written = []
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.parquet", lambda writer, path: written.append(writer._df))
+    docs = X.documents(spark, [X.DOCUMENT, "Dogs sing. Cats chase mice!", None])
+    write_results(DocumentScorer(docs, ["doc_id"], X.model(spark)), workdir)
+    plans = [df._jdf.queryExecution().withCachedData().toString() for df in written]
+    assert len(plans) == 3 and all("InMemoryRelation" in p for p in plans)
