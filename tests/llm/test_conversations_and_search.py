@@ -117,8 +117,10 @@ def test_repaired_conversations(spark):
 
 
 def ranked_by_counting(docs, queries, k):
-    split = lambda t: [w.lower() if w.isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), w)
-                       for w in re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", t or "")]
+    def split(text):
+        return [re.sub("[A-Z]", lambda m: m[0].lower(), w)
+                for w in re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text or "")]
+
     held = {i: Counter(split(t)) for i, t in docs}
     n, total = sum(bool(c) for c in held.values()), sum(c.total() for c in held.values())
     df = Counter(w for c in held.values() for w in c)
