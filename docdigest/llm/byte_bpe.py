@@ -30,8 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: The split pattern that belongs to the rank files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pairs of neighbours that a worker remembers.
-MEMO_PAIRS = 1_000_000
+# Pairs of neighbours that a worker remembers, each as one number.
+MEMO_PAIRS = 500_000
 
 
 class BytePairCodec:
@@ -50,9 +50,9 @@ class BytePairCodec:
             self.automaton.add_word(token.decode("latin-1"), (len(token), i))
             self.shorter[i] = next((made[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in made), None)
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = ChunkMemo(self._encode_piece)
-        self.memo = ChunkMemo(lambda chunk: b"".join(map(self.pieces.__getitem__, self.split(chunk))))
+        self.pairs: dict[int, bool] = {}
+        # Chunks and their pieces share one memory: a piece that stands alone is encoded alike.
+        self.memo = ChunkMemo(self._encode_chunk)
 
     def merge(self, text: bytes) -> list[int]:
         """Merge a short text step by step, lowest rank first: what "compatible" is defined by."""
@@ -68,16 +68,20 @@ class BytePairCodec:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoded piece."""
-        known = self.pairs.get((left, right))
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) >= MEMO_PAIRS:
                 self.pairs.clear()
             known = self.merge(self.vocabulary[left] + self.vocabulary[right]) == [left, right]
-            self.pairs[left, right] = known
+            self.pairs[pair] = known
         return known
 
-    def _encode_piece(self, piece: str) -> bytes:
-        text = piece.encode("utf-8")
+    def _encode_chunk(self, chunk: str) -> bytes:
+        pieces = self.split(chunk)
+        if len(pieces) != 1:
+            return b"".join(map(self.memo.__getitem__, pieces))
+        text = chunk.encode("utf-8")
         whole = self.ranks.get(text)
         return np.array([whole] if whole is not None else self.backtrack(text), dtype="<u4").tobytes()
 

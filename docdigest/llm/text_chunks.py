@@ -17,8 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Unicode's white space, which ``\s`` means in the split patterns.
 SPACE = "\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: A blank inside a run of white space, where the text must not be cut.
-INNER_BLANK = re.compile(f"[{SPACE}] (?:[{SPACE}]|\\Z)")
+#: A blank or line feed inside a run of white space, where the text must not be cut.
+INNER_BLANK = re.compile(f"[{SPACE}][ \n](?:[{SPACE}]|\\Z)")
 
 # Chunks after which a worker starts to forget those not seen lately, and the
 # longest chunk worth remembering.
@@ -27,10 +27,10 @@ MEMO_LENGTH = 48
 
 
 def chunks(text: str) -> list[str]:
-    """``text`` cut in front of its blanks, or in front of its runs of white space."""
+    """``text`` cut in front of its blanks and line feeds, or in front of its runs of white space."""
     if "\0" in text or INNER_BLANK.search(text):
         return CHUNK.findall(text)
-    return text.replace(" ", "\0 ").split("\0")
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 class ChunkMemo(dict):
@@ -54,10 +54,14 @@ class ChunkMemo(dict):
     def keep(self, chunk: str, out: bytes) -> None:
         """Remember an encoded chunk, unless it is long."""
         if len(chunk) <= MEMO_LENGTH:
-            if len(self) >= MEMO_CHUNKS:
-                self.old = dict(self)
-                self.clear()
-            self[chunk] = out
+            self.keep_all({chunk: out})
+
+    def keep_all(self, encoded: dict[str, bytes]) -> None:
+        """Remember several chunks, none of them long."""
+        if len(self) >= MEMO_CHUNKS:
+            self.old = dict(self)
+            self.clear()
+        self.update(encoded)
 
     def encoded(self, text: str) -> bytes:
         """All chunks of ``text``, encoded and joined."""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from docdigest.llm.common import shared_path, stage, tokenizer_file, worker_cached
 from docdigest.llm.shingles import mixed
-from docdigest.llm.text_chunks import ChunkMemo, chunks
+from docdigest.llm.text_chunks import MEMO_LENGTH, ChunkMemo, chunks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -103,35 +103,33 @@ class TextEncoder:
         self.line_feed = int(self._ids("\n")[0])
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
+        # This call leaves out the offsets of the tokens, which nobody needs here.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.dtype)
 
-    def _encode_words(self, found: set[str]) -> dict[str, bytes]:
-        """The ids of those chunks that are a blank and a word, encoded in one call.
+    def _learn(self, found: list[str]) -> None:
+        """Encode those chunks that are a blank or a line feed and a word in one call, and remember them.
 
         They are parted by line feeds, which the tokenizer never joins with
         the blank and the word after them.
         """
-        words = [c for c in found if c[:1] == " " and c not in self.memo.old and c.split() == [c[1:]]]
+        old = self.memo.old
+        words = [c for c in found if c[:1] in (" ", "\n") and len(c) <= MEMO_LENGTH and c not in old and c.split() == [c[1:]]]
         if not words:
-            return {}
-        ids = self._ids("\n".join(words))
+            return
+        ids = self._ids("\n".join([c.removeprefix("\n") for c in words]))
         ends = np.flatnonzero(ids == self.line_feed) * ids.itemsize
         raw = ids.tobytes()
-        out = {word: raw[a:b] for word, a, b in zip(
-            words, [0, *(ends + ids.itemsize).tolist()], [*ends.tolist(), len(raw)], strict=True)}
-        for word, encoded in out.items():
-            self.memo.keep(word, encoded)
-        return out
+        starts = [0, *(ends + ids.itemsize).tolist()]
+        feed = np.array([self.line_feed], self.dtype).tobytes()
+        self.memo.keep_all({word: feed + raw[a:b] if word[0] == "\n" else raw[a:b]
+                            for word, a, b in zip(words, starts, [*ends.tolist(), len(raw)], strict=True)})
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian numbers."""
         parts = chunks(text)
-        ids = list(map(self.memo.get, parts))
-        gaps = [i for i, known in enumerate(ids) if known is None]
-        new = self._encode_words({parts[i] for i in gaps})
-        for i in gaps:
-            ids[i] = new.get(parts[i]) or self.memo[parts[i]]
-        return b"".join(ids)
+        known = self.memo
+        self._learn([c for c in set(parts) if c not in known])
+        return b"".join(map(self.memo.__getitem__, parts))
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str) -> Iterator[pa.RecordBatch]:
