@@ -130,8 +130,7 @@ def _similar_paragraphs(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     still apart are then compared with all others, in blocks.
     """
     bands = distinct.select(F.col("whole").alias("id"), F.explode("bands").alias("part"))
-    shared = bands.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    members = stage(bands.join(shared.select("part"), "part"), "shared-bands")
+    members = stage(set_join.shared_parts(bands), "shared-bands")
     wanted = members.select(F.col("id").alias("whole")).distinct()
     places = stage(distinct.join(wanted, "whole", "left_semi").groupBy(F.col("id").alias("place_id")).agg(
         F.collect_list(F.struct("start", "n_words", "whole")).alias("places")), "places")  # as many as a document has lines
@@ -143,10 +142,12 @@ def _similar_paragraphs(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     links = found = None
     for turn in range(set_join.PIVOT_ROUNDS + 1):
         apart = set_join._labelled(members, found)
-        pairs = set_join._pairs_with_pivots(apart, turn) if turn < set_join.PIVOT_ROUNDS else set_join._pairs_in_blocks(
-            apart, sets.select("id", "n_shingles", "bits"), SIMILARITY)
-        new = stage(pairs.distinct().join(left, "a").join(right, "b")
-                    .filter(set_join._similar_column(SIMILARITY)("left", "right")).select("a", "b"), "links")
+        if turn < set_join.PIVOT_ROUNDS:
+            new = set_join._pairs_with_pivots(apart, turn).distinct().join(left, "a").join(right, "b").filter(
+                set_join._similar_column(SIMILARITY)("left", "right")).select("a", "b")
+        else:
+            new = set_join._pairs_in_blocks(apart, sets, SIMILARITY)
+        new = stage(new, "links")
         links = new if links is None else links.unionByName(new)
         found = stage(components(links), "components")
     return found

@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docdigest.llm.common import join_groups, numbered, stage
@@ -121,6 +121,40 @@ def close_pairs(left: list[dict], right: list[dict], percent: int) -> list[tuple
     return out
 
 
+def connecting_links(left: list[dict], right: list[dict], percent: int) -> list[tuple[int, int]]:
+    """Links between two blocks whose members carry their whole ``shingles``, without those that connect nothing new.
+
+    At most as many as there are components in the blocks.
+    """
+    members = {m["id"]: m for m in (*left, *right)}
+    sets = {}
+    joined = {m["component"]: m["component"] for m in members.values()}
+
+    def root(component: int) -> int:
+        while joined[component] != component:
+            joined[component] = component = joined[joined[component]]
+        return component
+
+    def shingles(i: int) -> np.ndarray:
+        if i not in sets:
+            sets[i] = np.frombuffer(members[i]["shingles"], np.uint64)
+        return sets[i]
+
+    out = []
+    for a, b in close_pairs(left, right, percent):
+        one, other = root(members[a]["component"]), root(members[b]["component"])
+        if one != other and similar_sets(shingles(a), shingles(b), percent):
+            joined[one] = other
+            out.append((a, b))
+    return out
+
+
+def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of shingles have ``percent`` per cent of all in common."""
+    both = len(a) + len(b) - len(np.union1d(a, b))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def _sketch_column(words: int, percent: int):
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
@@ -149,10 +183,10 @@ def _set_column(words: int):
     return shingles.asNondeterministic()
 
 
-def _close_column(percent: int):
+def _pairs_column(find, percent: int):
     @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
     def close(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = [[{"a": a, "b": b} for a, b in close_pairs(x.as_py(), y.as_py(), percent)] for x, y in zip(left, right)]
+        found = [[{"a": a, "b": b} for a, b in find(x.as_py(), y.as_py(), percent)] for x, y in zip(left, right)]
         return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     return close
@@ -161,12 +195,8 @@ def _close_column(percent: int):
 def _similar_column(percent: int):
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left, right):
-            a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(a) + len(b) - len(np.union1d(a, b))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
+        return pa.array([similar_sets(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                         for x, y in zip(left, right)], pa.bool_())
 
     return similar
 
@@ -182,6 +212,13 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
             .filter(_similar_column(percent)("left", "right")).select("a", "b"))
 
 
+def shared_parts(parts: DataFrame) -> DataFrame:
+    """The rows of ``parts`` (``id``, ``part``) whose part several ids have.  They are shuffled once."""
+    same = Window.partitionBy("part")
+    return parts.select("id", "part", (F.min("id").over(same) < F.max("id").over(same)).alias("shared")).filter(
+        "shared").drop("shared")
+
+
 def _labelled(members: DataFrame, found: DataFrame | None) -> DataFrame:
     """``members`` with the component of each id, which is the id itself where it has no link yet."""
     if found is None:
@@ -203,12 +240,15 @@ def _pairs_in_blocks(members: DataFrame, sketches: DataFrame, percent: int) -> D
     """Every pair of members of one group that may be similar and isn't connected.
 
     Members outside the group's largest component are compared with all, in
-    blocks whose size doesn't depend on the group's.
+    blocks whose size doesn't depend on the group's.  If ``sketches`` has whole
+    ``shingles``, the pairs are verified at once and only links that connect
+    something new are returned.
     """
     groups = (members.groupBy("part", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("part")
               .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component"))["component"].alias("main"),
                    F.count(F.lit(1)).alias("k")).filter("k > 1"))
-    member = F.struct("id", "component", "n_shingles", "bits")
+    whole = "shingles" in sketches.columns
+    member = F.struct("id", "component", "n_shingles", "bits", *["shingles"] * whole)
     blocks = stage(
         members.join(groups, "part").join(sketches, "id")
         .withColumn("inner", F.col("component") == F.col("main"))
@@ -216,7 +256,7 @@ def _pairs_in_blocks(members: DataFrame, sketches: DataFrame, percent: int) -> D
         .groupBy("part", "inner", "block").agg(F.collect_list(member).alias("members")), "blocks")
     left = blocks.filter("not inner").select("part", F.col("block").alias("left_block"), F.col("members").alias("left"))
     return (left.join(blocks.withColumnRenamed("members", "right"), "part").filter("inner or block >= left_block")
-            .select(F.explode(_close_column(percent)("left", "right")).alias("pair")).select("pair.*")
+            .select(F.explode(_pairs_column(connecting_links if whole else close_pairs, percent)("left", "right")).alias("pair")).select("pair.*")
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
 
 
@@ -243,8 +283,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
                                                              F.count(F.lit(1)).alias("n_equal")), "equal-sets")
     firsts = sketches.join(sets.select(F.col("first_id").alias("id")), "id", "left_semi")
     parts = firsts.select("id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    members = stage(parts.join(shared.select("part"), "part"), "shared-parts")
+    members = stage(shared_parts(parts), "shared-parts")
 
     links = found = None
     for turn in range(PIVOT_ROUNDS + 1):
