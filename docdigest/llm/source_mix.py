@@ -6,7 +6,8 @@ leaving out its documents that reach the target, the one that stays closest to
 ``rate = min(limit, exp(tilt * size))``.  The tilts solve a convex dual problem.
 Newton steps over all documents, pre-aggregated by source and size, find them.
 Rates are then rounded to whole copies so that each source's words stay close
-to its target.
+to its target.  Sources with few documents, which one rounding may miss widely,
+are rounded in many ways, and the closest one is taken.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ MAX_COPIES = 2
 RATE_UNIT = 1 << 20
 # Rounding starts that are tried for each source.
 STARTS = 32
+# A source of up to so many documents that misses its target by more than this
+# share of it is rounded again, in so many ways.
+FEW_DOCUMENTS = 1000
+NEAR = 0.001
+TRIES = 4096
 # Newton steps end when every source is this close to its target.
 TOLERANCE = 1e-6
 MAX_STEPS = 60
@@ -86,7 +92,10 @@ def entropy_tilts(sizes: DataFrame, targets: DataFrame, limit: int = MAX_COPIES)
             (F.least(F.log(share), F.lit(0.0)) * F.col("source_size") / F.col("docs") / F.col("least")).alias("low"),
             (F.lit(math.log(limit) + 1e-9) * F.col("source_size") / F.col("docs") / F.col("least")).alias("high")),
         "tilts")
-    exact = lambda x: F.sum(x.cast("decimal(38,9)")).cast("double")
+
+    def exact(x: Column) -> Column:
+        return F.sum(x.cast("decimal(38,9)")).cast("double")
+
     for _ in range(MAX_STEPS):
         words = F.col("n") * F.col("size") * _rate(F.col("size"), limit)
         slope = F.when(_rate(F.col("size"), limit) < limit, words * F.col("size") / F.col("scale")).otherwise(0.0)
@@ -110,6 +119,34 @@ def entropy_tilts(sizes: DataFrame, targets: DataFrame, limit: int = MAX_COPIES)
     return state.select("source", "source_size", "target", "scale", "full", "tilt")
 
 
+def _tried_copies(rate: Column, shuffled: Column, turn: Column, limit: int) -> Column:
+    """A document's rate rounded by chance, which depends on the document and the ``turn``; null without a turn.
+
+    Every other turn may go one copy further up or down, within the ``limit``.
+    """
+    chance = F.xxhash64(shuffled, turn)
+    near, far = F.pmod(chance, F.lit(RATE_UNIT)), F.pmod(chance, F.lit(2 * RATE_UNIT)) - RATE_UNIT // 2
+    copies = F.floor((rate + F.when(turn % 2 == 0, near).when(turn % 2 == 1, far)) / RATE_UNIT)
+    return F.when(turn.isNotNull(), F.when(rate == 0, 0).otherwise(F.greatest(F.lit(0), F.least(copies, F.lit(limit)))))
+
+
+def _closest_tries(rated: DataFrame, limit: int) -> DataFrame:
+    """For each small source that is off its target the best of many roundings, if it is closer: ``t`` and ``try``."""
+    off = rated.filter(F.col("miss") > NEAR * F.col("target"))
+    few = off.groupBy("source").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= FEW_DOCUMENTS).select(F.col("source").alias("t"))
+    docs = off.join(few, F.col("source").eqNullSafe(F.col("t")), "left_semi").groupBy("source").agg(
+        F.first("target").alias("target"), F.first("miss").alias("miss"),
+        F.collect_list(F.struct("size", "rate", "shuffled")).alias("docs"))
+
+    def missed(turn: Column) -> Column:
+        words = F.aggregate("docs", F.lit(0).cast("bigint"), lambda sum_, d: (
+            sum_ + d["size"] * _tried_copies(d["rate"], d["shuffled"], turn, limit)).cast("bigint"))
+        return F.struct(F.abs(words - F.col("target")).alias("miss"), turn.alias("try"))
+
+    best = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(TRIES)), missed))
+    return docs.select(F.col("source").alias("t"), best.alias("best"), "miss").filter("best.miss < miss").select("t", "best.try")
+
+
 def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
              weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, limit: int = MAX_COPIES,
              row: str | None = None) -> DataFrame:
@@ -140,9 +177,13 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     starts = [i * RATE_UNIT // STARTS for i in range(STARTS)]
     miss = total.groupBy("source").agg(*[
         F.abs(F.sum(F.col("size") * copies(s)) - F.first("target")).alias(f"miss{s}") for s in starts])
-    best = F.array_min(F.array(*[F.struct(F.col(f"miss{s}").alias("miss"), F.lit(s).alias("start")) for s in starts]))["start"]
-    chosen = stage(miss.select(F.col("source").alias("s"), best.alias("start")), "starts")
-    return total.join(chosen, F.col("source").eqNullSafe(F.col("s"))).withColumn("copies", copies(F.col("start"))).select(
+    best = F.array_min(F.array(*[F.struct(F.col(f"miss{s}").alias("miss"), F.lit(s).alias("start")) for s in starts]))
+    chosen = stage(miss.select(F.col("source").alias("s"), best["start"].alias("start"), best["miss"].alias("miss")), "starts")
+    started = total.join(chosen, F.col("source").eqNullSafe(F.col("s")))
+    tries = stage(_closest_tries(started, limit), "tries")
+    rounded = started.join(tries, F.col("source").eqNullSafe(F.col("t")), "left").withColumn(
+        "copies", F.coalesce(_tried_copies(F.col("rate"), F.col("shuffled"), F.col("try"), limit), copies(F.col("start"))))
+    return rounded.select(
         F.col("row_key").alias(key), "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"), F.col("copies").cast("int").alias("copies"),
         *([F.col("row_no").alias(row)] if row else []))

@@ -50,6 +50,28 @@ def test_exact_copies_against_an_index_that_grows(spark):
     assert exact_dedup.deduplicate(repeated, index).columns == repeated.columns
     empty = documents(spark, ["x"]).limit(0)
     assert index.add(empty).count() == 0
+    # A job that runs again before its result was saved gets the same rows.
+    batch = documents(spark, ["one", "fresh", "fresh "]).withColumn("doc_id", F.col("doc_id") + 200)
+    runs = [{r["doc_id"] for r in exact_dedup.deduplicate(batch, index, batch="monday").collect()} for _ in range(2)]
+    assert runs == [{202}, {202}] and exact_dedup.deduplicate(batch, index, batch="tuesday").count() == 0
+
+
+def test_later_batches_are_decided_by_the_index(spark):
+    path = shared_path(spark, "index")
+    texts = ["a b", "ab", "a  b", "a  b", None, "", "c" * 50, " ", "d"]
+    index = exact_dedup.DigestIndex(spark, "digests_" + path[-32:], path, buckets=4)
+    got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.deduplicate_table(
+        documents(spark, texts), index, batches=3).collect()}
+    assert got == {0: (2, 4, False), 1: (2, 4, False), 2: (2, 4, True), 3: (2, 4, False), 4: (7, 3, False), 5: (7, 3, False),
+                   6: (6, 1, True), 7: (7, 3, True), 8: (8, 1, True)}
+    assert spark.table(index.table).select("batch").distinct().count() > 1
+
+
+def test_small_sources_come_near_their_targets(spark, data_root):
+    plan = source_mix.plan_mix(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet"), row=None)
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "source")
+    per_source = plan.join(docs, "doc_id").groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    assert [r for r in per_source.collect() if abs(r["taken"] - r["target"]) > 0.01 * r["target"]] == []
 
 
 def linked(texts, words, percent):
