@@ -130,7 +130,7 @@ def _similar_paragraphs(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     still apart are then compared with all others, in blocks.
     """
     bands = distinct.select(F.col("whole").alias("id"), F.explode("bands").alias("part"))
-    members = stage(set_join.shared_parts(bands), "shared-bands")
+    members = set_join.shared_parts(bands)
     wanted = members.select(F.col("id").alias("whole")).distinct()
     places = stage(distinct.join(wanted, "whole", "left_semi").groupBy(F.col("id").alias("place_id")).agg(
         F.collect_list(F.struct("start", "n_words", "whole")).alias("places")), "places")  # as many as a document has lines

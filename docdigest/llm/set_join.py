@@ -213,10 +213,18 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
 
 
 def shared_parts(parts: DataFrame) -> DataFrame:
-    """The rows of ``parts`` (``id``, ``part``) whose part several ids have.  They are shuffled once."""
+    """The rows of ``parts`` (``id``, ``part``) whose part several ids have, staged.
+
+    Near copies share many parts.  Of parts with the same ids only one is kept,
+    since the others would bring the same pairs together again.  All rows are
+    shuffled once; what follows works on shared parts only.
+    """
     same = Window.partitionBy("part")
-    return parts.select("id", "part", (F.min("id").over(same) < F.max("id").over(same)).alias("shared")).filter(
-        "shared").drop("shared")
+    ids = F.struct(F.count(F.lit(1)).over(same), F.min("id").over(same), F.max("id").over(same),
+                   F.bit_xor(F.xxhash64("id")).over(same), F.bit_xor(F.xxhash64("id", F.lit(1))).over(same))
+    shared = stage(parts.select("id", "part", ids.alias("ids")).filter("ids.col2 < ids.col3"), "shared-parts")
+    first = shared.groupBy("ids").agg(F.min("part").alias("part")).select("part")
+    return stage(shared.join(first, "part", "left_semi").select("id", "part"), "distinct-parts")
 
 
 def _labelled(members: DataFrame, found: DataFrame | None) -> DataFrame:
@@ -283,7 +291,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
                                                              F.count(F.lit(1)).alias("n_equal")), "equal-sets")
     firsts = sketches.join(sets.select(F.col("first_id").alias("id")), "id", "left_semi")
     parts = firsts.select("id", F.explode("parts").alias("part"))
-    members = stage(shared_parts(parts), "shared-parts")
+    members = shared_parts(parts)
 
     links = found = None
     for turn in range(PIVOT_ROUNDS + 1):
