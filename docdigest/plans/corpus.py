@@ -113,6 +113,18 @@ def extend_idf_model(spark: SparkSession, data_dir: str, vocab_size: int = DEFAU
     return model.load().terms
 
 
+def corpus_idf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lemma's IDF in the model of every collection against the pooled model, to see who biases the weights.
+
+    ``drift`` is null for lemmas that the vocabulary cap keeps out of the pooled model.
+    """
+    model = corpus_model(spark, data_dir)
+    pooled = bounded_broadcast(model.terms.select("lemma", F.col("idf").alias("pooled_idf")), model.vocab_size)
+    own = train_idf_model_per_corpus(spark, data_dir).select("corpus", "lemma", F.col("idf").alias("corpus_idf"))
+    return own.join(pooled, "lemma", "left").select(
+        "corpus", "lemma", "corpus_idf", "pooled_idf", F.round(F.col("corpus_idf") - F.col("pooled_idf"), 9).alias("drift"))
+
+
 def corpus_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus file with row and line counts, repeats and training status."""
     lines = _lines(spark, data_dir)

@@ -61,10 +61,19 @@ def strip_page_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", T.strip_markup("html").alias("text"))
 
 
+def _pages_scorer(spark: SparkSession, data_dir: str) -> DocumentScorer:
+    pages = _partitioned(read_table(spark, data_dir, "pages").select("page_id", "html"), "page_id")
+    return DocumentScorer(pages, ["page_id"], corpus_model(spark, data_dir), text="html")
+
+
 def summarize_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page summarized with the corpus model."""
-    pages = _partitioned(read_table(spark, data_dir, "pages").select("page_id", "html"), "page_id")
-    return DocumentScorer(pages, ["page_id"], corpus_model(spark, data_dir), text="html").summaries("own")
+    return _pages_scorer(spark, data_dir).summaries("own")
+
+
+def summarize_pages_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many highest-TF-IDF lemmas per web page as its summary keeps sentences."""
+    return _pages_scorer(spark, data_dir).keywords()
 
 
 def conversation_documents(conversations: DataFrame) -> DataFrame:

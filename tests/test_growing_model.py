@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from docdigest.operators.model import train_model_per_group, train_on_corpus
+from docdigest.operators.model import train_model_per_group, train_on_corpus, training_line_keys
 from docdigest.operators.scoring import DocumentScorer
-from docdigest.plans import corpus
+from docdigest.plans import corpus, shared
 from docdigest.sources.growing import GrowingModel
 from docdigest.sources.models import load_model, save_model
+from docdigest.sources.tables import read_table
 
 LINES = "file_path string, line_no long, line string"
 PARTS = {
@@ -90,3 +94,21 @@ def test_weights_of_one_language(spark):
     terms = language_scorer(spark, REPORTS).model.terms.where(F.col("language") == "en")
     assert {r["lemma"]: (r["vocab_id"], r["term_count"]) for r in terms.collect()} == {
         "harbour": (0, 2), "came": (1, 1), "dont": (2, 1), "go": (3, 1), "is": (4, 1), "shut": (5, 1), "storm": (6, 1), "to": (7, 1)}
+
+
+def test_lemmas_of_one_collection_drift_by_its_share(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    lines = {r["corpus"]: r["m"] for r in training_line_keys(read_table(spark, data, "corpus_lines"), ["corpus"])
+             .groupBy("corpus").agg(F.count(F.lit(1)).alias("m")).collect()}
+    rows = corpus.corpus_idf_drift(spark, data).collect()
+    found = Counter(r["lemma"] for r in rows)
+    alone = [r for r in rows if found[r["lemma"]] == 1]
+    assert alone and all(r["drift"] == pytest.approx(math.log((lines[r["corpus"]] + 1) / (sum(lines.values()) + 1)), abs=1e-8)
+                         for r in alone)
+
+
+def test_page_keywords_match_page_summaries(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    kept = {r["page_id"]: r["n_kept"] for r in shared.summarize_pages(spark, data).collect()}
+    words = Counter(r["page_id"] for r in shared.summarize_pages_keywords(spark, data).collect())
+    assert words and all(0 < n <= kept[page] for page, n in words.items()) and set(words) == {p for p, n in kept.items() if n}
