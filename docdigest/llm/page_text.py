@@ -36,8 +36,8 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output "
                    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -52,6 +52,31 @@ ASIDE_NAMES = frozenset(
     "navbar navigation breadcrumb breadcrumbs pagination cookie cookies consent gdpr notice popup modal newsletter subscribe "
     "signup login search header masthead footer contentinfo complementary comment comments disqus replies respond related "
     "recommended share sharing social widget".split())
+#: Words that go with those above in names such as "related-posts" and "article-comments".
+FURNITURE_NAMES = frozenset(
+    "area article articles bar block bottom box button buttons container content form icons inner item items left link links "
+    "list page panel post posts reader right section site slot stories top unit user wrap wrapper zone".split())
+
+
+def attributes(tag: str) -> dict[str, str]:
+    """The attributes of a tag by their names in lower case; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(tag):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    return found
+
+
+def names_aside(names: list[list[str]], content: bool) -> bool:
+    """Whether a class, id or role, cut into words, marks something other than the article.
+
+    Outside articles one telling word is enough.  Inside, all words of the name
+    must fit: "related-posts" is an aside there, "related-work" is not.
+    """
+    if not content:
+        return any(not ASIDE_NAMES.isdisjoint(words) for words in names)
+    # An article's own headline may be called its header.
+    telling = ASIDE_NAMES - {"header", "masthead"}
+    return any(not telling.isdisjoint(words) and telling | FURNITURE_NAMES >= set(words) for words in names)
 
 
 def blocks(page: str) -> list[tuple[int, str, bool, str]]:
@@ -88,16 +113,16 @@ def blocks(page: str) -> list[tuple[int, str, bool, str]]:
             for single in ("p", "li") if element == "li" else ("p",):
                 if stack[-1][0] == single:  # its end tag may be left out
                     stack.pop()
-            names = [w for m in NAMES.finditer(token[4]) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())]
+            own = attributes(token[4])
+            names = [re.findall(r"[a-z0-9]+", name) for a in ("class", "id", "role") for name in own.get(a, "").lower().split()]
             _, _, aside, content = stack[-1]
             if element in CONTENT:
                 teaser = element == "article" and any(s[0] in FIRM_ASIDE for s in stack)
                 aside, content = aside and (content or teaser), True
-            if content:  # the article's own headline
-                names = [w for w in names if w not in ("header", "masthead")]
             aside = (aside or (element in ASIDE and not (element == "header" and content))
-                     or not ASIDE_NAMES.isdisjoint(names) and element not in ("body", "html") or bool(HIDDEN.search(token[4])))
-            name = names[0].rstrip("0123456789") if names else ""
+                     or element not in ("body", "html") and names_aside(names, content)
+                     or "hidden" in own or bool(HIDDEN_STYLE.search(own.get("style", ""))))
+            name = next((words[0].rstrip("0123456789") for words in names if words), "")
             stack.append((element, f"{element}.{name}" if name else element, aside, content))
     if at < len(page) and not stack[-1][2]:
         text.append(html.unescape(page[at:]))

@@ -35,6 +35,8 @@ PIECE_WORDS = 30
 START_GAP = 19
 SHINGLE_WORDS = 5
 SIMILARITY = 80
+#: Shorter repeats, such as "Read more" or a greeting, are ordinary text and no passages.
+MIN_WORDS = 20
 
 #: Five bands of two rows: similar paragraphs (0.8) meet with probability 0.994, those at 0.9 with 0.9997.
 BANDS, ROWS = 5, 2
@@ -153,13 +155,15 @@ def _similar_paragraphs(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return found
 
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The passages of every document that other documents have too.
 
-    Found are paragraphs of any length that are equal or similar to others,
-    and equal runs of 51 words or more (some of 30 or more) anywhere.  Keys are
+    Found are paragraphs that are equal or similar to others, and equal runs of
+    51 words or more (some of 30 or more) anywhere.  Those that touch are joined;
+    then any with fewer than ``min_words`` words are left alone.  Keys are
     whole numbers; rows with a null key, and null or empty texts, have no
-    passages.  Repeats within one document don't count.
+    passages, and an empty table has none.  Rows that repeat a key count as one
+    document, and repeats within one document don't count.
     Returns one row per passage: ``key``, ``first_word`` (from 0) and
     ``n_words``, ``cluster_id``, ``n_copies`` (members of that cluster in all
     documents), and ``kept``: whether this document is the one that keeps it, which is
@@ -187,6 +191,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
             .groupBy("id", "kept", "passage").agg(
                 F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words"),
                 F.min("cluster_id").alias("cluster_id"), F.max("n_copies").alias("n_copies"))
+            .filter(F.col("n_words") >= min_words)
             .select(F.col("id").alias(key), "first_word", "n_words", "cluster_id", "n_copies", "kept"))
 
 

@@ -243,6 +243,16 @@ def test_main_text_where_articles_hold_notices_and_teasers(spark):
         i + 4: f"Long story {i}" for i in range(4)}
 
 
+def test_main_text_keeps_paragraphs_whose_markup_only_looks_like_an_aside():
+    # Made-up markup: words such as "hidden" or "related" in an attribute say nothing by themselves.
+    kept = ['<p title="The hidden valley">', '<p class="related-work">', '<section class="social-history">', "<p data-x='class=ad'>",
+            '<p aria-hidden="false">', '<div id="public-notice">', '<p class="post-header">']
+    dropped = ["<p hidden>", '<p style="display: none">', '<div class="related-posts">', '<div class="box article-comments">',
+               "<div class=ad>", '<div id="cookie-notice">', '<p class="x newsletter">']
+    page = "<article>" + "".join(f"{tag}{i}</{tag[1:].split()[0].rstrip('>')}>" for i, tag in enumerate(kept + dropped)) + "</article>"
+    assert page_text.main_text(page, [], set()) == "\n".join(map(str, range(len(kept))))
+
+
 def test_main_text_of_long_pages(spark):
     # Made-up pages with more headings and paragraphs than most; a last block without a telling class is the same on all.
     parts = [[f"{word} {i} {n}" for n in range(150 + 10 * i) for word in ("Head", "Body")] for i in range(4)]
@@ -272,6 +282,17 @@ def test_repeated_passages_with_changed_words(spark):
     assert sorted((r["doc_id"], r["first_word"], r["n_words"], r["kept"]) for r in rows) == [(0, 40, 50, True), (1, 40, 50, False)]
 
 
+def test_short_common_lines_are_no_passages(spark):
+    rng = random.Random(10)
+    lines = [" ".join(prose(rng, 12)) for _ in range(3)]
+    texts = ["\n".join([" ".join(prose(rng, 40)), "Read more", " ".join(prose(rng, 40)), *lines[:n]]) for n in (1, 1, 3, 3)]
+    rows = repeated_passages.repeated_passages(documents(spark, [*texts, *ODD_TEXTS], extra=True)).collect()
+    # Lines that are short by themselves make a passage together.
+    assert sorted((r["doc_id"], r["first_word"], r["n_words"]) for r in rows if r["doc_id"] in (2, 3))[-1] == (3, 82, 36)
+    assert not {r["doc_id"] for r in rows} & {0, 1}
+    assert repeated_passages.repeated_passages(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_families_that_share_a_band_lose_no_link(spark, monkeypatch):
     # Every paragraph gets the same bands, so only the comparison inside a band can tell the families apart.
     monkeypatch.setattr(repeated_passages, "band_hashes", lambda words, starts, sizes: np.ones((len(starts), 5), np.uint64))
