@@ -244,6 +244,14 @@ def _pairs_with_pivots(members: DataFrame, turn: int) -> DataFrame:
             .withColumnRenamed("id", "a"))
 
 
+def _allowed_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` that sizes and bit sketches allow to be similar, so that few whole sets are needed."""
+    ends = sketches.select("id", F.array(F.struct("id", F.col("id").alias("component"), "n_shingles", "bits")).alias("end"))
+    return (pairs.join(ends.withColumnsRenamed({"id": "a", "end": "left"}), "a")
+            .join(ends.withColumnsRenamed({"id": "b", "end": "right"}), "b")
+            .select(F.explode(_pairs_column(close_pairs, percent)("left", "right")).alias("pair")).select("pair.*"))
+
+
 def _pairs_in_blocks(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Every pair of members of one group that may be similar and isn't connected.
 
@@ -289,15 +297,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     whole = sketches.filter("n_shingles > 0 and id is not null").select("id", "n_shingles", "set_hash")
     sets = stage(whole.groupBy("set_hash", "n_shingles").agg(F.min("id").alias("first_id"),
                                                              F.count(F.lit(1)).alias("n_equal")), "equal-sets")
-    firsts = sketches.join(sets.select(F.col("first_id").alias("id")), "id", "left_semi")
+    firsts = sketches.join(bounded_broadcast(sets.select(F.col("first_id").alias("id")), None), "id", "left_semi")
     parts = firsts.select("id", F.explode("parts").alias("part"))
     members = shared_parts(parts)
 
     links = found = None
     for turn in range(PIVOT_ROUNDS + 1):
         apart = _labelled(members, found)
-        pairs = _pairs_with_pivots(apart, turn) if turn < PIVOT_ROUNDS else _pairs_in_blocks(
-            apart, firsts.select("id", "n_shingles", "bits"), percent)
+        bits = firsts.select("id", "n_shingles", "bits")
+        pairs = (_allowed_pairs(_pairs_with_pivots(apart, turn), bits, percent) if turn < PIVOT_ROUNDS
+                 else _pairs_in_blocks(apart, bits, percent))
         new = stage(similar_pairs(pairs, texts, words, percent), "links")
         links = new if links is None else links.unionByName(new)
         found = stage(components(links), "components")
