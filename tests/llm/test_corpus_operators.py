@@ -333,9 +333,43 @@ def test_licence_in_a_block_comment(spark):
 
 
 def test_digests_are_those_of_zlib(spark, data_root):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    want, start = [], 0
+    for i in sorted(texts):
+        ids = [*plain.encode(texts[i] or "", add_special_tokens=False).ids, 0]
+        want.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
     rows = token_store.store_documents(spark, f"{data_root}/sf0.001").orderBy("doc_id").collect()
-    assert rows[0]["start"] == 0 and all(b["start"] == a["start"] + a["n_tokens"] for a, b in zip(rows, rows[1:]))
-    assert 0 <= min(r["ids_crc32"] for r in rows) and zlib.crc32(b"") == 0
+    assert [(r["doc_id"], r["start"], r["n_tokens"], r["ids_crc32"]) for r in rows] == want
+
+
+def certain_spans(text: str) -> str:
+    """E-mail addresses, IP addresses, cards and phone numbers by one plain pattern each."""
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    ]
+    found = [(m.start(), kind, m.end()) for kind, (pattern, valid) in enumerate(rules)
+             for m in re.finditer(pattern, text) if valid(m[0])]
+    return ",".join(f"{('email', 'ip', 'card', 'phone')[kind]}:{start}:{end}" for start, kind, end in sorted(found))
+
+
+def test_certain_personal_data_equals_plain_patterns(spark, data_root):
+    # Made up for the test: random strings of the characters that such data consist of.
+    rng = random.Random(11)
+    parts = ["1", "23", "255", "256", ".", ".", "-", " ", "+", "+1 555 010 2030", "@", "a", "b.c", "4111 1111 1111 1111", "(", ")", "é", "\U0001f600", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1500)]
+    texts += [r["text"] for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()]
+    rows = personal_data.find_personal_data(documents(spark, texts)).select("doc_id", personal_data.written(F.col("base")).alias("base"))
+    assert {r["doc_id"]: r["base"] for r in rows.collect()} == {i: certain_spans(t or "") for i, t in enumerate(texts)}
 
 
 def test_exact_copies_as_sql_states_them(spark, data_root):
