@@ -3,7 +3,7 @@
 ``DocumentScorer`` takes any DataFrame with key columns and a raw text
 column, plus a trained ``SummaryModel``, and exposes every intermediate
 table as a lazy DataFrame.  The caller's table should be hash-partitioned on
-its keys (``latest_revisions`` and ``repartition`` both give that); all later
+its keys, a few megabytes of text each (``deal_texts`` does that); all later
 aggregations and windows group by the keys plus more columns, so Spark
 reuses that partitioning and the whole chain runs without another shuffle.
 The model enters through one broadcast lookup whose size is bounded by the

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # dictionary; beyond this bound the join falls back to a shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Text for one task.  Its tokens take many times as much memory while they are counted.
+TEXT_BYTES_PER_TASK = 8 << 20
+
 
 def bounded_broadcast(df: DataFrame, row_bound: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is known to be small.
@@ -28,6 +31,23 @@ def bounded_broadcast(df: DataFrame, row_bound: int | None, limit: int = BROADCA
     return F.broadcast(df) if row_bound <= limit else df
 
 
+def text_partitions(n_bytes: int, spark: SparkSession) -> int:
+    """Partitions for ``n_bytes`` of text that will be split into tokens: one for each core, and more for much text."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_bytes // TEXT_BYTES_PER_TASK))
+
+
+def deal_texts(docs: DataFrame, keys: Sequence[str], text: str, source: DataFrame | None = None) -> DataFrame:
+    """``docs`` hash-partitioned by ``keys`` into partitions of a few megabytes of ``text``.
+
+    Spark sizes partitions by the bytes that it shuffles, which say little
+    about the tokens that come out of them.  So the length of all texts is
+    summed up first.  ``source`` is a table whose column ``text`` is at least as
+    long in all, where that is cheaper to read than ``docs``.
+    """
+    total = (docs if source is None else source).select(F.sum(F.octet_length(text).cast("bigint"))).first()[0]
+    return docs.repartition(text_partitions(total or 0, docs.sparkSession), *keys)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""
     d = spark.sparkContext.getCheckpointDir()

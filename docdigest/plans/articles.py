@@ -15,7 +15,7 @@ from docdigest.operators import text as P
 from docdigest.operators.churn import summary_stability
 from docdigest.operators.model import prepare_dictionary
 from docdigest.operators.scoring import DocumentScorer
-from docdigest.operators.util import bounded_broadcast
+from docdigest.operators.util import bounded_broadcast, deal_texts
 from docdigest.plans.context import article_scorer, corpus_model, latest_articles, revision_scorer
 from docdigest.sources.results import results_dir, write_results
 from docdigest.sources.tables import read_table
@@ -189,7 +189,8 @@ def summarize_article_revisions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def summary_stability_across_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many summary sentences of each revision of an edited article survive into the next one."""
-    revisions = A.distinct_revisions(read_table(spark, data_dir, "edited_articles")).select(*REVISION_KEYS, "body")
+    saved = read_table(spark, data_dir, "edited_articles").select(*REVISION_KEYS, "body")
+    revisions = deal_texts(A.distinct_revisions(saved), REVISION_KEYS, "body", saved)
     return summary_stability(DocumentScorer(revisions, REVISION_KEYS, corpus_model(spark, data_dir), text="body"))
 
 
@@ -207,7 +208,8 @@ def penalty_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each current article's lemma occurrences that the model knows."""
     model = corpus_model(spark, data_dir)
-    latest = latest_articles(spark, data_dir).select("article_id", "body")
+    deliveries = read_table(spark, data_dir, "articles").select("article_id", "revision", "body")
+    latest = deal_texts(A.latest_revisions(deliveries).select("article_id", "body"), ["article_id"], "body", deliveries)
     tokens = P.prepared_tokens(latest, ["article_id"], "body", model.stop_words)
     lemmas = P.lemmatize(tokens, model.dictionary, model.dictionary_rows)
     known = lemmas.join(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docdigest.operators.articles import distinct_revisions, latest_revisions
 from docdigest.operators.model import DEFAULT_VOCAB_SIZE, SummaryModel, train_on_corpus
 from docdigest.operators.scoring import DEFAULT_REDUCTION_RATIO, DocumentScorer
+from docdigest.operators.util import deal_texts
 from docdigest.sources.tables import read_table
 
 
@@ -46,7 +47,8 @@ def article_scorer(spark: SparkSession, data_dir: str, model: SummaryModel | Non
                    reduction_ratio: float = DEFAULT_REDUCTION_RATIO) -> DocumentScorer:
     """Scoring run over the latest revision of every article."""
     model = model or corpus_model(spark, data_dir)
-    latest = latest_revisions(read_table(spark, data_dir, "articles").select(*BODY_COLUMNS))
+    deliveries = read_table(spark, data_dir, "articles").select(*BODY_COLUMNS)
+    latest = deal_texts(latest_revisions(deliveries), ["article_id"], "body", deliveries)
     return DocumentScorer(latest, ["article_id"], model, text="body",
                           reduction_ratio=reduction_ratio, carry=["revision"])
 
@@ -55,6 +57,7 @@ def revision_scorer(spark: SparkSession, data_dir: str, model: SummaryModel | No
                     reduction_ratio: float = DEFAULT_REDUCTION_RATIO) -> DocumentScorer:
     """Scoring run over every distinct revision of every article."""
     model = model or corpus_model(spark, data_dir)
-    revisions = distinct_revisions(read_table(spark, data_dir, "articles").select(*BODY_COLUMNS))
+    deliveries = read_table(spark, data_dir, "articles").select(*BODY_COLUMNS)
+    revisions = deal_texts(distinct_revisions(deliveries), ["article_id", "revision"], "body", deliveries)
     return DocumentScorer(revisions, ["article_id", "revision"], model, text="body",
                           reduction_ratio=reduction_ratio)

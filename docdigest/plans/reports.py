@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docdigest.operators.model import train_model_per_group
 from docdigest.operators.scoring import DocumentScorer
-from docdigest.operators.util import shared_path
+from docdigest.operators.util import deal_texts, shared_path
 from docdigest.sources.models import load_model, save_model
 from docdigest.sources.tables import read_table
 
@@ -20,7 +20,8 @@ REPORT_KEYS = ["report_id", "language"]
 
 def summarize_world_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model per language, and summarize every report with the reloaded models."""
-    reports = read_table(spark, data_dir, "world_reports").select(*REPORT_KEYS, "body").dropDuplicates(REPORT_KEYS)
+    sent = read_table(spark, data_dir, "world_reports").select(*REPORT_KEYS, "body")
+    reports = deal_texts(sent.dropDuplicates(REPORT_KEYS), REPORT_KEYS, "body", sent)
     stop_words = read_table(spark, data_dir, "stop_words").select("language", "word")
     trained = train_model_per_group(reports, REPORT_KEYS, "language", stop_words, text="body")
     models = load_model(spark, save_model(trained, shared_path(spark, "language-models")))

@@ -14,14 +14,14 @@ from docdigest.functions import text as T
 from docdigest.operators.model import SummaryModel, train_model
 from docdigest.operators.scoring import DocumentScorer
 from docdigest.operators.text import explode_positions
+from docdigest.operators.util import deal_texts
 from docdigest.plans.context import corpus_model
 from docdigest.sources.tables import read_table
 
 
-def _partitioned(df: DataFrame, key: str) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _partitioned(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     # Keys are always set.  Saying so lets joined branches share one read and shuffle of the texts.
-    return df.where(F.col(key).isNotNull()).repartition(n, key)
+    return deal_texts(df.where(F.col(key).isNotNull()), [key], text)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def strip_page_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages_scorer(spark: SparkSession, data_dir: str) -> DocumentScorer:
-    pages = _partitioned(read_table(spark, data_dir, "pages").select("page_id", "html"), "page_id")
+    pages = _partitioned(read_table(spark, data_dir, "pages").select("page_id", "html"), "page_id", "html")
     return DocumentScorer(pages, ["page_id"], corpus_model(spark, data_dir), text="html")
 
 
@@ -87,7 +87,8 @@ def conversation_documents(conversations: DataFrame) -> DataFrame:
 
 def summarize_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation summarized as one document with the corpus model."""
-    convs = conversation_documents(read_table(spark, data_dir, "conversations"))
+    turns = read_table(spark, data_dir, "conversations")
+    convs = deal_texts(conversation_documents(turns), ["conv_id"], "text", turns)
     return DocumentScorer(convs, ["conv_id"], corpus_model(spark, data_dir)).summaries("own")
 
 
