@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from docdigest.operators.articles import latest_revisions
 from docdigest.operators.model import SummaryModel
 from docdigest.operators.scoring import DocumentScorer
-from docdigest.operators.util import finished_folders, written
+from docdigest.operators.util import deal_texts, finished_folders, written
 
 SUMMARY_SCHEMA = "article_id bigint, revision int, n_sentences bigint, n_kept bigint, summary string"
 COLUMNS = ("article_id", "revision", "n_sentences", "n_kept", "summary")
@@ -29,7 +29,8 @@ _BATCH = re.compile(r"^merge=(\d+)-(.+)$")
 
 def summarize_batch(batch: DataFrame, model: SummaryModel) -> DataFrame:
     """Summaries of the highest revision per article within one batch of deliveries."""
-    latest = latest_revisions(batch).select("article_id", "revision", "body")
+    deliveries = batch.select("article_id", "revision", "body")
+    latest = deal_texts(latest_revisions(deliveries), ["article_id"], "body", deliveries)
     scorer = DocumentScorer(latest, ["article_id"], model, text="body", carry=["revision"])
     return scorer.summaries("own").select("article_id", "revision", "n_sentences", "n_kept", "summary")
 
