@@ -24,7 +24,7 @@ from docdigest.functions.stopwords import ENGLISH_STOP_WORDS
 from docdigest.operators.text import (
     clean_dictionary, explode_positions, lemmatize, lookup_dictionary, prepared_tokens,
 )
-from docdigest.operators.util import bounded_broadcast, global_row_number
+from docdigest.operators.util import bounded_broadcast, deal_texts, global_row_number
 
 # Default vocabulary cap: the lemmas with the highest total count are kept.
 DEFAULT_VOCAB_SIZE = 262_144
@@ -148,13 +148,9 @@ def prepare_corpus(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     index and its lower bits the row's place in that partition.  ``carry``
     names further columns to keep, such as the collection.
     """
-    kept = (
-        lines.where(T.is_training_file("file_path") & (F.length("line") > 0))
-        .select("file_path", "line_no", F.col("line").alias("text"), *carry)
-        .repartition(*LINE_KEYS)
-        .distinct()
-    )
-    return kept.select(F.monotonically_increasing_id().alias("doc_id"), "file_path", "line_no", "text", *carry)
+    kept = lines.where(T.is_training_file("file_path") & (F.length("line") > 0)).select(
+        "file_path", "line_no", F.col("line").alias("text"), *carry)
+    return deal_texts(kept, LINE_KEYS, "text").distinct().select(F.monotonically_increasing_id().alias("doc_id"), "file_path", "line_no", "text", *carry)
 
 
 def training_line_keys(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

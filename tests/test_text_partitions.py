@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docdigest.operators import util
+from docdigest.operators.model import prepare_corpus
 from docdigest.plans import articles
 from docdigest.plans.context import article_scorer, revision_scorer
 from docdigest.streaming.upsert import summarize_batch
@@ -25,6 +26,14 @@ def longest_task(df, text):
     return max(sizes), len(sizes)
 
 
+def test_corpus_lines_are_dealt_by_length(spark, small_tasks):
+    lines = spark.range(4000).select(
+        F.format_string("%d.txt", F.col("id") % 7).alias("file_path"), F.col("id").alias("line_no"),
+        F.format_string("dog %016d", "id").alias("line"))
+    longest, n = longest_task(prepare_corpus(lines), "text")
+    assert n == 80 and longest < 3000
+
+
 def test_articles_are_dealt_by_length(spark, small_tasks, workdir):
     rows = spark.range(2000).select(
         F.col("id").alias("article_id"), F.lit(1).alias("revision"), F.repeat(F.lit("Dogs sing. "), 4).alias("body"))
