@@ -15,7 +15,7 @@ from docdigest.operators import evaluate as E
 from docdigest.operators.articles import distinct_revisions
 from docdigest.operators.scoring import DocumentScorer
 from docdigest.operators.tuning import compare_settings
-from docdigest.operators.util import materialize, written
+from docdigest.operators.util import deal_texts, materialize, written
 from docdigest.plans.context import corpus_model
 from docdigest.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def _judged(spark: SparkSession, data_dir: str):
     # A few numbers per pick, read three times below.
     valid = materialize(E.picks_within(picks, split.select(*REVISION, F.size("sentences").cast("bigint").alias("n_all"))))
     judged = split.join(valid.select(*REVISION), REVISION, "left_semi")
-    docs = judged.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *REVISION)
+    docs = deal_texts(judged, REVISION, "body", read_table(spark, data_dir, "articles"))
     scorer = DocumentScorer(docs, REVISION, corpus_model(spark, data_dir), sentences="sentences")
     return scorer, E.consensus(valid), judged.select(*REVISION, F.size("sentences").cast("bigint").alias("n_all"))
 
