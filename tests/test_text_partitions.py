@@ -48,6 +48,7 @@ def test_articles_are_dealt_by_length(spark, small_tasks, workdir):
     articles.lsa_concepts,
     articles.lsa_sentence_loadings,
     articles.reduced_rank_scores,
+    articles.summarize_article_revisions,
 ])
 def test_bodies_are_dealt_in_the_plan(spark, data_root, small_tasks, query):
     plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
