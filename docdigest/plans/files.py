@@ -9,20 +9,14 @@ from docdigest.operators.scoring import DocumentScorer
 from docdigest.sources.files import read_article_files, read_document_folder
 
 
-def _summaries(files: DataFrame, model: SummaryModel) -> DataFrame:
-    # Files are hash-partitioned by name once, so scoring needs no further shuffle.
-    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return DocumentScorer(files.repartition(n, "file_name"), ["file_name"], model).summaries("own")
-
-
 def summarize_folder(spark: SparkSession, folder: str, model: SummaryModel) -> DataFrame:
     """Summarize every ``.txt`` file of one flat folder, whatever its name or bytes hold.
 
     Columns: ``file_name, n_sentences, n_kept, summary``.
     """
-    return _summaries(read_document_folder(spark, folder), model)
+    return DocumentScorer(read_document_folder(spark, folder, by_name=True), ["file_name"], model).summaries("own")
 
 
 def summarize_files(spark: SparkSession, folder: str, model: SummaryModel) -> DataFrame:
     """Read ``<folder>/<source>/*.txt`` and summarize each file as one document."""
-    return _summaries(read_article_files(spark, folder), model)
+    return DocumentScorer(read_article_files(spark, folder, by_name=True), ["file_name"], model).summaries("own")

@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docdigest.operators.util import text_partitions
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Line separators inside an article file, longest first.
@@ -121,23 +123,25 @@ def read_corpus_files(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_replace(F.make_valid_utf8(F.col("value").cast("string")), "\\r\\z", "").alias("line"))
 
 
-def _read_texts(spark: SparkSession, root: str, folders: bool) -> DataFrame:
+def _read_texts(spark: SparkSession, root: str, folders: bool, by_name: bool) -> DataFrame:
     files = _list_files(spark, root, ".txt", folders=folders)
     read = _distributed(spark, files).mapInArrow(_read_whole, "name string, content binary")
     no_final_break = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), f"(?:{_LINE_BREAK})\\z", "")
-    return read.select(F.col("name").alias("file_name"), F.regexp_replace(no_final_break, _LINE_BREAK, " ").alias("text"))
+    texts = read.select(F.col("name").alias("file_name"), F.regexp_replace(no_final_break, _LINE_BREAK, " ").alias("text"))
+    return texts.repartition(text_partitions(sum(f[3] for f in files), spark), "file_name") if by_name else texts
 
 
-def read_document_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_document_folder(spark: SparkSession, root: str, by_name: bool = False) -> DataFrame:
     """One row per file of the folder ``root`` whose name ends exactly in ``.txt``; subfolders aren't read.
 
     Empty files are included.  ``file_name`` is the name as it is; ``text`` is
     the file's lines joined by one space, lines being separated by ``\\r\\n``,
-    ``\\n`` or ``\\r``, with a final separator adding no line.
+    ``\\n`` or ``\\r``, with a final separator adding no line.  With ``by_name`` the
+    rows are hash-partitioned by ``file_name``, a few megabytes each, so that scoring needs no other shuffle.
     """
-    return _read_texts(spark, root, folders=False)
+    return _read_texts(spark, root, folders=False, by_name=by_name)
 
 
-def read_article_files(spark: SparkSession, root: str) -> DataFrame:
+def read_article_files(spark: SparkSession, root: str, by_name: bool = False) -> DataFrame:
     """The same for ``root`` and the folders directly under it; ``file_name`` is ``<name>`` or ``<folder>/<name>``."""
-    return _read_texts(spark, root, folders=True)
+    return _read_texts(spark, root, folders=True, by_name=by_name)
