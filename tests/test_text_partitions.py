@@ -49,6 +49,7 @@ def test_articles_are_dealt_by_length(spark, small_tasks, workdir):
     articles.lsa_sentence_loadings,
     articles.reduced_rank_scores,
     articles.summarize_article_revisions,
+    articles.lsa_top_concept_lemmas,
 ])
 def test_bodies_are_dealt_in_the_plan(spark, data_root, small_tasks, query):
     plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
