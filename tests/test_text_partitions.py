@@ -52,6 +52,7 @@ def test_articles_are_dealt_by_length(spark, small_tasks, workdir):
     articles.lsa_top_concept_lemmas,
     articles.lemma_report,
     articles.sentence_lemma_cells,
+    articles.summarize_articles_positional,
 ])
 def test_bodies_are_dealt_in_the_plan(spark, data_root, small_tasks, query):
     plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
