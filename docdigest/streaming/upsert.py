@@ -13,6 +13,7 @@ replaced by a higher revision only.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +67,21 @@ class SummaryTable:
 
     def merge(self, spark: SparkSession, incoming: DataFrame, batch: str) -> None:
         """Add a batch with one row per article.  ``batch`` must name it for good: merging it again changes nothing."""
-        if not re.fullmatch(r"[\w.-]+", batch):
-            raise ValueError(f"a batch id has letters, digits, '_', '.' and '-' only: {batch!r}")
+        self.merge_all(spark, [(batch, incoming)])
+
+    def merge_all(self, spark: SparkSession, batches: Iterable[tuple[str, DataFrame]]) -> None:
+        """Merge several named batches in turn, looking up only once which ones are stored."""
         merged = self._merged(spark)
-        if batch in merged:
-            return
-        number = 1 + max((n for n, _ in merged.values()), default=0)
+        names, number = set(merged), max((n for n, _ in merged.values()), default=0)
+        for batch, incoming in batches:
+            if not re.fullmatch(r"[\w.-]+", batch):
+                raise ValueError(f"a batch id has letters, digits, '_', '.' and '-' only: {batch!r}")
+            if batch not in names:
+                names.add(batch)
+                number += 1
+                self._write(incoming, batch, number)
+
+    def _write(self, incoming: DataFrame, batch: str, number: int) -> None:
         incoming.select(*COLUMNS, F.lit(number).cast("bigint").alias("merge_no")).write.mode("overwrite").parquet(
             f"{self.path}/merge={number:09d}-{batch}")
 
@@ -96,11 +106,14 @@ def merge_backlog(spark: SparkSession, articles: DataFrame, model: SummaryModel,
 
     The result is that of :func:`merge_deliveries` for one batch after another,
     but all batches are summarized in one job.  ``batch`` might be the day of
-    arrival; there is one small write for each of its values.
+    arrival; there is one small write for each of its values.  The summaries are
+    stored by batch first, so each of these writes reads its own rows only.
     """
     latest = articles.groupBy(batch.cast("string").alias("batch"), "article_id").agg(
         F.max_by(F.struct("revision", "body"), "revision").alias("row")).select("batch", "article_id", "row.*")
+    latest = deal_texts(latest, ["batch", "article_id"], "body", articles)
     summaries = DocumentScorer(latest, ["batch", "article_id"], model, text="body", carry=["revision"]).summaries()
-    stored = written(summaries, "backlog")
-    for row in stored.select("batch").distinct().orderBy("batch").toLocalIterator():
-        table.merge(spark, stored.where(F.col("batch") == row["batch"]), row["batch"])
+    # Spark splits the rows of a large batch over several tasks and puts small batches together.
+    stored = written(summaries.hint("rebalance", F.col("batch")), "backlog", by="batch")
+    names = [row["batch"] for row in stored.select("batch").distinct().orderBy("batch").collect()]
+    table.merge_all(spark, ((name, stored.where(F.col("batch") == name)) for name in names))

@@ -11,7 +11,7 @@ from docdigest.operators import util
 from docdigest.operators.model import prepare_corpus
 from docdigest.plans import articles
 from docdigest.plans.context import article_scorer, revision_scorer
-from docdigest.streaming.upsert import summarize_batch
+from docdigest.streaming.upsert import SummaryTable, merge_backlog, summarize_batch
 from tests import example as X
 
 
@@ -58,3 +58,13 @@ def test_bodies_are_dealt_in_the_plan(spark, data_root, small_tasks, query):
     plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     dealt = re.findall(r"hashpartitioning\(article_id[^)]*, (\d+)\), REPARTITION_BY_NUM", plan)
     assert dealt and min(map(int, dealt)) > spark.sparkContext.defaultParallelism
+
+
+def test_each_batch_of_a_backlog_is_one_small_file(spark, workdir):
+    days = spark.range(600).select(
+        F.col("id").alias("article_id"), F.lit(1).alias("revision"), F.lit("Dogs sing.").alias("body"),
+        F.format_string("2026-01-%02d", F.col("id") % 3 + 1).alias("day"))
+    table = SummaryTable(f"{workdir}/table")
+    merge_backlog(spark, days, X.model(spark), table, F.col("day"))
+    assert table.read(spark).count() == 600
+    assert len(spark.read.parquet(f"{workdir}/table").inputFiles()) == 3
