@@ -24,10 +24,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
     This computes the rows once and cuts their lineage: later jobs read files
-    that outlive the loss of any executor.
+    that outlive the loss of any executor.  Many staged tables hold whole texts,
+    so they are compressed well.
     """
     path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 #: Least similarity in percent.
 SIMILARITY = 80
 
-SKETCH = "n_shingles bigint, set_hash bigint, parts array<bigint>, bits binary"
+SKETCH = "n_shingles bigint, set_hash bigint, bits binary"
 
 # Rounds in which members of a group are compared with a few of them.
 PIVOT_ROUNDS = 2
@@ -158,23 +158,29 @@ def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 def _sketch_column(words: int, percent: int):
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
-        sizes, hashes, parts, bits = [], [], [], []
+        sizes, hashes, bits = [], [], []
         for t in texts:
             s = shingle_set(t.as_py(), words)
             sizes.append(len(s))
             hashes.append(mixed(np.array([np.bitwise_xor.reduce(mixed(s)) + np.uint64(len(s))], np.uint64)).view(np.int64)[0])
-            parts.append(sketch_parts(s, percent).view(np.int64))
             bits.append(sketch_bits(s, percent).tobytes())
-        ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-        keys = np.concatenate(parts) if parts else np.zeros(0, np.int64)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys)),
-             pa.array(bits, pa.binary())],
-            names=["n_shingles", "set_hash", "parts", "bits"])
+            [pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.array(bits, pa.binary())],
+            names=["n_shingles", "set_hash", "bits"])
 
     return sketch.asNondeterministic()
 
 
+def _parts_column(words: int, percent: int):
+    @F.arrow_udf("array<bigint>")
+    def parts(texts: pa.Array) -> pa.Array:
+        found = [sketch_parts(shingle_set(t.as_py(), words), percent).view(np.int64) for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
+
+    return parts.asNondeterministic()
+
+
 def _set_column(words: int):
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -297,9 +303,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     whole = sketches.filter("n_shingles > 0 and id is not null").select("id", "n_shingles", "set_hash")
     sets = stage(whole.groupBy("set_hash", "n_shingles").agg(F.min("id").alias("first_id"),
                                                              F.count(F.lit(1)).alias("n_equal")), "equal-sets")
-    firsts = sketches.join(bounded_broadcast(sets.select(F.col("first_id").alias("id")), None), "id", "left_semi")
-    parts = firsts.select("id", F.explode("parts").alias("part"))
-    members = shared_parts(parts)
+    first_ids = bounded_broadcast(sets.select(F.col("first_id").alias("id")), None)
+    firsts = sketches.join(first_ids, "id", "left_semi")
+    # Parts take as much room as the texts, so they are made on their way to the shuffle and never stored.
+    parts = texts.join(first_ids, "id", "left_semi").select("id", _parts_column(words, percent)("text").alias("parts"))
+    members = shared_parts(parts.select("id", F.explode("parts").alias("part")))
 
     links = found = None
     for turn in range(PIVOT_ROUNDS + 1):

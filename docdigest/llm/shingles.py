@@ -12,7 +12,7 @@ from docdigest.llm.common import worker_cached
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 250_000
 
 
 class WordHashes(dict):

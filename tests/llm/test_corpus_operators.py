@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import base64
+import os
 import random
 import re
 import zlib
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from docdigest.llm import (
-    byte_bpe, exact_dedup, license_scan, page_text, personal_data, quality_rules, repeated_passages, set_join, source_mix,
+    byte_bpe, common, exact_dedup, license_scan, page_text, personal_data, quality_rules, repeated_passages, set_join, source_mix,
     token_store,
 )
 from docdigest.llm.common import shared_path, tokenizer_file
@@ -106,6 +108,22 @@ def test_similar_groups_lose_no_link(spark, words, percent):
     assert [got[i] for i in range(len(texts))] == linked(texts, words, percent)
 
 
+def test_similar_groups_store_little_beside_the_texts(spark, monkeypatch):
+    """No stored table of the join comes near the size of the texts themselves."""
+    sizes = []
+
+    def stage(df, name):
+        stored = common.stage(df, name)
+        sizes.append(sum(os.path.getsize(urlparse(f).path) for f in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(set_join, "stage", stage)
+    rng = random.Random(9)
+    texts = [" ".join(prose(rng, 3000)) for _ in range(40)]
+    assert set_join.similar_groups(documents(spark, texts).coalesce(2)).count() == 40
+    assert sizes and max(sizes) < sum(map(len, texts)) / 8
+
+
 def test_sketches_never_miss_a_similar_pair():
     rng = np.random.default_rng(5)
     for percent in (80, 90):
