@@ -148,7 +148,7 @@ def _similar_paragraphs(texts: DataFrame, distinct: DataFrame) -> DataFrame:
             new = set_join._pairs_with_pivots(apart, turn).distinct().join(left, "a").join(right, "b").filter(
                 set_join._similar_column(SIMILARITY)("left", "right")).select("a", "b")
         else:
-            new = set_join._pairs_in_blocks(apart, sets, SIMILARITY)
+            new = set_join.links_in_blocks(apart, sets, SIMILARITY)
         new = stage(new, "links")
         links = new if links is None else links.unionByName(new)
         found = stage(components(links), "components")

@@ -13,6 +13,8 @@ Groups of copies may be huge.  Equal sets are first folded into one.  Members of
 a group are then compared with a few of them, which connects most copies.  Only
 members that are still apart are compared with all others: in blocks, by a
 second parity sketch of single bits whose Hamming distance is a closer bound.
+Near copies share many groups, so two members are compared in the largest one.
+Blocks return members and links, never all pairs that may be similar.
 """
 
 from __future__ import annotations
@@ -43,6 +45,10 @@ SKETCH = "n_shingles bigint, set_hash bigint, bits binary"
 PIVOT_ROUNDS = 2
 # Members of a group that are compared with each other at a time, on average.
 BLOCK = 256
+# Shingles in a block of whole sets, on average.
+BLOCK_SHINGLES = 1 << 16
+# Largest groups of each member that are searched for one that two members share.
+LARGEST_GROUPS = 12
 
 
 @lru_cache(maxsize=64)
@@ -121,6 +127,19 @@ def close_pairs(left: list[dict], right: list[dict], percent: int) -> list[tuple
     return out
 
 
+def near_members(left: list[dict], right: list[dict], percent: int) -> list[tuple[int, int]]:
+    """Members of two blocks, with their components, that may be similar to one in the other block.
+
+    Members that share one of their ``larger`` groups are compared there.
+    """
+    members = {m["id"]: (m["component"], set(m["larger"])) for m in (*left, *right)}
+    near = set()
+    for a, b in close_pairs(left, right, percent):
+        if members[a][1].isdisjoint(members[b][1]):
+            near |= {a, b}
+    return [(i, members[i][0]) for i in sorted(near)]
+
+
 def connecting_links(left: list[dict], right: list[dict], percent: int) -> list[tuple[int, int]]:
     """Links between two blocks whose members carry their whole ``shingles``, without those that connect nothing new.
 
@@ -258,28 +277,57 @@ def _allowed_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataF
             .select(F.explode(_pairs_column(close_pairs, percent)("left", "right")).alias("pair")).select("pair.*"))
 
 
-def _pairs_in_blocks(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Every pair of members of one group that may be similar and isn't connected.
+def _found_in_blocks(members: DataFrame, sketches: DataFrame, find, percent: int, size: str | None = None,
+                     block: int = BLOCK) -> DataFrame:
+    """What ``find`` returns for the members of each group that aren't connected: ``part``, ``a`` and ``b``.
 
     Members outside the group's largest component are compared with all, in
-    blocks whose size doesn't depend on the group's.  If ``sketches`` has whole
-    ``shingles``, the pairs are verified at once and only links that connect
-    something new are returned.
+    blocks whose size doesn't depend on the group's: ``block`` members, or
+    as many as have that sum of the column ``size``.
     """
-    groups = (members.groupBy("part", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("part")
+    groups = (members.groupBy("part", "component").agg((F.sum(size) if size else F.count(F.lit(1))).alias("n")).groupBy("part")
               .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component"))["component"].alias("main"),
                    F.count(F.lit(1)).alias("k")).filter("k > 1"))
-    whole = "shingles" in sketches.columns
-    member = F.struct("id", "component", "n_shingles", "bits", *["shingles"] * whole)
+    about = [c for c in sketches.columns if c not in members.columns]
     blocks = stage(
-        members.join(groups, "part").join(sketches, "id")
+        members.join(groups, "part").join(sketches.select("id", *about), "id")
         .withColumn("inner", F.col("component") == F.col("main"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)))
-        .groupBy("part", "inner", "block").agg(F.collect_list(member).alias("members")), "blocks")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / block)))
+        .groupBy("part", "inner", "block")
+        .agg(F.collect_list(F.struct(*[c for c in members.columns if c != "part"], *about)).alias("members")), "blocks")
     left = blocks.filter("not inner").select("part", F.col("block").alias("left_block"), F.col("members").alias("left"))
     return (left.join(blocks.withColumnRenamed("members", "right"), "part").filter("inner or block >= left_block")
-            .select(F.explode(_pairs_column(connecting_links if whole else close_pairs, percent)("left", "right")).alias("pair")).select("pair.*")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+            .select("part", F.explode(_pairs_column(find, percent)("left", "right")).alias("pair")).select("part", "pair.*"))
+
+
+def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int, size: str | None = None, block: int = BLOCK) -> DataFrame:
+    """Links that connect what is still apart in each group; ``sets`` has whole ``shingles`` beside the sketches."""
+    return _found_in_blocks(members, sets, connecting_links, percent, size, block).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
+def _with_larger_groups(members: DataFrame) -> DataFrame:
+    """``members`` of groups that aren't connected, with those of their largest groups that are ``larger`` than this one."""
+    groups = members.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+                                         F.max("component").alias("high")).filter("low < high").select("part", "n")
+    by_size = Window.partitionBy("id").orderBy(F.desc("n"), "part")
+    ranked = members.join(groups, "part").withColumn("nth", F.row_number().over(by_size))
+    larger = F.collect_list(F.when(F.col("nth") <= LARGEST_GROUPS, F.col("part"))).over(
+        by_size.rowsBetween(Window.unboundedPreceding, -1))
+    return stage(ranked.select("id", "part", "component", larger.alias("larger")), "larger-groups")
+
+
+def _remaining_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between members of one group that connect what the rounds before have left apart.
+
+    Sketches tell which members may still be similar to others; whole sets are made of these only.
+    """
+    near = stage(_found_in_blocks(_with_larger_groups(members), sketches, near_members, percent).select(
+        "part", F.col("a").alias("id"), F.col("b").alias("component")).distinct(), "near-members")
+    wanted = near.select("id").distinct()
+    sets = stage(texts.join(bounded_broadcast(wanted, None), "id", "left_semi")
+                 .select("id", _set_column(words)("text").alias("shingles")).join(sketches, "id"), "shingle-sets")
+    return links_in_blocks(near.join(sets.select("id", "n_shingles"), "id"), sets, percent, "n_shingles", BLOCK_SHINGLES)
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
@@ -313,9 +361,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     for turn in range(PIVOT_ROUNDS + 1):
         apart = _labelled(members, found)
         bits = firsts.select("id", "n_shingles", "bits")
-        pairs = (_allowed_pairs(_pairs_with_pivots(apart, turn), bits, percent) if turn < PIVOT_ROUNDS
-                 else _pairs_in_blocks(apart, bits, percent))
-        new = stage(similar_pairs(pairs, texts, words, percent), "links")
+        if turn < PIVOT_ROUNDS:
+            new = similar_pairs(_allowed_pairs(_pairs_with_pivots(apart, turn), bits, percent), texts, words, percent)
+        else:
+            new = _remaining_links(apart, bits, texts, words, percent)
+        new = stage(new, "links")
         links = new if links is None else links.unionByName(new)
         found = stage(components(links), "components")
 

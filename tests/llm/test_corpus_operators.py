@@ -124,6 +124,30 @@ def test_similar_groups_store_little_beside_the_texts(spark, monkeypatch):
     assert sizes and max(sizes) < sum(map(len, texts)) / 8
 
 
+def test_pairs_of_near_copies_do_not_grow_with_the_square_of_their_group(spark, monkeypatch):
+    """Half of the copies are just too different from all others, so that only their whole sets tell."""
+    pairs = []
+
+    def stage(df, name):
+        stored = common.stage(df, name)
+        if {"a", "b"} <= set(stored.columns):
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(set_join, "stage", stage)
+    rng = random.Random(3)
+    base = prose(rng, 400)
+    texts = []
+    for i in range(120):
+        copy = list(base)
+        for place in rng.sample(range(5, 395, 5), 4 + i % 2):
+            copy[place] = f"changed{i}x{place}"
+        texts.append(" ".join(copy))
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in set_join.similar_groups(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == linked(texts, 5, 80)
+    assert max(pairs) <= 2 * len(texts)
+
+
 def test_sketches_never_miss_a_similar_pair():
     rng = np.random.default_rng(5)
     for percent in (80, 90):
