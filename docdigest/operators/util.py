@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # dictionary; beyond this bound the join falls back to a shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-# Text for one task.  Its tokens take many times as much memory while they are counted.
-TEXT_BYTES_PER_TASK = 8 << 20
+# Text for one task.  Its tokens take many times as much memory while they are counted.  Tables with less
+# than this for each core give a task less, so a small limit also keeps memory alike on small and large tables.
+TEXT_BYTES_PER_TASK = 4 << 20
 
 
 def bounded_broadcast(df: DataFrame, row_bound: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

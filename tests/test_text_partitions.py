@@ -26,6 +26,11 @@ def longest_task(df, text):
     return max(sizes), len(sizes)
 
 
+def test_a_task_gets_no_more_text_of_a_larger_table(spark):
+    small = spark.sparkContext.defaultParallelism * (4 << 20)
+    assert 10 * small / util.text_partitions(10 * small, spark) == small / util.text_partitions(small, spark)
+
+
 def test_corpus_lines_are_dealt_by_length(spark, small_tasks):
     lines = spark.range(4000).select(
         F.format_string("%d.txt", F.col("id") % 7).alias("file_path"), F.col("id").alias("line_no"),
